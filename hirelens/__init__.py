@@ -15,4 +15,15 @@ Subpackages:
   streaming  Structured Streaming forms of the feedback and catalog jobs
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+# Functions that run inside Arrow/pandas tasks are shipped to the Python
+# workers by value, so executors need not have the package installed.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

@@ -12,11 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EMPTY_STRINGS = F.array().cast("array<string>")
-
 
 def _or_empty(c):
-    return F.coalesce(c, EMPTY_STRINGS)
+    return F.coalesce(c, F.array().cast("array<string>"))
 
 
 def ordered_roles(roles: DataFrame) -> DataFrame:

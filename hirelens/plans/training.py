@@ -134,14 +134,15 @@ def recommend_with_ranker(spark: SparkSession, path: str, as_of: str = DEFAULT_A
         F.col("user_id").alias("request_id"), "user_id", "job_id",
         F.lit(as_of).cast("timestamp").alias("as_of"),
         F.col("score").alias("retrieval_score"), F.col("rank").alias("retrieval_position"),
+        F.col("rank").alias("retrieval_rank"),
     )
-    feats = build_features(pairs, r.cand_snaps, r.job_snaps, t.interactions, keep=["retrieval_position"])
+    feats = build_features(pairs, r.cand_snaps, r.job_snaps, t.interactions, keep=["retrieval_rank"])
     jobs = r.job_snaps.select("job_id", F.coalesce("posted_at", "created_at").alias("recency"))
     scored = training.score_with_fallback(feats, model, "request_id", RANKER_VERSION, CONTENT_MODEL_VERSION)
     scored = scored.join(jobs, "job_id", "left").withColumn(
         "match_reasons", match_reasons_column(similarity(F.col("retrieval_score")))
     )
-    top = rank_top_n(scored.withColumn("retrieval_rank", F.col("retrieval_position")), "user_id", limit,
+    top = rank_top_n(scored, "user_id", limit,
                      score="score", recency="recency", tie="retrieval_rank")
     return top.select(
         "user_id", F.col("position").cast("int").alias("position"), "job_id", "score", "match_reasons",
