@@ -248,3 +248,217 @@ def top_k_similar(
         F.col("iid").alias(item_col),
         "score",
     )
+
+
+# ---------------------------------------------------------------------------
+# approximate top-k: inverted file over k-means clusters
+
+
+def approx_top_k_similar(
+    queries: DataFrame,
+    items: DataFrame,
+    k: int,
+    n_items: int,
+    query_col: str = "user_id",
+    item_col: str = "job_id",
+    vector_col: str = "embedding",
+    clusters: int | None = None,
+    oversample: float = 4.0,
+    min_fraction: float = 0.05,
+    query_block: int = 2048,
+    seed: int = 42,
+) -> DataFrame:
+    """Approximate cosine top-k by probing the nearest k-means clusters.
+
+    Items are clustered with MLlib k-means (cosine distance).  Each query
+    probes clusters in decreasing centroid similarity until the probed items
+    reach ``max(oversample * k, min_fraction * n_items)`` (at least k), and is
+    scored exactly against those items only, so every reported score is the
+    true cosine.  Queries that probe the same cluster are cut into blocks of
+    about ``query_block`` (a salt per block, with the cluster's items copied
+    once per block), so a popular cluster never lands in one task.  The
+    centroids and the cluster sizes are the only driver-side data: at most
+    ``clusters`` rows.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    if n_items <= 0:
+        return top_k_similar(queries, items, k, 0, 0, query_col, item_col, vector_col)
+    k = max(1, min(int(k), int(n_items)))
+    c = clusters or max(1, min(4096, int(round(math.sqrt(n_items)))))
+    it = items.select(F.col(item_col).alias("iid"), F.col(vector_col).alias("iv"))
+    nonzero = it.where(F.exists("iv", lambda x: x != 0))
+    model = KMeans(k=c, seed=seed, maxIter=20, distanceMeasure="cosine", featuresCol="f",
+                   predictionCol="cluster").fit(nonzero.select(array_to_vector("iv").alias("f")))
+    cent = np.vstack([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
+    cent /= np.maximum(np.linalg.norm(cent, axis=1, keepdims=True), 1e-12)
+    assigned = model.transform(it.withColumn("f", array_to_vector("iv"))).select(
+        "iid", "iv", F.col("cluster").cast("int").alias("cluster")
+    ).persist()
+    sizes_rows = assigned.groupBy("cluster").count().collect()
+    sizes = np.zeros(cent.shape[0], dtype=np.int64)
+    for r in sizes_rows:
+        sizes[r["cluster"]] = r["count"]
+    target = int(min(n_items, max(k, math.ceil(oversample * k), math.ceil(min_fraction * n_items))))
+
+    probe_schema = T.StructType([T.StructField("qid", T.LongType()), T.StructField("qv", T.ArrayType(T.FloatType())),
+                                 T.StructField("cluster", T.IntegerType())])
+
+    def probe(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            qm = np.vstack([np.asarray(v, dtype=np.float64) for v in pdf["qv"]])
+            order = np.argsort(-(qm @ cent.T), axis=1, kind="stable")
+            covered = np.cumsum(sizes[order], axis=1)
+            n_probe = np.minimum((covered < target).sum(axis=1) + 1, cent.shape[0])
+            rows = np.repeat(np.arange(len(pdf)), n_probe)
+            cols = np.concatenate([order[i, :n] for i, n in enumerate(n_probe)])
+            yield pd.DataFrame({"qid": pdf["qid"].to_numpy()[rows],
+                                "qv": pdf["qv"].to_numpy()[rows],
+                                "cluster": cols.astype(np.int32)})
+
+    probes = queries.select(F.col(query_col).alias("qid"), F.col(vector_col).alias("qv")) \
+        .mapInPandas(probe, probe_schema).persist()
+    load = {r["cluster"]: r["count"] for r in probes.groupBy("cluster").count().collect()}
+    salts = {cl: max(1, int(math.ceil(n / query_block))) for cl, n in load.items()}
+    salt_table = queries.sparkSession.createDataFrame(
+        [(int(cl), int(s)) for cl, s in salts.items()] or [(0, 1)], "cluster int, salts int"
+    )
+    q = probes.join(F.broadcast(salt_table), "cluster").select(
+        "qid", "qv", "cluster", F.pmod(F.xxhash64("qid"), F.col("salts")).cast("int").alias("salt")
+    )
+    items_salted = assigned.join(F.broadcast(salt_table), "cluster").select(
+        "iid", "iv", "cluster", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+    )
+    out_schema = T.StructType([T.StructField("qid", T.LongType()), T.StructField("iid", T.LongType()),
+                               T.StructField("score", T.DoubleType())])
+
+    def block_top_k(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
+        if qpdf.empty or ipdf.empty:
+            return pd.DataFrame({c: [] for c in out_schema.names})
+        ipdf = ipdf.sort_values("iid", kind="stable")
+        qm = np.vstack([np.asarray(v, dtype=np.float64) for v in qpdf["qv"]])
+        im = np.vstack([np.asarray(v, dtype=np.float64) for v in ipdf["iv"]])
+        scores = qm @ im.T
+        kk = min(k, im.shape[0])
+        order = np.argsort(-np.round(scores, 9), axis=1, kind="stable")[:, :kk]
+        rows = np.repeat(np.arange(qm.shape[0]), kk)
+        cols = order.reshape(-1)
+        return pd.DataFrame({"qid": qpdf["qid"].to_numpy()[rows], "iid": ipdf["iid"].to_numpy()[cols],
+                             "score": scores[rows, cols]})
+
+    partial = q.groupBy("cluster", "salt").cogroup(items_salted.groupBy("cluster", "salt")) \
+        .applyInPandas(block_top_k, out_schema)
+    from pyspark.sql import Window as W
+
+    w = W.partitionBy("qid").orderBy(F.desc(F.round("score", 9)), F.asc("iid"))
+    return partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+        F.col("qid").alias(query_col), F.col("rank").cast("int").alias("rank"),
+        F.col("iid").alias(item_col), "score",
+    )
+
+
+# ---------------------------------------------------------------------------
+# pretrained encoders
+
+
+class EncoderUnavailable(RuntimeError):
+    """The requested text encoder cannot be loaded in this environment."""
+
+
+class SentenceEncoder:
+    """A pretrained sentence encoder loaded by name from the ``sentence_transformers`` package.
+
+    ``load()`` returns a function from a list of texts to a float matrix; it
+    is called once per Arrow task, never per row.
+    """
+
+    def __init__(self, name: str, dim: int):
+        self.name = name
+        self.dim = dim
+
+    def load(self):
+        try:
+            from sentence_transformers import SentenceTransformer
+        except ImportError as exc:
+            raise EncoderUnavailable(f"sentence_transformers is not installed: {exc}") from exc
+        try:
+            model = SentenceTransformer(self.name)
+        except Exception as exc:  # weights missing or unreadable
+            raise EncoderUnavailable(f"cannot load encoder {self.name!r}: {exc}") from exc
+        return lambda texts: np.asarray(model.encode(list(texts), normalize_embeddings=True), dtype=np.float32)
+
+
+class OnnxEncoder:
+    """A transformer encoder exported to ONNX, with a ``tokenizers`` JSON tokenizer.
+
+    Token states are mean-pooled over the attention mask and L2-normalized.
+    """
+
+    def __init__(self, model_path: str, tokenizer_path: str, dim: int, max_length: int = 256,
+                 name: str | None = None):
+        self.model_path = model_path
+        self.tokenizer_path = tokenizer_path
+        self.dim = dim
+        self.max_length = max_length
+        self.name = name or model_path
+
+    def load(self):
+        try:
+            import onnxruntime as ort
+            from tokenizers import Tokenizer
+        except ImportError as exc:
+            raise EncoderUnavailable(str(exc)) from exc
+        try:
+            session = ort.InferenceSession(self.model_path, providers=["CPUExecutionProvider"])
+            tok = Tokenizer.from_file(self.tokenizer_path)
+        except Exception as exc:  # files missing or unreadable
+            raise EncoderUnavailable(f"cannot load encoder {self.name!r}: {exc}") from exc
+        tok.enable_truncation(self.max_length)
+        tok.enable_padding()
+        names = {i.name for i in session.get_inputs()}
+
+        def encode(texts):
+            enc = tok.encode_batch(list(texts))
+            ids = np.asarray([e.ids for e in enc], dtype=np.int64)
+            mask = np.asarray([e.attention_mask for e in enc], dtype=np.int64)
+            feeds = {"input_ids": ids, "attention_mask": mask}
+            if "token_type_ids" in names:
+                feeds["token_type_ids"] = np.zeros_like(ids)
+            states = session.run(None, {n: v for n, v in feeds.items() if n in names})[0]
+            m = mask[..., None].astype(np.float32)
+            pooled = (states * m).sum(axis=1) / np.maximum(m.sum(axis=1), 1e-9)
+            return (pooled / np.maximum(np.linalg.norm(pooled, axis=1, keepdims=True), 1e-12)).astype(np.float32)
+
+        return encode
+
+
+def model_embed(docs: DataFrame, id_col: str, encoder, batch_size: int = 64,
+                fallback_dim: int = 384, fallback_hash: str = "md5") -> DataFrame:
+    """``id, embedding, encoder``: unit vectors from a pretrained encoder, in Arrow batches.
+
+    The encoder is tried once on the driver; if it cannot load, the whole table
+    falls back to ``hash_embed`` (one encoder per table, never a mix), and the
+    ``encoder`` column names what was used.  Otherwise each task loads the
+    encoder once and embeds its partition ``batch_size`` texts at a time.
+    """
+    try:
+        encoder.load()
+    except EncoderUnavailable:
+        return hash_embed(docs, id_col, fallback_dim, fallback_hash).withColumn(
+            "encoder", F.lit(f"hashing-{fallback_hash}"))
+    name = encoder.name
+    schema = T.StructType([T.StructField(id_col, T.LongType()),
+                           T.StructField("embedding", T.ArrayType(T.FloatType()))])
+
+    def embed(batches):
+        encode = encoder.load()
+        for pdf in batches:
+            for start in range(0, len(pdf), batch_size):
+                chunk = pdf.iloc[start:start + batch_size]
+                vecs = encode(chunk["text"].fillna("").tolist())
+                yield pd.DataFrame({id_col: chunk[id_col].to_numpy(), "embedding": list(vecs)})
+
+    return docs.select(id_col, "text").mapInPandas(embed, schema).withColumn("encoder", F.lit(name))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.operators import catalog
+from hirelens.operators import catalog, constraints
 from hirelens.sources.tables import Tables
 
 # Default load time: after the sample feed was fetched.
@@ -96,3 +96,11 @@ def lookup_jobs(spark: SparkSession, path: str) -> DataFrame:
 
 def page_jobs(spark: SparkSession, path: str, page: int = 1, size: int = 20) -> DataFrame:
     return catalog.page_jobs(Tables(spark, path).jobs, page, size)
+
+
+def check_constraints(spark: SparkSession, path: str) -> DataFrame:
+    """Every key, uniqueness, NOT NULL, foreign-key, length and value-rule break in the folder."""
+    t = Tables(spark, path)
+    names = ["users", "candidate_profiles", "candidate_target_roles", "skills", "candidate_skills", "jobs",
+             "job_skills", "recommendation_requests", "recommendation_items", "interactions"]
+    return constraints.check_constraints({n: t[n] for n in names})

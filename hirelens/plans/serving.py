@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.operators.recommend import recommend_content, retrieve_top_jobs as _retrieve
+from hirelens.operators import retrieval, serving_log, snapshots
+from hirelens.operators.recommend import job_index, query_vectors, recommend_content
+from hirelens.operators.recommend import retrieve_top_jobs as _retrieve
+from hirelens.schemas import CONTENT_MODEL_VERSION, RETRIEVAL_VERSION
+from hirelens.session import scratch_dir
 from hirelens.sources.tables import Tables
 
 # Default serving time: the day after the serving log in the sample tables ends.
@@ -29,3 +33,103 @@ def recommend_all_users(spark: SparkSession, path: str, as_of: str = DEFAULT_AS_
 def retrieve_top_jobs(spark: SparkSession, path: str, k: int = 200) -> DataFrame:
     """Exact cosine top-k active jobs for every eligible user."""
     return _retrieve(Tables(spark, path), k).top
+
+
+def _index_manifest(spark: SparkSession, index_dir: str):
+    try:
+        rows = spark.read.json(f"{index_dir}/manifest.json").collect()
+    except Exception:  # no stored index yet
+        return None
+    return rows[0] if rows else None
+
+
+def build_job_index(spark: SparkSession, path: str, dim: int = 384, encoder: str = "hashing",
+                    index_dir: str | None = None) -> DataFrame:
+    """Vectors of every active job's document, stored with a manifest for retrieval.
+
+    ``encoder`` is ``hashing`` (MD5 buckets) or ``hashing-blake2b``.  The
+    vectors go to ``<index_dir>/vectors.parquet`` and a one-row manifest
+    (encoder, dim, count, retrieval version) to ``<index_dir>/manifest.json``.
+    A stored index is reused only when its manifest names the same encoder and
+    dimension; otherwise it is rebuilt.  Without ``index_dir`` a new folder
+    under the session's checkpoint folder is used.
+    """
+    hashes = {"hashing": "md5", "hashing-blake2b": "blake2b"}
+    if encoder not in hashes:
+        raise ValueError(f"unknown encoder {encoder!r}; choose one of {sorted(hashes)}")
+    index_dir = index_dir or scratch_dir(spark, "job-index")
+    stored = _index_manifest(spark, index_dir)
+    if stored is not None and stored["encoder"] == encoder and int(stored["dim"]) == dim:
+        return spark.read.parquet(f"{index_dir}/vectors.parquet")
+    t = Tables(spark, path)
+    jobs = snapshots.job_snapshots(t.jobs, t.job_skills, t.skills)
+    vectors = job_index(jobs, dim, hashes[encoder]).select(
+        "job_id", "embedding", F.lit(encoder).alias("encoder"), F.lit(dim).cast("int").alias("dim")
+    )
+    vectors.write.mode("overwrite").parquet(f"{index_dir}/vectors.parquet")
+    written = spark.read.parquet(f"{index_dir}/vectors.parquet")
+    written.agg(F.count("*").alias("count")).select(
+        F.lit(encoder).alias("encoder"), F.lit(dim).alias("dim"), "count",
+        F.lit(RETRIEVAL_VERSION).alias("retrieval_version"),
+    ).coalesce(1).write.mode("overwrite").json(f"{index_dir}/manifest.json")
+    return written
+
+
+def approx_top_jobs(spark: SparkSession, path: str, k: int = 200, oversample: float = 4.0) -> DataFrame:
+    """Approximate cosine top-k active jobs per eligible user (inverted file over clusters)."""
+    t = Tables(spark, path)
+    cand = snapshots.candidate_snapshots(
+        t.users, t.candidate_profiles, t.candidate_target_roles, t.candidate_skills, t.skills
+    )
+    jobs = snapshots.job_snapshots(t.jobs, t.job_skills, t.skills)
+    n_active = t.jobs.where(F.col("is_active")).count()
+    return retrieval.approx_top_k_similar(
+        query_vectors(t, cand), job_index(jobs), k, n_active, oversample=oversample
+    )
+
+
+def model_embed(spark: SparkSession, path: str, encoder=None, batch_size: int = 64) -> DataFrame:
+    """Job documents embedded by a pretrained encoder, or hashed when it cannot load.
+
+    ``encoder`` is any object with ``name``, ``dim`` and ``load()`` (see
+    ``SentenceEncoder`` and ``OnnxEncoder``); the default asks for a small
+    public sentence encoder by name.
+    """
+    encoder = encoder or retrieval.SentenceEncoder("sentence-transformers/all-MiniLM-L6-v2", 384)
+    t = Tables(spark, path)
+    docs = retrieval.job_documents(snapshots.job_snapshots(t.jobs, t.job_skills, t.skills))
+    return retrieval.model_embed(docs, "job_id", encoder, batch_size, fallback_dim=encoder.dim)
+
+
+def log_recommendations(spark: SparkSession, path: str, as_of: str = DEFAULT_AS_OF, limit: int = 20,
+                        out_dir: str | None = None) -> DataFrame:
+    """Run the content recommender for every user and write its request, item and impression logs.
+
+    Returns the request rows as written.  Without ``out_dir`` the logs go to a
+    new folder under the session's checkpoint folder.
+    """
+    t = Tables(spark, path)
+    recs = recommend_content(t, as_of, limit)
+    eligible = snapshots.eligible_candidates(t.users, t.candidate_target_roles, t.candidate_skills, t.skills)
+    n_active = t.jobs.where(F.col("is_active")).count()
+    requests = serving_log.request_rows(
+        recs, t.users, eligible, as_of, max(0, min(200, n_active)), CONTENT_MODEL_VERSION, RETRIEVAL_VERSION, True
+    )
+    items = serving_log.item_rows(recs, requests)
+    impressions = serving_log.impression_rows(items, requests)
+    out_dir = out_dir or scratch_dir(spark, "recommendation-logs")
+    run_id = as_of.replace(" ", "T").replace(":", "")
+    serving_log.write_run(requests, items, impressions, out_dir, run_id)
+    return spark.read.parquet(f"{out_dir}/recommendation_requests.parquet").where(
+        F.col("run_id") == run_id).drop("run_id")
+
+
+def register_model_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Registry of the model versions in the request log, first use and request count."""
+    return serving_log.register_model_versions(Tables(spark, path).recommendation_requests)
+
+
+def company_cap_rerank(spark: SparkSession, path: str, cap: int = 3) -> DataFrame:
+    """Served lists with at most ``cap`` jobs per company, renumbered."""
+    t = Tables(spark, path)
+    return serving_log.company_cap_rerank(t.recommendation_items, t.jobs, cap)
