@@ -298,8 +298,8 @@ def position_click_rates(requests: DataFrame, items: DataFrame, interactions: Da
     flags = ev.groupBy(F.col("recommendation_request_id").alias("request_id"), "job_id").agg(
         *[F.max(F.when(F.col("event_type") == t, 1).otherwise(0)).alias(t) for t in ["click", "save", "apply"]]
     )
-    served = items.select("request_id", "job_id", "position").join(
-        requests.select("request_id", "model_version"), "request_id", "left"
+    served = items.select("request_id", "job_id", "position").dropDuplicates(["request_id", "job_id"]).join(
+        requests.select("request_id", "model_version"), "request_id"
     )
     joined = served.join(flags, ["request_id", "job_id"], "left")
     agg = joined.groupBy("model_version", "position").agg(

@@ -8,14 +8,33 @@ from pyspark.sql import functions as F
 from hirelens.schemas import EVENT_TYPES
 
 
+def earliest_delivery(interactions: DataFrame) -> DataFrame:
+    """One row per interaction_id: its earliest delivery (ties broken by content).
+
+    Repeated deliveries normally differ only in ``received_at``; should two
+    copies disagree, the earliest one represents the event, so the choice never
+    depends on partitioning.  The minimum of a struct aggregates map-side, so
+    a repeated id never gathers its copies before the shuffle.
+    """
+    cols = interactions.columns
+    rest = [c for c in cols if c not in ("interaction_id", "received_at")]
+    order = [c for c in ["received_at", *rest] if c in cols]
+    return (
+        interactions.groupBy("interaction_id")
+        .agg(F.min(F.struct(*order)).alias("_e"))
+        .select("interaction_id", *[F.col(f"_e.{c}").alias(c) for c in order])
+        .select(*cols)
+    )
+
+
 def valid_events(interactions: DataFrame, types: list[str] | None = None) -> DataFrame:
     """Events whose ``event_type`` is exactly one of ``types``, one row per interaction_id.
 
-    Repeated deliveries share an id and all content but ``received_at``, so any
-    copy represents the event.  Mis-spelled types are not corrected.
+    Mis-spelled types are not corrected; among the valid copies of an id the
+    earliest delivery counts.
     """
     types = types or EVENT_TYPES
-    return interactions.where(F.col("event_type").isin(types)).dropDuplicates(["interaction_id"])
+    return earliest_delivery(interactions.where(F.col("event_type").isin(types)))
 
 
 def dedupe_event_deliveries(interactions: DataFrame) -> DataFrame:
@@ -29,7 +48,7 @@ def dedupe_event_deliveries(interactions: DataFrame) -> DataFrame:
         "created_at",
     ]
     return interactions.groupBy("interaction_id").agg(
-        *[F.first(c, ignorenulls=False).alias(c) for c in cols],
-        F.min("received_at").alias("received_at"),
+        F.min(F.struct("received_at", *cols)).alias("_e"),
         F.count("*").alias("deliveries"),
-    ).select("interaction_id", *cols, "received_at", "deliveries")
+    ).select("interaction_id", *[F.col(f"_e.{c}").alias(c) for c in cols], F.col("_e.received_at").alias("received_at"),
+             "deliveries")

@@ -233,3 +233,328 @@ def normalize_vectors(spark: SparkSession, path: str, dim: int = 384) -> DataFra
     _, jobs = snapshots_of(Tables(spark, path))
     raw = retrieval.raw_term_vectors(retrieval.job_documents(jobs), "job_id", dim)
     return retrieval.normalize_vectors(raw)
+
+
+# -- reference SQL ------------------------------------------------------------
+# DuckDB statements over the service tables registered as views under their
+# names; each states what the query of the same name returns with its default
+# parameters, and the tests compare the two.
+
+# Scored served rows shared by the list metrics.
+SERVED_RANKED_CTE = """
+labels AS (
+    SELECT i.request_id, i.job_id, i.ranking_score AS score,
+           CASE WHEN p.last_at >= r.created_at THEN 1 ELSE 0 END AS label
+    FROM recommendation_items i
+    LEFT JOIN recommendation_requests r ON r.request_id = i.request_id
+    LEFT JOIN (SELECT recommendation_request_id AS request_id, job_id, max(created_at) AS last_at
+               FROM (SELECT DISTINCT ON (interaction_id) * FROM interactions
+                     WHERE event_type IN ('save', 'apply')
+                     ORDER BY interaction_id, received_at NULLS FIRST, user_id NULLS FIRST, job_id NULLS FIRST, event_type NULLS FIRST, recommendation_request_id NULLS FIRST, model_version NULLS FIRST, created_at NULLS FIRST)
+               WHERE recommendation_request_id IS NOT NULL
+               GROUP BY 1, 2) p ON p.request_id = i.request_id AND p.job_id = i.job_id
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, job_id) AS rnk,
+              row_number() OVER (PARTITION BY request_id ORDER BY label DESC, job_id) AS ideal_rnk
+    FROM labels
+),
+per_request AS (
+    SELECT request_id, k,
+           sum(label) AS positives,
+           sum(CASE WHEN rnk <= k THEN label ELSE 0 END) AS hits,
+           sum(CASE WHEN rnk <= k THEN (pow(2, label) - 1) / log2(rnk + 1) ELSE 0 END) AS dcg,
+           sum(CASE WHEN ideal_rnk <= k THEN (pow(2, label) - 1) / log2(ideal_rnk + 1) ELSE 0 END) AS idcg,
+           coalesce(1.0 / min(CASE WHEN label > 0 THEN rnk END), 0) AS rr
+    FROM ranked CROSS JOIN (VALUES (5), (10), (20)) ks(k)
+    GROUP BY request_id, k
+)
+"""
+
+LABEL_SERVED_ITEMS_SQL = "WITH " + SERVED_RANKED_CTE + """
+SELECT request_id, job_id, CAST(label AS INTEGER) AS label FROM labels
+"""
+
+RECALL_AT_K_SQL = "WITH " + SERVED_RANKED_CTE + """
+SELECT CAST(k AS INTEGER) AS k,
+       avg(CASE WHEN positives > 0 THEN hits / positives ELSE 0 END)::DOUBLE AS recall,
+       count(*) AS requests
+FROM per_request GROUP BY k
+"""
+
+NDCG_AT_K_SQL = "WITH " + SERVED_RANKED_CTE + """
+SELECT CAST(k AS INTEGER) AS k,
+       avg(CASE WHEN idcg > 0 THEN dcg / idcg ELSE 0 END)::DOUBLE AS ndcg,
+       count(*) AS requests
+FROM per_request GROUP BY k
+"""
+
+MRR_SQL = "WITH " + SERVED_RANKED_CTE + """
+SELECT avg(rr)::DOUBLE AS mrr, count(*) AS requests FROM per_request WHERE k = 5
+"""
+
+COVERAGE_METRICS_SQL = "WITH " + SERVED_RANKED_CTE + """
+SELECT CAST(k AS INTEGER) AS k,
+       (SELECT count(DISTINCT job_id) FROM ranked) AS candidate_jobs,
+       count(DISTINCT CASE WHEN rnk <= k THEN job_id END) AS unique_jobs,
+       coalesce(count(DISTINCT CASE WHEN rnk <= k THEN job_id END)
+                / nullif((SELECT count(DISTINCT job_id) FROM ranked), 0), 0)::DOUBLE AS catalog_coverage
+FROM ranked CROSS JOIN (VALUES (5), (10), (20)) ks(k)
+GROUP BY k
+"""
+
+DIVERSITY_METRICS_SQL = "WITH " + SERVED_RANKED_CTE + """,
+cut AS (
+    SELECT r.request_id, ks.k,
+           coalesce(j.company_name, CASE WHEN j.job_id IS NULL THEN CAST(r.job_id AS VARCHAR) END) AS company,
+           CASE WHEN j.job_id IS NULL THEN CAST(r.job_id AS VARCHAR)
+                ELSE replace(lower(j.title), 'ß', 'ss') END AS title
+    FROM ranked r CROSS JOIN (VALUES (5), (10), (20)) ks(k)
+    LEFT JOIN jobs j ON j.job_id = r.job_id
+    WHERE r.rnk <= ks.k
+),
+per AS (
+    SELECT request_id, k,
+           count(DISTINCT company) + max(CASE WHEN company IS NULL THEN 1 ELSE 0 END) AS companies,
+           count(DISTINCT title) + max(CASE WHEN title IS NULL THEN 1 ELSE 0 END) AS titles,
+           count(*) AS n
+    FROM cut GROUP BY request_id, k
+)
+SELECT CAST(k AS INTEGER) AS k, avg(companies)::DOUBLE AS mean_companies, avg(titles)::DOUBLE AS mean_titles,
+       avg(companies / n)::DOUBLE AS mean_company_ratio
+FROM per GROUP BY k
+"""
+
+SERVED_MODEL_METRICS_SQL = "WITH " + SERVED_RANKED_CTE + """
+SELECT q.model_version, CAST(p.k AS INTEGER) AS k, count(*) AS requests,
+       avg(CASE WHEN positives > 0 THEN hits / positives ELSE 0 END)::DOUBLE AS recall,
+       avg(CASE WHEN idcg > 0 THEN dcg / idcg ELSE 0 END)::DOUBLE AS ndcg,
+       avg(rr)::DOUBLE AS mrr
+FROM per_request p JOIN recommendation_requests q ON q.request_id = p.request_id
+GROUP BY q.model_version, p.k
+"""
+
+POSITION_CLICK_RATES_SQL = """
+WITH ev AS (
+    SELECT DISTINCT ON (interaction_id) interaction_id, recommendation_request_id AS request_id, job_id, event_type
+    FROM interactions
+    WHERE event_type IN ('impression', 'click', 'save', 'dismiss', 'apply')
+    ORDER BY interaction_id, received_at NULLS FIRST, user_id NULLS FIRST, job_id NULLS FIRST, event_type NULLS FIRST, recommendation_request_id NULLS FIRST, model_version NULLS FIRST, created_at NULLS FIRST
+),
+flags AS (
+    SELECT i.request_id, i.job_id, i.position, q.model_version,
+           max(CASE WHEN e.event_type = 'click' THEN 1 ELSE 0 END) AS clicked,
+           max(CASE WHEN e.event_type = 'save' THEN 1 ELSE 0 END) AS saved,
+           max(CASE WHEN e.event_type = 'apply' THEN 1 ELSE 0 END) AS applied
+    FROM recommendation_items i
+    JOIN recommendation_requests q ON q.request_id = i.request_id
+    LEFT JOIN ev e ON e.request_id = i.request_id AND e.job_id = i.job_id
+    GROUP BY i.request_id, i.job_id, i.position, q.model_version
+)
+SELECT model_version, CAST(position AS INTEGER) AS position, count(*) AS impressions,
+       (sum(clicked) / count(*))::DOUBLE AS click_rate, (sum(saved) / count(*))::DOUBLE AS save_rate,
+       (sum(applied) / count(*))::DOUBLE AS apply_rate
+FROM flags GROUP BY model_version, position
+"""
+
+SERVING_FUNNEL_DAILY_SQL = """
+WITH ev AS (
+    SELECT DISTINCT ON (interaction_id) interaction_id, recommendation_request_id, event_type
+    FROM interactions
+    WHERE event_type IN ('impression', 'click', 'save', 'dismiss', 'apply')
+    ORDER BY interaction_id, received_at NULLS FIRST, user_id NULLS FIRST, job_id NULLS FIRST, event_type NULLS FIRST, recommendation_request_id NULLS FIRST, model_version NULLS FIRST, created_at NULLS FIRST
+),
+req AS (
+    SELECT request_id, model_version, CAST(created_at AS DATE) AS day FROM recommendation_requests
+),
+counts AS (
+    SELECT r.day, r.model_version,
+           CAST(count_if(e.event_type = 'impression') AS BIGINT) AS impressions,
+           CAST(count_if(e.event_type = 'click') AS BIGINT) AS clicks,
+           CAST(count_if(e.event_type = 'save') AS BIGINT) AS saves,
+           CAST(count_if(e.event_type = 'apply') AS BIGINT) AS applies,
+           CAST(count_if(e.event_type = 'dismiss') AS BIGINT) AS dismisses
+    FROM ev e JOIN req r ON r.request_id = e.recommendation_request_id
+    GROUP BY r.day, r.model_version
+)
+SELECT r.day, r.model_version, count(*) AS requests,
+       coalesce(any_value(c.impressions), 0) AS impressions, coalesce(any_value(c.clicks), 0) AS clicks,
+       coalesce(any_value(c.saves), 0) AS saves, coalesce(any_value(c.applies), 0) AS applies,
+       coalesce(any_value(c.dismisses), 0) AS dismisses
+FROM req r LEFT JOIN counts c ON c.day = r.day AND c.model_version = r.model_version
+GROUP BY r.day, r.model_version
+"""
+
+LATENCY_PERCENTILES_SQL = """
+WITH groups AS (
+    SELECT 'all' AS "group", latency_ms FROM recommendation_requests
+    UNION ALL
+    SELECT model_version, latency_ms FROM recommendation_requests
+),
+lists AS (
+    SELECT "group", count(latency_ms) AS n, list_sort(list(latency_ms) FILTER (WHERE latency_ms IS NOT NULL)) AS v
+    FROM groups GROUP BY "group"
+)
+SELECT "group", n AS requests,
+       CAST(CASE WHEN n = 0 THEN 0 ELSE v[CAST(round_even((n - 1) * 0.50, 0) AS BIGINT) + 1] END AS INTEGER) AS p50,
+       CAST(CASE WHEN n = 0 THEN 0 ELSE v[CAST(round_even((n - 1) * 0.95, 0) AS BIGINT) + 1] END AS INTEGER) AS p95,
+       CAST(CASE WHEN n = 0 THEN 0 ELSE v[CAST(round_even((n - 1) * 0.99, 0) AS BIGINT) + 1] END AS INTEGER) AS p99
+FROM lists
+"""
+
+RELIABILITY_METRICS_SQL = """
+SELECT count(*) AS requests, CAST(count_if(fallback_used) AS BIGINT) AS fallback_requests,
+       coalesce(round_even(count_if(fallback_used) / nullif(count(*), 0), 6), 0)::DOUBLE AS fallback_rate,
+       CAST(count_if(returned_count = 0) AS BIGINT) AS empty_results
+FROM recommendation_requests
+"""
+
+MINMAX_SCORES_SQL = """
+SELECT request_id, job_id,
+       CASE WHEN max(ranking_score) OVER w = min(ranking_score) OVER w THEN 0.5
+            ELSE (ranking_score - min(ranking_score) OVER w) / (max(ranking_score) OVER w - min(ranking_score) OVER w)
+       END::DOUBLE AS scaled
+FROM recommendation_items
+WINDOW w AS (PARTITION BY request_id)
+"""
+
+RANK_TOP_N_SQL = """
+WITH ordered AS (
+    SELECT i.request_id, i.job_id, i.ranking_score AS score,
+           row_number() OVER (PARTITION BY i.request_id
+                              ORDER BY i.ranking_score DESC, coalesce(j.posted_at, j.created_at) DESC NULLS LAST,
+                                       i.position) AS new_position
+    FROM recommendation_items i LEFT JOIN jobs j ON j.job_id = i.job_id
+)
+SELECT request_id, CAST(new_position AS INTEGER) AS new_position, job_id, score,
+       round_even(score, 6)::DOUBLE AS shown_score
+FROM ordered WHERE new_position <= 10
+"""
+
+VALID_EVENTS_CTE = """
+ev AS (
+    SELECT DISTINCT ON (interaction_id) interaction_id, user_id, job_id, event_type, created_at
+    FROM interactions WHERE event_type IN ('impression', 'click', 'save', 'dismiss', 'apply')
+    ORDER BY interaction_id, received_at NULLS FIRST, user_id NULLS FIRST, job_id NULLS FIRST, event_type NULLS FIRST, recommendation_request_id NULLS FIRST, model_version NULLS FIRST, created_at NULLS FIRST
+)
+"""
+
+USER_ACTIVITY_FEATURES_SQL = "WITH " + VALID_EVENTS_CTE + """,
+counts AS (
+    SELECT r.request_id, r.user_id,
+           coalesce(count_if(e.created_at >= r.created_at - INTERVAL 7 DAY), 0) AS c7,
+           count(e.interaction_id) AS c30,
+           coalesce(count_if(e.event_type = 'click'), 0) AS clicks,
+           coalesce(count_if(e.event_type = 'save'), 0) AS saves,
+           coalesce(count_if(e.event_type = 'apply'), 0) AS applies
+    FROM recommendation_requests r
+    LEFT JOIN ev e ON e.user_id = r.user_id
+                  AND e.created_at BETWEEN r.created_at - INTERVAL 30 DAY AND r.created_at
+    GROUP BY r.request_id, r.user_id
+)
+SELECT request_id, user_id, c7::DOUBLE AS user_interaction_count_7d, c30::DOUBLE AS user_interaction_count_30d,
+       (clicks / greatest(c30, 1))::DOUBLE AS user_click_rate_30d,
+       (saves / greatest(c30, 1))::DOUBLE AS user_save_rate_30d,
+       (applies / greatest(c30, 1))::DOUBLE AS user_apply_rate_30d
+FROM counts
+"""
+
+JOB_ACTIVITY_FEATURES_SQL = "WITH " + VALID_EVENTS_CTE + """,
+counts AS (
+    SELECT i.request_id, i.job_id,
+           coalesce(count_if(e.event_type = 'impression'), 0) AS imp, coalesce(count_if(e.event_type = 'click'), 0) AS clk,
+           coalesce(count_if(e.event_type = 'save'), 0) AS sav, coalesce(count_if(e.event_type = 'apply'), 0) AS app
+    FROM recommendation_items i
+    JOIN recommendation_requests r ON r.request_id = i.request_id
+    LEFT JOIN ev e ON e.job_id = i.job_id
+                  AND e.created_at BETWEEN r.created_at - INTERVAL 30 DAY AND r.created_at
+    GROUP BY i.request_id, i.job_id
+)
+SELECT request_id, job_id, imp::DOUBLE AS job_impression_count_30d, clk::DOUBLE AS job_click_count_30d,
+       sav::DOUBLE AS job_save_count_30d, app::DOUBLE AS job_apply_count_30d,
+       (clk + 3 * sav + 5 * app)::DOUBLE AS job_popularity_30d
+FROM counts
+"""
+
+# Per-pair sides: user skill set, job skill sets, profile and title fields.
+PAIR_SIDES_CTE = """
+user_sk AS (
+    SELECT cs.user_id, list_distinct(list(s.normalized)) AS c
+    FROM candidate_skills cs JOIN skills s ON s.skill_id = cs.skill_id GROUP BY cs.user_id
+),
+job_sk AS (
+    SELECT js.job_id, list_distinct(list(s.normalized)) AS j,
+           list_distinct(list(s.normalized) FILTER (WHERE js.required)) AS r
+    FROM job_skills js JOIN skills s ON s.skill_id = js.skill_id GROUP BY js.job_id
+),
+roles AS (SELECT user_id, list(role_name) AS roles, count(*) AS n FROM candidate_target_roles GROUP BY user_id),
+pairs AS (
+    SELECT i.request_id, i.job_id, r.user_id, r.created_at AS as_of, i.position, i.retrieval_score,
+           coalesce(us.c, []) AS c, coalesce(js.j, []) AS j, coalesce(js.r, []) AS r,
+           coalesce(ro.roles, []) AS roles, coalesce(ro.n, 0) AS role_n,
+           p.years_experience, p.location AS u_loc, p.remote_preference,
+           jb.title, jb.location AS j_loc, jb.remote_mode, jb.posted_at
+    FROM recommendation_items i
+    JOIN recommendation_requests r ON r.request_id = i.request_id
+    LEFT JOIN user_sk us ON us.user_id = r.user_id
+    LEFT JOIN job_sk js ON js.job_id = i.job_id
+    LEFT JOIN roles ro ON ro.user_id = r.user_id
+    LEFT JOIN candidate_profiles p ON p.user_id = r.user_id
+    LEFT JOIN jobs jb ON jb.job_id = i.job_id
+)
+"""
+
+CONTEXT_FEATURES_SQL = "WITH " + PAIR_SIDES_CTE + """
+SELECT request_id, job_id,
+       greatest(0, coalesce(years_experience, 0))::DOUBLE AS user_years_experience,
+       len(c)::DOUBLE AS user_skill_count, role_n::DOUBLE AS user_target_role_count,
+       CASE WHEN posted_at IS NULL THEN 0
+            ELSE greatest(0, (epoch_us(as_of) - epoch_us(posted_at)) / 1e6 / 86400) END::DOUBLE AS job_age_days,
+       len(j)::DOUBLE AS job_skill_count, len(r)::DOUBLE AS job_required_skill_count,
+       coalesce(retrieval_score, 0)::DOUBLE AS retrieval_score, greatest(position, 0)::DOUBLE AS retrieval_position
+FROM pairs
+"""
+
+SKILL_MATCH_FEATURES_SQL = "WITH " + PAIR_SIDES_CTE + """
+SELECT request_id, job_id,
+       len(list_filter(j, lambda x: list_contains(c, x)))::DOUBLE AS skill_overlap_count,
+       (len(list_filter(j, lambda x: list_contains(c, x))) / greatest(len(j), 1))::DOUBLE AS skill_overlap_ratio,
+       CASE WHEN len(r) = 0 THEN 1.0
+            ELSE len(list_filter(r, lambda x: list_contains(c, x))) / len(r) END::DOUBLE AS required_skill_match_ratio,
+       len(list_filter(r, lambda x: NOT list_contains(c, x)))::DOUBLE AS missing_required_skill_count
+FROM pairs
+"""
+
+PREFERENCE_MATCH_FEATURES_SQL = "WITH " + PAIR_SIDES_CTE + """
+SELECT request_id, job_id,
+       CASE WHEN u_loc IS NULL OR j_loc IS NULL THEN 0.0
+            WHEN len(list_intersect(
+                     regexp_extract_all(replace(lower(u_loc), 'ß', 'ss'), '[a-z0-9][a-z0-9+#.-]*'),
+                     regexp_extract_all(replace(lower(j_loc), 'ß', 'ss'), '[a-z0-9][a-z0-9+#.-]*'))) > 0
+            THEN 1.0 ELSE 0.0 END AS same_location,
+       CASE WHEN remote_preference IS NULL OR remote_preference IN ('', 'any') OR remote_preference = remote_mode
+            THEN 1.0 ELSE 0.0 END AS remote_compatible
+FROM pairs
+"""
+
+ROLE_MATCH_FEATURES_SQL = "WITH " + PAIR_SIDES_CTE + """,
+tok AS (
+    SELECT request_id, job_id, roles,
+           replace(lower(coalesce(title, '')), 'ß', 'ss') AS t,
+           list_distinct(regexp_extract_all(replace(lower(coalesce(title, '')), 'ß', 'ss'),
+                                            '[a-z0-9][a-z0-9+#.-]*')) AS tt
+    FROM pairs
+)
+SELECT request_id, job_id,
+       coalesce(list_max(list_transform(roles, lambda x:
+           CASE WHEN len(list_distinct(regexp_extract_all(replace(lower(x), 'ß', 'ss'), '[a-z0-9][a-z0-9+#.-]*'))) = 0
+                THEN 0.0
+                ELSE len(list_filter(list_distinct(regexp_extract_all(replace(lower(x), 'ß', 'ss'),
+                                                                      '[a-z0-9][a-z0-9+#.-]*')),
+                                     lambda y: list_contains(tt, y)))
+                     / len(list_distinct(regexp_extract_all(replace(lower(x), 'ß', 'ss'), '[a-z0-9][a-z0-9+#.-]*')))
+           END)), 0)::DOUBLE AS candidate_job_title_overlap,
+       CASE WHEN len(list_filter(roles, lambda x: contains(t, replace(lower(x), 'ß', 'ss')))) > 0
+            THEN 1.0 ELSE 0.0 END AS target_role_exact_match
+FROM tok
+"""

@@ -104,3 +104,64 @@ def check_constraints(spark: SparkSession, path: str) -> DataFrame:
     names = ["users", "candidate_profiles", "candidate_target_roles", "skills", "candidate_skills", "jobs",
              "job_skills", "recommendation_requests", "recommendation_items", "interactions"]
     return constraints.check_constraints({n: t[n] for n in names})
+
+
+# -- reference SQL ------------------------------------------------------------
+# DuckDB statements over the service tables registered as views under their
+# names; each states what the query of the same name returns with its default
+# parameters, and the tests compare the two.
+
+EXPIRE_JOBS_SQL = """
+SELECT job_id, external_id, title, company_name, description, location, remote_mode, seniority, employment_type,
+       salary_min, salary_max, salary_currency, source, source_url, posted_at::TIMESTAMP AS posted_at,
+       expires_at::TIMESTAMP AS expires_at,
+       CASE WHEN is_active AND expires_at IS NOT NULL AND expires_at <= TIMESTAMP '2026-04-06 00:00:00'
+            THEN false ELSE is_active END AS is_active,
+       created_at::TIMESTAMP AS created_at,
+       CASE WHEN is_active AND expires_at IS NOT NULL AND expires_at <= TIMESTAMP '2026-04-06 00:00:00'
+            THEN TIMESTAMP '2026-04-06 00:00:00' ELSE updated_at::TIMESTAMP END AS updated_at
+FROM jobs
+"""
+
+FILTER_JOBS_SQL = """
+SELECT job_id, title, location, remote_mode, posted_at::TIMESTAMP AS posted_at
+FROM jobs
+WHERE is_active AND location ILIKE '%remote%' AND posted_at >= TIMESTAMP '2026-01-01 00:00:00'
+"""
+
+LOOKUP_JOBS_SQL = """
+SELECT ids.job_id, j.job_id IS NOT NULL AS found, j.title, j.company_name, j.description, j.location,
+       j.remote_mode, j.seniority, j.employment_type, j.salary_min, j.salary_max, j.salary_currency,
+       j.source_url, j.posted_at::TIMESTAMP AS posted_at
+FROM (SELECT DISTINCT job_id FROM interactions) ids
+LEFT JOIN (SELECT * FROM jobs WHERE is_active) j ON j.job_id = ids.job_id
+"""
+
+PAGE_JOBS_SQL = """
+WITH ordered AS (
+    SELECT job_id, title, company_name, posted_at,
+           row_number() OVER (ORDER BY posted_at DESC NULLS LAST, created_at DESC, job_id) AS list_position
+    FROM jobs WHERE is_active
+)
+SELECT CAST(list_position AS INTEGER) AS list_position, job_id, title, company_name,
+       posted_at::TIMESTAMP AS posted_at, (SELECT count(*) FROM jobs WHERE is_active) AS total
+FROM ordered WHERE list_position BETWEEN 1 AND 20
+"""
+
+CATALOG_DEDUP_SQL = """
+WITH active AS (
+    SELECT job_id, posted_at,
+           replace(lower(trim(title)), 'ß', 'ss') AS t, replace(lower(trim(company_name)), 'ß', 'ss') AS c,
+           location, description
+    FROM jobs WHERE is_active
+),
+grouped AS (
+    SELECT job_id,
+           first(job_id ORDER BY posted_at ASC NULLS LAST, job_id) OVER g AS canonical_job_id,
+           count(*) OVER g AS group_size
+    FROM active
+    WINDOW g AS (PARTITION BY t, c, location, description)
+)
+SELECT job_id, canonical_job_id, group_size, job_id <> canonical_job_id AS is_duplicate
+FROM grouped WHERE group_size >= 2
+"""

@@ -105,3 +105,31 @@ def job_snapshots(spark: SparkSession, path: str) -> DataFrame:
 def eligible_candidates(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return snapshots.eligible_candidates(t.users, t.candidate_target_roles, t.candidate_skills, t.skills)
+
+
+# -- reference SQL ------------------------------------------------------------
+# DuckDB statements over the service tables registered as views under their
+# names; each states what the query of the same name returns with its default
+# parameters, and the tests compare the two.
+
+ELIGIBLE_CANDIDATES_SQL = """
+WITH roles AS (SELECT user_id, count(*) AS role_count FROM candidate_target_roles GROUP BY user_id),
+sk AS (
+    SELECT cs.user_id, count(DISTINCT s.normalized) AS skill_count
+    FROM candidate_skills cs JOIN skills s ON s.skill_id = cs.skill_id GROUP BY cs.user_id
+)
+SELECT u.user_id, CAST(coalesce(r.role_count, 0) AS INTEGER) AS role_count,
+       CAST(coalesce(sk.skill_count, 0) AS INTEGER) AS skill_count
+FROM users u LEFT JOIN roles r ON r.user_id = u.user_id LEFT JOIN sk ON sk.user_id = u.user_id
+WHERE coalesce(r.role_count, 0) + coalesce(sk.skill_count, 0) > 0
+"""
+
+ENSURE_USERS_SQL = """
+SELECT user_id, auth_provider_id, email, created_at::TIMESTAMP AS created_at, updated_at::TIMESTAMP AS updated_at
+FROM users
+UNION ALL
+SELECT user_id, 'local|' || CAST(user_id AS VARCHAR), NULL, TIMESTAMP '2026-04-07 00:00:00',
+       TIMESTAMP '2026-04-07 00:00:00'
+FROM (SELECT user_id FROM profile_patches UNION SELECT user_id FROM recommendation_requests) ids
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM users)
+"""

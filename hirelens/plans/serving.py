@@ -133,3 +133,29 @@ def company_cap_rerank(spark: SparkSession, path: str, cap: int = 3) -> DataFram
     """Served lists with at most ``cap`` jobs per company, renumbered."""
     t = Tables(spark, path)
     return serving_log.company_cap_rerank(t.recommendation_items, t.jobs, cap)
+
+
+# -- reference SQL ------------------------------------------------------------
+# DuckDB statements over the service tables registered as views under their
+# names; each states what the query of the same name returns with its default
+# parameters, and the tests compare the two.
+
+REGISTER_MODEL_VERSIONS_SQL = """
+SELECT model_version AS version,
+       CASE WHEN model_version = 'content-v001' THEN 'content-retrieval' ELSE 'lightgbm-lambdarank' END AS model_type,
+       'active' AS status, min(created_at)::TIMESTAMP AS first_used_at, count(*) AS request_count
+FROM recommendation_requests GROUP BY model_version
+"""
+
+COMPANY_CAP_RERANK_SQL = """
+WITH rows AS (
+    SELECT i.request_id, i.job_id, i.position,
+           row_number() OVER (PARTITION BY i.request_id, j.company_name,
+                                           CASE WHEN j.company_name IS NULL THEN i.job_id END
+                              ORDER BY i.position, i.job_id) AS nth
+    FROM recommendation_items i LEFT JOIN jobs j ON j.job_id = i.job_id
+)
+SELECT request_id, job_id, CAST(position AS INTEGER) AS position,
+       CAST(row_number() OVER (PARTITION BY request_id ORDER BY position, job_id) AS INTEGER) AS new_position
+FROM rows WHERE nth <= 3
+"""
