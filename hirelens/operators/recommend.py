@@ -57,6 +57,7 @@ def retrieve_top_jobs(t: Tables, k: int = 200, dim: int = 384, hash_name: str =
         n_items=n_active,
         n_queries=n_users,
         block_rows=block_rows,
+        dim=dim,
     )
     return Retrieval(top=top, candidate_count=max(0, min(k, n_active)), cand_snaps=cand, job_snaps=jobs)
 

@@ -138,6 +138,73 @@ def _block_count(n: int, block_rows: int) -> int:
     return max(1, int(math.ceil(max(n, 1) / block_rows)))
 
 
+# Largest item matrix (float32 bytes) that the exact top-k ships to every
+# executor as a broadcast; a 100,000-job catalog at 384 dimensions is 154 MB.
+MAX_BROADCAST_ITEM_BYTES = 256 * 1024 * 1024
+
+
+def _rank_rows(scores: np.ndarray, kk: int) -> np.ndarray:
+    """Column order of the top ``kk`` per row: rounded score descending, then column (id) ascending."""
+    return np.argsort(-np.round(scores, 9), axis=1, kind="stable")[:, :kk]
+
+
+def broadcast_top_k(
+    queries: DataFrame,
+    items: DataFrame,
+    k: int,
+    n_items: int,
+    query_col: str = "user_id",
+    item_col: str = "job_id",
+    vector_col: str = "embedding",
+    chunk_bytes: int = 64 * 1024 * 1024,
+) -> DataFrame:
+    """Exact top-k against an item matrix broadcast to the executors.
+
+    Only for item sets whose float32 matrix is at most
+    ``MAX_BROADCAST_ITEM_BYTES`` (checked by the caller from the exact item
+    count).  Queries stay where they are: each Arrow batch is scored in chunks
+    with a float32 matrix product, every item within 1e-4 of a row's k-th
+    float32 score is rescored in float64, and the final order is the rounded
+    float64 score, then the smallest item id, the same rule as the blocked
+    join.  No shuffle of the query side.
+    """
+    k = max(1, min(int(k), int(n_items)))
+    pdf = items.select(F.col(item_col).alias("iid"), F.col(vector_col).alias("iv")).toPandas()
+    pdf = pdf.sort_values("iid", kind="stable")
+    ids = pdf["iid"].to_numpy(dtype=np.int64)
+    mat = np.vstack([np.asarray(v, dtype=np.float32) for v in pdf["iv"]]) if len(pdf) else np.zeros((0, 1),
+                                                                                                      np.float32)
+    spark = queries.sparkSession
+    bc = spark.sparkContext.broadcast((ids, mat))
+    schema = T.StructType([
+        T.StructField(query_col, T.LongType()), T.StructField("rank", T.IntegerType()),
+        T.StructField(item_col, T.LongType()), T.StructField("score", T.DoubleType()),
+    ])
+    rows_per_chunk = max(1, chunk_bytes // max(1, 4 * mat.shape[0]))
+
+    def score(batches):
+        item_ids, m32 = bc.value
+        for pdf_q in batches:
+            for start in range(0, len(pdf_q), rows_per_chunk):
+                chunk = pdf_q.iloc[start:start + rows_per_chunk]
+                q64 = np.vstack([np.asarray(v, dtype=np.float64) for v in chunk["qv"]])
+                s32 = q64.astype(np.float32) @ m32.T
+                kth = -np.partition(-s32, k - 1, axis=1)[:, k - 1]
+                out_q, out_i, out_s, out_r = [], [], [], []
+                for r in range(len(chunk)):
+                    cand = np.nonzero(s32[r] >= kth[r] - 1e-4)[0]
+                    exact = m32[cand].astype(np.float64) @ q64[r]
+                    order = _rank_rows(exact[None, :], k)[0]
+                    out_q.append(np.full(len(order), chunk["qid"].iat[r], dtype=np.int64))
+                    out_i.append(item_ids[cand[order]])
+                    out_s.append(exact[order])
+                    out_r.append(np.arange(1, len(order) + 1, dtype=np.int32))
+                yield pd.DataFrame({query_col: np.concatenate(out_q), "rank": np.concatenate(out_r),
+                                    item_col: np.concatenate(out_i), "score": np.concatenate(out_s)})
+
+    return queries.select(F.col(query_col).alias("qid"), F.col(vector_col).alias("qv")).mapInPandas(score, schema)
+
+
 def top_k_similar(
     queries: DataFrame,
     items: DataFrame,
@@ -148,6 +215,7 @@ def top_k_similar(
     item_col: str = "job_id",
     vector_col: str = "embedding",
     block_rows: int = 2048,
+    dim: int | None = None,
 ) -> DataFrame:
     """Exact top-k by dot product of unit vectors: ``query, rank, item, score``.
 
@@ -174,6 +242,8 @@ def top_k_similar(
         )
         return queries.sparkSession.createDataFrame([], schema)
     k = max(1, min(int(k), int(n_items)))
+    if dim is not None and n_items * dim * 4 <= MAX_BROADCAST_ITEM_BYTES:
+        return broadcast_top_k(queries, items, k, n_items, query_col, item_col, vector_col)
     bi = _block_count(n_items, block_rows)
     bq = _block_count(n_queries, block_rows)
 
@@ -263,8 +333,9 @@ def approx_top_k_similar(
     item_col: str = "job_id",
     vector_col: str = "embedding",
     clusters: int | None = None,
-    oversample: float = 4.0,
-    min_fraction: float = 0.05,
+    target_mean_recall: float = 0.97,
+    target_min_recall: float = 0.85,
+    sample_queries: int = 256,
     query_block: int = 2048,
     seed: int = 42,
 ) -> DataFrame:
@@ -272,13 +343,16 @@ def approx_top_k_similar(
 
     Items are clustered with MLlib k-means (cosine distance).  Each query
     probes clusters in decreasing centroid similarity until the probed items
-    reach ``max(oversample * k, min_fraction * n_items)`` (at least k), and is
-    scored exactly against those items only, so every reported score is the
-    true cosine.  Queries that probe the same cluster are cut into blocks of
+    reach a budget, and is scored exactly against those items only, so every
+    reported score is the true cosine.  The budget is tuned on a sample of
+    ``sample_queries`` queries whose exact top-k is computed: it is the
+    smallest number of probed items for which the sample's mean recall
+    reaches ``target_mean_recall`` and its worst recall ``target_min_recall``
+    (at least k).  Queries that probe the same cluster are cut into blocks of
     about ``query_block`` (a salt per block, with the cluster's items copied
     once per block), so a popular cluster never lands in one task.  The
-    centroids and the cluster sizes are the only driver-side data: at most
-    ``clusters`` rows.
+    driver holds only the centroids, the cluster sizes and the sample's
+    cluster hits: bounded by clusters x sample size.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -300,7 +374,8 @@ def approx_top_k_similar(
     sizes = np.zeros(cent.shape[0], dtype=np.int64)
     for r in sizes_rows:
         sizes[r["cluster"]] = r["count"]
-    target = int(min(n_items, max(k, math.ceil(oversample * k), math.ceil(min_fraction * n_items))))
+    target = _tuned_budget(queries, assigned, cent, sizes, k, n_items, query_col, vector_col,
+                           target_mean_recall, target_min_recall, sample_queries, seed)
 
     probe_schema = T.StructType([T.StructField("qid", T.LongType()), T.StructField("qv", T.ArrayType(T.FloatType())),
                                  T.StructField("cluster", T.IntegerType())])
@@ -360,6 +435,44 @@ def approx_top_k_similar(
     )
 
 
+def _tuned_budget(queries, assigned, cent, sizes, k, n_items, query_col, vector_col,
+                  mean_target, min_target, sample_queries, seed) -> int:
+    """Smallest probed-item budget that meets the recall targets on a query sample."""
+    q = queries.select(F.col(query_col).alias("qid"), F.col(vector_col).alias("qv"))
+    total = q.count()
+    if total == 0:
+        return int(k)
+    frac = min(1.0, (sample_queries * 1.5) / total)
+    sample = q.sample(fraction=frac, seed=seed).limit(sample_queries).persist()
+    exact = _exact_sample(sample, assigned, k, n_items)
+    hits = exact.join(assigned.select("iid", "cluster"), "iid").groupBy("qid", "cluster").count().collect()
+    qs = sample.collect()
+    sample.unpersist()
+    per_query: dict[int, dict[int, int]] = {}
+    for r in hits:
+        per_query.setdefault(r["qid"], {})[r["cluster"]] = r["count"]
+    budgets = np.unique(np.concatenate([[k], np.cumsum(np.sort(sizes)[::-1])]))
+    recalls = np.zeros((len(qs), len(budgets)))
+    for i, row in enumerate(qs):
+        order = np.argsort(-(cent @ np.asarray(row["qv"], dtype=np.float64)), kind="stable")
+        covered = np.cumsum(sizes[order])
+        found = np.cumsum([per_query.get(row["qid"], {}).get(int(c), 0) for c in order])
+        need = min(k, n_items)
+        for j, b in enumerate(budgets):
+            n_probe = min(int((covered < b).sum()) + 1, len(order))
+            recalls[i, j] = found[n_probe - 1] / need
+    ok = (recalls.mean(axis=0) >= mean_target) & (recalls.min(axis=0) >= min_target)
+    return int(min(n_items, budgets[np.argmax(ok)] if ok.any() else n_items))
+
+
+def _exact_sample(sample: DataFrame, assigned: DataFrame, k: int, n_items: int) -> DataFrame:
+    """``qid, iid`` of the exact top-k of the sampled queries."""
+    items = assigned.select(F.col("iid").alias("job_id"), F.col("iv").alias("embedding"))
+    queries = sample.select(F.col("qid").alias("user_id"), F.col("qv").alias("embedding"))
+    top = top_k_similar(queries, items, k, n_items, sample.count())
+    return top.select(F.col("user_id").alias("qid"), F.col("job_id").alias("iid"))
+
+
 # ---------------------------------------------------------------------------
 # pretrained encoders
 

@@ -75,7 +75,7 @@ def build_job_index(spark: SparkSession, path: str, dim: int = 384, encoder: str
     return written
 
 
-def approx_top_jobs(spark: SparkSession, path: str, k: int = 200, oversample: float = 4.0) -> DataFrame:
+def approx_top_jobs(spark: SparkSession, path: str, k: int = 200) -> DataFrame:
     """Approximate cosine top-k active jobs per eligible user (inverted file over clusters)."""
     t = Tables(spark, path)
     cand = snapshots.candidate_snapshots(
@@ -83,9 +83,7 @@ def approx_top_jobs(spark: SparkSession, path: str, k: int = 200, oversample: fl
     )
     jobs = snapshots.job_snapshots(t.jobs, t.job_skills, t.skills)
     n_active = t.jobs.where(F.col("is_active")).count()
-    return retrieval.approx_top_k_similar(
-        query_vectors(t, cand), job_index(jobs), k, n_active, oversample=oversample
-    )
+    return retrieval.approx_top_k_similar(query_vectors(t, cand), job_index(jobs), k, n_active)
 
 
 def model_embed(spark: SparkSession, path: str, encoder=None, batch_size: int = 64) -> DataFrame:
