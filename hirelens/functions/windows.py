@@ -39,6 +39,16 @@ def trailing_counts(
     bucket = F.lit(bucket_seconds * 1_000_000)
     offsets = sorted({0, *windows})
 
+    # Events older than the earliest window start or newer than the latest
+    # cutoff cancel out of every difference below, so they are filtered at the
+    # scan (one scalar aggregate over the cutoffs): a single serving cutoff
+    # reads only the last ``max(windows)`` days of the log.
+    bounds = probes.agg(F.min(as_of_col).alias("lo"), F.max(as_of_col).alias("hi")).first()
+    if bounds["lo"] is not None:
+        lo = F.lit(bounds["lo"]).cast("timestamp") - F.expr(f"INTERVAL {max(windows)} DAYS") - F.expr(
+            "INTERVAL 1 SECOND")
+        events = events.where((F.col(time_col) >= lo) & (F.col(time_col) <= F.lit(bounds["hi"]).cast("timestamp")))
+
     ev = events.select(
         F.col(key).alias("k"),
         F.unix_micros(F.col(time_col).cast("timestamp")).alias("t"),
