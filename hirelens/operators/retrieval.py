@@ -96,18 +96,28 @@ def term_counts(docs: DataFrame, id_col: str, dim: int = 384, hash_name: str = "
 
 
 def dense_from_counts(counts_col, dim: int, normalize: bool) -> F.Column:
-    """Dense ``array<float>`` of length ``dim`` from a bucket-count map."""
-    if normalize:
-        norm = F.sqrt(
-            F.aggregate(F.map_values(counts_col), F.lit(0.0), lambda acc, x: acc + x * x)
-        )
-        scale = F.greatest(norm, F.lit(1e-12))
-    else:
-        scale = F.lit(1.0)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(dim - 1)),
-        lambda i: (F.coalesce(F.element_at(counts_col, i), F.lit(0.0)) / scale).cast("float"),
-    )
+    """Dense ``array<float>`` of length ``dim`` from a bucket-count map.
+
+    The scatter into a dense vector runs in an Arrow-batched pandas UDF (one
+    NumPy assignment per row); element-by-element lookups in a SQL lambda
+    would cost ``dim`` map scans per row.  With ``normalize`` the vector is
+    divided by ``max(norm, 1e-12)`` in double precision before the cast to
+    float, so a document without terms stays all zeros.
+    """
+
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    def scatter(keys: pd.Series, vals: pd.Series) -> pd.Series:
+        out = []
+        for k, v in zip(keys, vals):
+            vec = np.zeros(dim, dtype=np.float64)
+            if k is not None and len(k):
+                vec[np.asarray(k, dtype=np.int64)] = np.asarray(v, dtype=np.float64)
+            if normalize:
+                vec = vec / max(float(np.sqrt(np.dot(vec, vec))), 1e-12)
+            out.append(vec.astype(np.float32))
+        return pd.Series(out)
+
+    return scatter(F.map_keys(counts_col), F.map_values(counts_col))
 
 
 def hash_embed(docs: DataFrame, id_col: str, dim: int = 384, hash_name: str = "md5") -> DataFrame:
@@ -361,7 +371,10 @@ def approx_top_k_similar(
         return top_k_similar(queries, items, k, 0, 0, query_col, item_col, vector_col)
     k = max(1, min(int(k), int(n_items)))
     c = clusters or max(1, min(4096, int(round(math.sqrt(n_items)))))
-    it = items.select(F.col(item_col).alias("iid"), F.col(vector_col).alias("iv"))
+    # k-means and the budget tuning pass over both sides several times, so the
+    # vectors are computed once and kept.
+    queries = queries.select(query_col, vector_col).persist()
+    it = items.select(F.col(item_col).alias("iid"), F.col(vector_col).alias("iv")).persist()
     nonzero = it.where(F.exists("iv", lambda x: x != 0))
     model = KMeans(k=c, seed=seed, maxIter=20, distanceMeasure="cosine", featuresCol="f",
                    predictionCol="cluster").fit(nonzero.select(array_to_vector("iv").alias("f")))
@@ -397,6 +410,8 @@ def approx_top_k_similar(
     probes = queries.select(F.col(query_col).alias("qid"), F.col(vector_col).alias("qv")) \
         .mapInPandas(probe, probe_schema).persist()
     load = {r["cluster"]: r["count"] for r in probes.groupBy("cluster").count().collect()}
+    queries.unpersist()
+    it.unpersist()
     salts = {cl: max(1, int(math.ceil(n / query_block))) for cl, n in load.items()}
     salt_table = queries.sparkSession.createDataFrame(
         [(int(cl), int(s)) for cl, s in salts.items()] or [(0, 1)], "cluster int, salts int"
