@@ -558,3 +558,66 @@ SELECT request_id, job_id,
             THEN 1.0 ELSE 0.0 END AS target_role_exact_match
 FROM tok
 """
+
+JOB_DOCUMENTS_SQL = """
+WITH sk AS (
+    SELECT js.job_id, list_sort(list_distinct(list(s.normalized))) AS skills
+    FROM job_skills js JOIN skills s ON s.skill_id = js.skill_id
+    GROUP BY js.job_id
+)
+SELECT j.job_id,
+       concat_ws(chr(10),
+           'Title: ' || coalesce(j.title, ''),
+           'Company: ' || coalesce(j.company_name, ''),
+           'Location: ' || CASE WHEN j.location IS NULL OR j.location = '' THEN 'not specified' ELSE j.location END,
+           'Work mode: ' || CASE WHEN j.remote_mode IS NULL OR j.remote_mode = '' THEN 'not specified'
+                                 ELSE j.remote_mode END,
+           'Seniority: ' || CASE WHEN j.seniority IS NULL OR j.seniority = '' THEN 'not specified'
+                                 ELSE j.seniority END,
+           'Skills: ' || array_to_string(coalesce(sk.skills, []), ', '),
+           'Description: ' || coalesce(j.description, '')) AS text
+FROM jobs j LEFT JOIN sk ON sk.job_id = j.job_id
+"""
+
+CANDIDATE_DOCUMENTS_SQL = """
+WITH roles AS (
+    SELECT user_id, list(role_name ORDER BY priority, role_name) AS roles
+    FROM candidate_target_roles GROUP BY user_id
+),
+sk AS (
+    SELECT cs.user_id, list_sort(list_distinct(list(s.normalized))) AS skills
+    FROM candidate_skills cs JOIN skills s ON s.skill_id = cs.skill_id
+    GROUP BY cs.user_id
+)
+SELECT u.user_id,
+       concat_ws(chr(10),
+           'Target roles: ' || array_to_string(coalesce(r.roles, []), ', '),
+           'Skills: ' || array_to_string(coalesce(sk.skills, []), ', '),
+           'Experience: ' || CASE WHEN p.years_experience IS NULL THEN 'not specified'
+                                  ELSE CAST(p.years_experience AS VARCHAR) || ' years' END,
+           'Location: ' || CASE WHEN p.location IS NULL OR p.location = '' THEN 'not specified' ELSE p.location END,
+           'Work preference: ' || CASE WHEN p.remote_preference IS NULL OR p.remote_preference = '' THEN 'any'
+                                       ELSE p.remote_preference END) AS text
+FROM users u
+LEFT JOIN roles r ON r.user_id = u.user_id
+LEFT JOIN sk ON sk.user_id = u.user_id
+LEFT JOIN candidate_profiles p ON p.user_id = u.user_id
+"""
+
+CONTENT_SCORE_SQL = """
+WITH skill AS (""" + SKILL_MATCH_FEATURES_SQL + """),
+role AS (""" + ROLE_MATCH_FEATURES_SQL + """),
+pref AS (""" + PREFERENCE_MATCH_FEATURES_SQL + """),
+served AS (
+    SELECT i.request_id, i.job_id,
+           least(greatest((coalesce(i.retrieval_score, 0) + 1) / 2, 0), 1) AS sim
+    FROM recommendation_items i JOIN recommendation_requests r ON r.request_id = i.request_id
+)
+SELECT s.request_id, s.job_id, s.sim::DOUBLE AS sim,
+       least(greatest(0.65 * s.sim + 0.2 * k.skill_overlap_ratio + 0.1 * r.candidate_job_title_overlap
+                      + 0.05 * p.remote_compatible, 0), 1)::DOUBLE AS score
+FROM served s
+JOIN skill k ON k.request_id = s.request_id AND k.job_id = s.job_id
+JOIN role r ON r.request_id = s.request_id AND r.job_id = s.job_id
+JOIN pref p ON p.request_id = s.request_id AND p.job_id = s.job_id
+"""

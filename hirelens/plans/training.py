@@ -8,8 +8,6 @@ jobs that need it do not retrain.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from hirelens.operators.scoring import match_reasons_column, rank_top_n, similar
 from hirelens.plans.analytics import served_rows, snapshots_of, training_rows
 from hirelens.plans.serving import DEFAULT_AS_OF
 from hirelens.schemas import CONTENT_MODEL_VERSION, EVALUATION_VERSION, FEATURE_NAMES, RETRIEVAL_VERSION
+from hirelens.session import scratch_dir
 from hirelens.sources import training_file
 from hirelens.sources.tables import Tables
 
@@ -55,7 +54,7 @@ def build_training_set(spark: SparkSession, path: str, out_path: str | None = No
 def read_training_rows(spark: SparkSession, path: str, file_path: str | None = None) -> DataFrame:
     """Round trip: write the folder's training rows to a file and read them back with checks."""
     if file_path is None:
-        file_path = tempfile.mkdtemp(prefix="hirelens-rows-") + "/rows.jsonl"
+        file_path = scratch_dir(spark, "training-rows") + "/rows.jsonl"
         build_training_set(spark, path, file_path)
     return training_file.read_training_rows(spark, file_path)
 
@@ -262,3 +261,50 @@ def feature_drift(spark: SparkSession, path: str, bins: int = 10) -> DataFrame:
 def served_scores(spark: SparkSession, path: str) -> DataFrame:
     """Logged ranking scores with labels (used by the served-list reports)."""
     return served_rows(Tables(spark, path))
+
+
+# -- reference SQL ------------------------------------------------------------
+# DuckDB statements over the service tables registered as views under their
+# names; each states what the query of the same name returns with its default
+# parameters, and the tests compare the two.
+
+SPLIT_ASSIGNMENT_CTE = """
+rows AS (
+    SELECT i.request_id, i.job_id, r.created_at AS served_at
+    FROM recommendation_items i JOIN recommendation_requests r ON r.request_id = i.request_id
+),
+ordered AS (
+    SELECT request_id, row_number() OVER (ORDER BY min(served_at), request_id) AS pos, count(*) OVER () AS n
+    FROM rows GROUP BY request_id
+),
+sizes AS (
+    SELECT n, CASE WHEN n >= 3 AND t0 + v >= n THEN greatest(1, n - v - 1) ELSE t0 END AS t, v
+    FROM (SELECT n, greatest(1, least(n, floor(CAST(0.7 AS DOUBLE) * n))) AS t0,
+                 CASE WHEN n >= 3 THEN greatest(1, floor(CAST(0.15 AS DOUBLE) * n))
+                      ELSE floor(CAST(0.15 AS DOUBLE) * n) END AS v
+          FROM (SELECT DISTINCT n FROM ordered))
+),
+assigned AS (
+    SELECT o.request_id,
+           CASE WHEN o.pos <= s.t THEN 'train' WHEN o.pos <= s.t + s.v THEN 'validation' ELSE 'test' END AS split,
+           CASE WHEN s.n - s.t - s.v > 0 THEN 'test' WHEN s.v > 0 THEN 'validation' ELSE 'train' END AS evaluation
+    FROM ordered o CROSS JOIN sizes s
+)
+"""
+
+CHRONOLOGICAL_SPLIT_SQL = "WITH " + SPLIT_ASSIGNMENT_CTE + """
+SELECT r.request_id, r.job_id, a.split, a.split = a.evaluation AS is_evaluation
+FROM rows r JOIN assigned a ON a.request_id = r.request_id
+"""
+
+SPLIT_SUMMARY_SQL = "WITH " + SPLIT_ASSIGNMENT_CTE + """,
+labelled AS (SELECT r.request_id, a.split FROM rows r JOIN assigned a ON a.request_id = r.request_id),
+names AS (SELECT * FROM (VALUES ('train'), ('validation'), ('test'), ('all')) v(split))
+SELECT nm.split,
+       count(l.request_id) AS rows,
+       count(DISTINCT l.request_id) AS requests,
+       (SELECT any_value(evaluation) FROM assigned) AS evaluation_split
+FROM names nm
+LEFT JOIN labelled l ON l.split = nm.split OR nm.split = 'all'
+GROUP BY nm.split
+"""
