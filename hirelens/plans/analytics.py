@@ -621,3 +621,52 @@ JOIN skill k ON k.request_id = s.request_id AND k.job_id = s.job_id
 JOIN role r ON r.request_id = s.request_id AND r.job_id = s.job_id
 JOIN pref p ON p.request_id = s.request_id AND p.job_id = s.job_id
 """
+
+SEGMENT_METRICS_SQL = """
+WITH ua AS (""" + USER_ACTIVITY_FEATURES_SQL + """),
+pref AS (""" + PREFERENCE_MATCH_FEATURES_SQL + """),
+lab AS (""" + LABEL_SERVED_ITEMS_SQL + """),
+rows AS (
+    SELECT i.request_id, i.job_id, i.ranking_score AS score, l.label, u.user_interaction_count_30d AS c30,
+           p.remote_compatible
+    FROM recommendation_items i
+    JOIN recommendation_requests r ON r.request_id = i.request_id
+    JOIN ua u ON u.request_id = i.request_id
+    JOIN pref p ON p.request_id = i.request_id AND p.job_id = i.job_id
+    JOIN lab l ON l.request_id = i.request_id AND l.job_id = i.job_id
+),
+tagged AS (
+    SELECT 'all' AS segment, * FROM rows
+    UNION ALL SELECT CASE WHEN c30 = 0 THEN 'cold_start' ELSE 'engaged' END, * FROM rows
+    UNION ALL SELECT CASE WHEN remote_compatible >= 0.5 THEN 'remote_compatible' ELSE 'remote_incompatible' END,
+                     * FROM rows
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY segment, request_id ORDER BY score DESC, job_id) AS rnk,
+              row_number() OVER (PARTITION BY segment, request_id ORDER BY label DESC, job_id) AS ideal_rnk
+    FROM tagged
+),
+per_request AS (
+    SELECT segment, request_id, k, count(*) AS n,
+           sum(label) AS positives,
+           sum(CASE WHEN rnk <= k THEN label ELSE 0 END) AS hits,
+           sum(CASE WHEN rnk <= k THEN (pow(2, label) - 1) / log2(rnk + 1) ELSE 0 END) AS dcg,
+           sum(CASE WHEN ideal_rnk <= k THEN (pow(2, label) - 1) / log2(ideal_rnk + 1) ELSE 0 END) AS idcg,
+           coalesce(1.0 / min(CASE WHEN label > 0 THEN rnk END), 0) AS rr
+    FROM ranked CROSS JOIN (VALUES (5), (10), (20)) ks(k)
+    GROUP BY segment, request_id, k
+),
+names AS (
+    SELECT segment, k FROM (VALUES ('all'), ('cold_start'), ('engaged'), ('remote_compatible'),
+                                   ('remote_incompatible')) s(segment)
+    CROSS JOIN (VALUES (5), (10), (20)) ks(k)
+)
+SELECT nm.segment, CAST(nm.k AS INTEGER) AS k,
+       CAST(coalesce(sum(p.n), 0) AS BIGINT) AS rows,
+       count(p.request_id) AS requests,
+       coalesce(avg(CASE WHEN p.positives > 0 THEN p.hits / p.positives ELSE 0 END), 0)::DOUBLE AS recall,
+       coalesce(avg(CASE WHEN p.idcg > 0 THEN p.dcg / p.idcg ELSE 0 END), 0)::DOUBLE AS ndcg,
+       coalesce(avg(p.rr), 0)::DOUBLE AS mrr
+FROM names nm LEFT JOIN per_request p ON p.segment = nm.segment AND p.k = nm.k
+GROUP BY nm.segment, nm.k
+"""

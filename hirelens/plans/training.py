@@ -15,7 +15,8 @@ from hirelens.operators import evaluation, training
 from hirelens.operators.features import match_features, build_features
 from hirelens.operators.recommend import retrieve_top_jobs as _retrieve
 from hirelens.operators.scoring import match_reasons_column, rank_top_n, similarity
-from hirelens.plans.analytics import served_rows, snapshots_of, training_rows
+from hirelens.plans.analytics import (CONTEXT_FEATURES_SQL, JOB_ACTIVITY_FEATURES_SQL, LABEL_SERVED_ITEMS_SQL,
+                                      SKILL_MATCH_FEATURES_SQL, served_rows, snapshots_of, training_rows)
 from hirelens.plans.serving import DEFAULT_AS_OF
 from hirelens.schemas import CONTENT_MODEL_VERSION, EVALUATION_VERSION, FEATURE_NAMES, RETRIEVAL_VERSION
 from hirelens.session import scratch_dir
@@ -308,3 +309,45 @@ FROM names nm
 LEFT JOIN labelled l ON l.split = nm.split OR nm.split = 'all'
 GROUP BY nm.split
 """
+
+BASELINE_REPORT_SQL = "WITH " + SPLIT_ASSIGNMENT_CTE + """,
+ctx AS (""" + CONTEXT_FEATURES_SQL + """),
+skill AS (""" + SKILL_MATCH_FEATURES_SQL + """),
+act AS (""" + JOB_ACTIVITY_FEATURES_SQL + """),
+lab AS (""" + LABEL_SERVED_ITEMS_SQL + """),
+eval_rows AS (
+    SELECT r.request_id, r.job_id, l.label, c.retrieval_score, k.skill_overlap_ratio, a.job_popularity_30d,
+           c.job_age_days
+    FROM rows r
+    JOIN assigned s ON s.request_id = r.request_id AND s.split = s.evaluation
+    JOIN ctx c ON c.request_id = r.request_id AND c.job_id = r.job_id
+    JOIN skill k ON k.request_id = r.request_id AND k.job_id = r.job_id
+    JOIN act a ON a.request_id = r.request_id AND a.job_id = r.job_id
+    JOIN lab l ON l.request_id = r.request_id AND l.job_id = r.job_id
+),
+scored AS (
+    SELECT 'retrieval' AS baseline, request_id, job_id, label, retrieval_score AS score FROM eval_rows
+    UNION ALL SELECT 'skill_overlap', request_id, job_id, label, skill_overlap_ratio FROM eval_rows
+    UNION ALL SELECT 'popularity', request_id, job_id, label, job_popularity_30d FROM eval_rows
+    UNION ALL SELECT 'newest', request_id, job_id, label, -job_age_days FROM eval_rows
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY baseline, request_id ORDER BY score DESC, job_id) AS rnk,
+              row_number() OVER (PARTITION BY baseline, request_id ORDER BY label DESC, job_id) AS ideal_rnk
+    FROM scored
+),
+per_request AS (
+    SELECT baseline, request_id,
+           sum(CASE WHEN rnk <= 20 THEN (pow(2, label) - 1) / log2(rnk + 1) ELSE 0 END) AS dcg,
+           sum(CASE WHEN ideal_rnk <= 20 THEN (pow(2, label) - 1) / log2(ideal_rnk + 1) ELSE 0 END) AS idcg,
+           coalesce(1.0 / min(CASE WHEN label > 0 THEN rnk END), 0) AS rr
+    FROM ranked GROUP BY baseline, request_id
+),
+names AS (SELECT * FROM (VALUES ('retrieval'), ('skill_overlap'), ('popularity'), ('newest')) v(baseline))
+SELECT n.baseline,
+       coalesce(avg(CASE WHEN p.idcg > 0 THEN p.dcg / p.idcg ELSE 0 END), 0)::DOUBLE AS ndcg_at_20,
+       coalesce(avg(p.rr), 0)::DOUBLE AS mrr,
+       count(p.request_id) AS requests
+FROM names n LEFT JOIN per_request p ON p.baseline = n.baseline
+GROUP BY n.baseline
+"""
