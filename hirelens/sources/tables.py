@@ -24,6 +24,10 @@ class Tables:
     """Lazy accessor for the tables of one folder: ``Tables(spark, root).jobs``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        # Days, windows and as-of literals are defined in UTC; a session in
+        # another zone would shift every day boundary.
+        if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = {}
