@@ -131,50 +131,63 @@ def repeated_keys(df: DataFrame, table: str, rule: str, cols: list[str]) -> Data
     return _violations(dup, table, rule, cols, cols, F.concat(F.lit("rows="), F.col("_rows").cast("string")))
 
 
+def row_rule_violations(df: DataFrame, table: str) -> DataFrame:
+    """NULL keys, NOT NULL, length and value-check breaks of one table, in a single scan.
+
+    Every rule of a row is evaluated in one projection that collects the broken
+    ones into an array, which is then exploded; the table is read once however
+    many rules it has.
+    """
+    key = PRIMARY_KEYS[table]
+    rules: list[tuple[str, list[str], Column, Column]] = []
+    null_key = F.lit(False)
+    for c in key:
+        null_key = null_key | F.col(c).isNull()
+    rules.append(("primary_key_null", key, null_key, F.lit("NULL key")))
+    for c in NOT_NULL.get(table, []):
+        rules.append(("not_null", [c], F.col(c).isNull(), F.lit("NULL")))
+    for c, n in MAX_LENGTHS.get(table, {}).items():
+        rules.append(("too_long", [c], F.coalesce(F.length(c) > n, F.lit(False)),
+                      F.concat(F.lit(f"length>{n}: "), F.length(c).cast("string"))))
+    for chk in value_checks():
+        if chk.table == table:
+            rules.append((chk.name, chk.columns, ~F.coalesce(chk.ok, F.lit(False)),
+                          F.coalesce(F.col(chk.columns[0]).cast("string"), F.lit("NULL"))))
+    broken = F.filter(
+        F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(", ".join(cols)).alias("columns"),
+                                        detail.cast("string").alias("detail")))
+                  for rule, cols, cond, detail in rules]),
+        lambda v: v.isNotNull(),
+    )
+    return (
+        df.select(_key_text(key).alias("row_key"), F.explode(broken).alias("v"))
+        .select(F.lit(table).alias("table_name"), "v.rule", "v.columns", "row_key", "v.detail")
+    )
+
+
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Every rule break over the given tables, as ``table_name, rule, columns, row_key, detail``.
 
-    Tables missing from ``tables`` are skipped, together with the foreign keys
-    that need them.
+    Per table: one scan for all row-level rules, one aggregate per key or
+    unique constraint, and one anti join per foreign key (reading only the key
+    columns).  Tables missing from ``tables`` are skipped, together with the
+    foreign keys that need them.
     """
     parts: list[DataFrame] = []
     for table, key in PRIMARY_KEYS.items():
         if table not in tables:
             continue
         df = tables[table]
+        parts.append(row_rule_violations(df, table))
         parts.append(repeated_keys(df, table, "primary_key_repeated", key))
-        null_key = F.lit(False)
-        for c in key:
-            null_key = null_key | F.col(c).isNull()
-        parts.append(_violations(df.where(null_key), table, "primary_key_null", key, key, F.lit("NULL key")))
-    for table, keys in UNIQUE_KEYS.items():
-        if table in tables:
-            for cols in keys:
-                parts.append(repeated_keys(tables[table], table, "unique_repeated", cols))
-    for table, cols in NOT_NULL.items():
-        if table in tables:
-            df = tables[table]
-            for c in cols:
-                parts.append(_violations(df.where(F.col(c).isNull()), table, "not_null", [c],
-                                         PRIMARY_KEYS[table], F.lit("NULL")))
+        for cols in UNIQUE_KEYS.get(table, []):
+            parts.append(repeated_keys(df, table, "unique_repeated", cols))
     for child, ccol, parent, pcol in FOREIGN_KEYS:
         if child in tables and parent in tables:
             keys = tables[parent].select(F.col(pcol).alias(ccol)).distinct()
             orphans = tables[child].where(F.col(ccol).isNotNull()).join(keys, ccol, "left_anti")
             parts.append(_violations(orphans, child, "foreign_key_missing", [ccol], PRIMARY_KEYS[child],
                                      F.concat(F.lit(f"{parent}.{pcol}="), F.col(ccol).cast("string"))))
-    for table, limits in MAX_LENGTHS.items():
-        if table in tables:
-            df = tables[table]
-            for c, n in limits.items():
-                parts.append(_violations(df.where(F.length(c) > n), table, "too_long", [c], PRIMARY_KEYS[table],
-                                         F.concat(F.lit(f"length>{n}: "), F.length(c).cast("string"))))
-    for chk in value_checks():
-        if chk.table in tables:
-            df = tables[chk.table]
-            parts.append(_violations(df.where(~F.coalesce(chk.ok, F.lit(False))), chk.table, chk.name,
-                                     chk.columns, PRIMARY_KEYS[chk.table],
-                                     F.coalesce(F.col(chk.columns[0]).cast("string"), F.lit("NULL"))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -270,3 +270,22 @@ def test_ranker_trains_saves_and_scores_finite(spark, tmp_path):
     s1 = [r[0] for r in df.select(model.score_column()).collect()]
     s2 = [r[0] for r in df.select(again.score_column()).collect()]
     assert np.allclose(s1, s2) and np.isfinite(s1).all()
+
+
+def test_constraint_audit_reports_each_planted_break(spark):
+    from hirelens.operators import constraints
+
+    users = spark.createDataFrame([(1, "a", None, T0, T0), (1, "b", None, T0, T0), (2, "a", "x" * 400, T0, T0)],
+                                  TABLES["users"])
+    profiles_df = spark.createDataFrame([(3, None, -1.0, None, "Remote", None, None, T0, T0)],
+                                        TABLES["candidate_profiles"])
+    out = {(r["table_name"], r["rule"], r["columns"]) for r in
+           constraints.check_constraints({"users": users, "candidate_profiles": profiles_df}).collect()}
+    assert out == {
+        ("users", "primary_key_repeated", "user_id"),
+        ("users", "unique_repeated", "auth_provider_id"),
+        ("users", "too_long", "email"),
+        ("candidate_profiles", "foreign_key_missing", "user_id"),
+        ("candidate_profiles", "years_experience_not_negative", "years_experience"),
+        ("candidate_profiles", "remote_preference_in_set", "remote_preference"),
+    }
