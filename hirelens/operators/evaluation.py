@@ -338,19 +338,27 @@ def serving_funnel_daily(requests: DataFrame, interactions: DataFrame) -> DataFr
     )
 
 
-def champion_challenger(scored: DataFrame, k: int = 20) -> DataFrame:
-    """Each ranker version against the content fallback on the days both served."""
+def champion_challenger(scored: DataFrame, requests: DataFrame, k: int = 20) -> DataFrame:
+    """Each ranker version against the content fallback on the days both served.
+
+    A day counts when both versions logged at least one request that day (as
+    in the daily funnel, empty results included); the list metrics on those
+    days average the requests that served items.  Everything is aggregated
+    per (version, day) first, so the comparison joins two small tables.
+    """
     ranked = rank_lists(scored, ["request_id"])
     per = per_list_metrics(ranked, ["request_id"], (k,))
-    meta = scored.select("request_id", "model_version", F.to_date("served_at").alias("day")).distinct()
+    meta = requests.select("request_id", "model_version", F.to_date("created_at").alias("day"))
+    served_days = meta.select("model_version", "day").distinct()
     daily = per.join(meta, "request_id").groupBy("model_version", "day").agg(
         F.count("*").alias("n"), F.sum(f"ndcg_{k}").alias("ndcg_sum"), F.sum("mrr").alias("mrr_sum")
     )
+    content_days = served_days.where(F.col("model_version") == CONTENT_MODEL_VERSION).select("day")
+    shared = served_days.where(F.col("model_version") != CONTENT_MODEL_VERSION).join(content_days, "day")
     content = daily.where(F.col("model_version") == CONTENT_MODEL_VERSION).select(
         "day", F.col("n").alias("cn"), F.col("ndcg_sum").alias("c_ndcg_sum"), F.col("mrr_sum").alias("c_mrr_sum")
     )
-    versions = daily.where(F.col("model_version") != CONTENT_MODEL_VERSION)
-    both = versions.join(content, "day")
+    both = shared.join(daily, ["model_version", "day"], "left").join(content, "day", "left")
     out = both.groupBy("model_version").agg(
         F.count("*").alias("days"),
         (F.sum("ndcg_sum") / F.sum("n")).alias("ndcg"),

@@ -182,7 +182,8 @@ def served_model_metrics(spark: SparkSession, path: str) -> DataFrame:
 
 
 def champion_challenger(spark: SparkSession, path: str) -> DataFrame:
-    return evaluation.champion_challenger(served_rows(Tables(spark, path)))
+    t = Tables(spark, path)
+    return evaluation.champion_challenger(served_rows(t), t.recommendation_requests)
 
 
 def position_click_rates(spark: SparkSession, path: str) -> DataFrame:
@@ -670,3 +671,35 @@ SELECT nm.segment, CAST(nm.k AS INTEGER) AS k,
 FROM names nm LEFT JOIN per_request p ON p.segment = nm.segment AND p.k = nm.k
 GROUP BY nm.segment, nm.k
 """
+
+CHAMPION_CHALLENGER_SQL = "WITH " + SERVED_RANKED_CTE + """,
+req_days AS (SELECT DISTINCT model_version, CAST(created_at AS DATE) AS day FROM recommendation_requests),
+shared AS (
+    SELECT v.model_version, v.day FROM req_days v
+    JOIN req_days c ON c.day = v.day AND c.model_version = 'content-v001'
+    WHERE v.model_version <> 'content-v001'
+),
+per AS (
+    SELECT p.request_id, q.model_version, CAST(q.created_at AS DATE) AS day,
+           CASE WHEN p.idcg > 0 THEN p.dcg / p.idcg ELSE 0 END AS ndcg, p.rr
+    FROM per_request p JOIN recommendation_requests q ON q.request_id = p.request_id
+    WHERE p.k = 20
+),
+version_side AS (
+    SELECT s.model_version, avg(p.ndcg) AS ndcg, avg(p.rr) AS mrr
+    FROM shared s JOIN per p ON p.model_version = s.model_version AND p.day = s.day
+    GROUP BY s.model_version
+),
+content_side AS (
+    SELECT s.model_version, avg(p.ndcg) AS ndcg, avg(p.rr) AS mrr
+    FROM shared s JOIN per p ON p.model_version = 'content-v001' AND p.day = s.day
+    GROUP BY s.model_version
+),
+days AS (SELECT model_version, count(*) AS days FROM shared GROUP BY model_version)
+SELECT d.model_version, d.days, v.ndcg::DOUBLE AS ndcg, c.ndcg::DOUBLE AS content_ndcg,
+       (v.ndcg - c.ndcg)::DOUBLE AS ndcg_diff, v.mrr::DOUBLE AS mrr, c.mrr::DOUBLE AS content_mrr,
+       (v.mrr - c.mrr)::DOUBLE AS mrr_diff
+FROM days d
+LEFT JOIN version_side v ON v.model_version = d.model_version
+LEFT JOIN content_side c ON c.model_version = d.model_version
+"""
