@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from hirelens.operators import retrieval, serving_log, snapshots
 from hirelens.operators.recommend import job_index, query_vectors, recommend_content
 from hirelens.operators.recommend import retrieve_top_jobs as _retrieve
+from hirelens.plans.analytics import CANDIDATE_DOCUMENTS_SQL, JOB_DOCUMENTS_SQL
+from hirelens.plans.profiles import ELIGIBLE_CANDIDATES_SQL
 from hirelens.schemas import CONTENT_MODEL_VERSION, RETRIEVAL_VERSION
 from hirelens.session import scratch_dir
 from hirelens.sources.tables import Tables
@@ -157,3 +159,134 @@ SELECT request_id, job_id, CAST(position AS INTEGER) AS position,
        CAST(row_number() OVER (PARTITION BY request_id ORDER BY position, job_id) AS INTEGER) AS new_position
 FROM rows WHERE nth <= 3
 """
+
+# Hashed term vectors (MD5 buckets, dimension 384) of the eligible users' and
+# the active jobs' documents, as sparse (id, bucket, value) rows.
+HASHED_VECTORS_CTE = """
+docs AS (
+    SELECT 'u' AS side, user_id AS id, text FROM (""" + CANDIDATE_DOCUMENTS_SQL + """)
+    WHERE user_id IN (SELECT user_id FROM (""" + ELIGIBLE_CANDIDATES_SQL + """))
+    UNION ALL
+    SELECT 'j', job_id, text FROM (""" + JOB_DOCUMENTS_SQL + """)
+    WHERE job_id IN (SELECT job_id FROM jobs WHERE is_active)
+),
+toks AS (
+    SELECT side, id, regexp_extract_all(replace(lower(text), 'ß', 'ss'), '[a-z0-9][a-z0-9+#.-]*') AS t FROM docs
+),
+terms AS (
+    SELECT side, id, unnest(t || list_transform(range(1, len(t)), lambda i: t[i] || '::' || t[i + 1])) AS term
+    FROM toks
+),
+counts AS (
+    SELECT side, id, CAST(('0x' || substr(md5(term), 1, 15)) AS BIGINT) % 384 AS bucket, count(*) AS n
+    FROM terms GROUP BY ALL
+),
+vec AS (
+    SELECT side, id, bucket,
+           CAST(CAST(n AS DOUBLE) / greatest(sqrt(sum(CAST(n AS DOUBLE) * n) OVER (PARTITION BY side, id)), 1e-12)
+                AS FLOAT) AS v
+    FROM counts
+)
+"""
+
+RETRIEVE_TOP_JOBS_SQL = "WITH " + HASHED_VECTORS_CTE + """,
+users_q AS (SELECT DISTINCT id AS user_id FROM docs WHERE side = 'u'),
+jobs_i AS (SELECT DISTINCT id AS job_id FROM docs WHERE side = 'j'),
+dots AS (
+    SELECT q.id AS user_id, i.id AS job_id, sum(CAST(q.v AS DOUBLE) * CAST(i.v AS DOUBLE)) AS score
+    FROM vec q JOIN vec i ON i.bucket = q.bucket AND i.side = 'j'
+    WHERE q.side = 'u'
+    GROUP BY q.id, i.id
+),
+scored AS (
+    SELECT u.user_id, j.job_id, coalesce(d.score, 0) AS score
+    FROM users_q u CROSS JOIN jobs_i j
+    LEFT JOIN dots d ON d.user_id = u.user_id AND d.job_id = j.job_id
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, job_id) AS rnk FROM scored
+)
+SELECT user_id, CAST(rnk AS INTEGER) AS rank, job_id, score::DOUBLE AS score
+FROM ranked WHERE rnk <= 200
+"""
+
+RECOMMEND_ALL_USERS_SQL = "WITH " + HASHED_VECTORS_CTE + """,
+users_q AS (SELECT DISTINCT id AS user_id FROM docs WHERE side = 'u'),
+jobs_i AS (SELECT DISTINCT id AS job_id FROM docs WHERE side = 'j'),
+dots AS (
+    SELECT q.id AS user_id, i.id AS job_id, sum(CAST(q.v AS DOUBLE) * CAST(i.v AS DOUBLE)) AS score
+    FROM vec q JOIN vec i ON i.bucket = q.bucket AND i.side = 'j'
+    WHERE q.side = 'u'
+    GROUP BY q.id, i.id
+),
+top AS (
+    SELECT * FROM (
+        SELECT u.user_id, j.job_id, coalesce(d.score, 0) AS retrieval_score,
+               row_number() OVER (PARTITION BY u.user_id ORDER BY round(coalesce(d.score, 0), 9) DESC, j.job_id)
+                   AS retrieval_rank
+        FROM users_q u CROSS JOIN jobs_i j
+        LEFT JOIN dots d ON d.user_id = u.user_id AND d.job_id = j.job_id
+    ) WHERE retrieval_rank <= 200
+),
+user_sk AS (
+    SELECT cs.user_id, list_distinct(list(s.normalized)) AS c
+    FROM candidate_skills cs JOIN skills s ON s.skill_id = cs.skill_id GROUP BY cs.user_id
+),
+job_sk AS (
+    SELECT js.job_id, list_distinct(list(s.normalized)) AS j
+    FROM job_skills js JOIN skills s ON s.skill_id = js.skill_id GROUP BY js.job_id
+),
+roles AS (SELECT user_id, list(role_name) AS roles FROM candidate_target_roles GROUP BY user_id),
+pairs AS (
+    SELECT t.*, coalesce(us.c, []) AS c, coalesce(js.j, []) AS j, coalesce(ro.roles, []) AS roles,
+           p.remote_preference, jb.remote_mode, coalesce(jb.posted_at, jb.created_at) AS recency,
+           replace(lower(coalesce(jb.title, '')), 'ß', 'ss') AS t_title,
+           list_distinct(regexp_extract_all(replace(lower(coalesce(jb.title, '')), 'ß', 'ss'),
+                                            '[a-z0-9][a-z0-9+#.-]*')) AS tt
+    FROM top t
+    LEFT JOIN user_sk us ON us.user_id = t.user_id
+    LEFT JOIN job_sk js ON js.job_id = t.job_id
+    LEFT JOIN roles ro ON ro.user_id = t.user_id
+    LEFT JOIN candidate_profiles p ON p.user_id = t.user_id
+    JOIN jobs jb ON jb.job_id = t.job_id
+),
+feat AS (
+    SELECT user_id, job_id, retrieval_rank, recency,
+           least(greatest((retrieval_score + 1) / 2, 0), 1) AS sim,
+           len(list_filter(j, lambda x: list_contains(c, x))) / greatest(len(j), 1) AS skill_ratio,
+           coalesce(list_max(list_transform(roles, lambda x:
+               CASE WHEN len(list_distinct(regexp_extract_all(replace(lower(x), 'ß', 'ss'),
+                                                              '[a-z0-9][a-z0-9+#.-]*'))) = 0 THEN 0.0
+                    ELSE len(list_filter(list_distinct(regexp_extract_all(replace(lower(x), 'ß', 'ss'),
+                                                                          '[a-z0-9][a-z0-9+#.-]*')),
+                                         lambda y: list_contains(tt, y)))
+                         / len(list_distinct(regexp_extract_all(replace(lower(x), 'ß', 'ss'),
+                                                                '[a-z0-9][a-z0-9+#.-]*')))
+               END)), 0) AS title_overlap,
+           CASE WHEN remote_preference IS NULL OR remote_preference IN ('', 'any')
+                     OR remote_preference = remote_mode THEN 1.0 ELSE 0.0 END AS remote_ok
+    FROM pairs
+),
+scored AS (
+    SELECT *, least(greatest(0.65 * sim + 0.2 * skill_ratio + 0.1 * title_overlap + 0.05 * remote_ok, 0), 1)
+              AS score,
+           list_filter([CASE WHEN skill_ratio >= 0.5 THEN 'Strong skill overlap'
+                             WHEN skill_ratio > 0 THEN 'Some matching skills' END,
+                        CASE WHEN title_overlap >= 0.75 THEN 'Matches preferred role' END,
+                        CASE WHEN remote_ok = 1 THEN 'Matches work preference' END], lambda x: x IS NOT NULL)
+               AS early_reasons
+    FROM feat
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, recency DESC NULLS LAST,
+                                                               retrieval_rank) AS position
+    FROM scored
+)
+SELECT user_id, CAST(position AS INTEGER) AS position, job_id, score::DOUBLE AS score,
+       list_slice(CASE WHEN sim >= 0.65 OR len(early_reasons) = 0
+                       THEN list_append(early_reasons, 'Similar job content') ELSE early_reasons END, 1, 3)
+           AS match_reasons,
+       CAST(least(200, (SELECT count(*) FROM jobs WHERE is_active)) AS INTEGER) AS candidate_count,
+       'content-v001' AS model_version, 'retrieval-v001' AS retrieval_version
+FROM ranked WHERE position <= 20
+"""
