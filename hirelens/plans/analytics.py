@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.operators import evaluation, features, retrieval, scoring, snapshots
-from hirelens.operators.recommend import retrieve_top_jobs as _retrieve
 from hirelens.schemas import FEATURE_NAMES
 from hirelens.sources.tables import Tables
 
@@ -122,30 +121,6 @@ def rank_top_n(spark: SparkSession, path: str, limit: int = 10) -> DataFrame:
     )
 
 
-# -- retrieval evaluation ---------------------------------------------------
-
-
-def _relevant(t: Tables) -> DataFrame:
-    return evaluation.relevant_jobs(t.interactions, t.jobs)
-
-
-def truth_set_metrics(spark: SparkSession, path: str, k: int = 20) -> DataFrame:
-    t = Tables(spark, path)
-    return evaluation.truth_set_metrics(_retrieve(t, 200).top, _relevant(t), k)
-
-
-def ranked_list_metrics(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    return evaluation.ranked_list_metrics(_retrieve(t, 200).top, _relevant(t))
-
-
-def evaluate_retrieval(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    r = _retrieve(t, 200)
-    n_active = t.jobs.where(F.col("is_active")).count()
-    return evaluation.evaluate_retrieval(r.top, _relevant(t), t.candidate_profiles, t.jobs, n_active)
-
-
 # -- served-list evaluation -------------------------------------------------
 
 

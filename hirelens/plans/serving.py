@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.operators import retrieval, serving_log, snapshots
+from hirelens.operators import evaluation, retrieval, serving_log, snapshots
 from hirelens.operators.recommend import job_index, query_vectors, recommend_content
 from hirelens.operators.recommend import retrieve_top_jobs as _retrieve
 from hirelens.plans.analytics import CANDIDATE_DOCUMENTS_SQL, JOB_DOCUMENTS_SQL
@@ -135,6 +135,32 @@ def company_cap_rerank(spark: SparkSession, path: str, cap: int = 3) -> DataFram
     return serving_log.company_cap_rerank(t.recommendation_items, t.jobs, cap)
 
 
+# -- retrieval evaluation ---------------------------------------------------
+
+
+def _relevant(t: Tables) -> DataFrame:
+    return evaluation.relevant_jobs(t.interactions, t.jobs)
+
+
+def truth_set_metrics(spark: SparkSession, path: str, k: int = 20) -> DataFrame:
+    """Per user: recall, NDCG and MRR of the retrieved list against every saved or applied job."""
+    t = Tables(spark, path)
+    return evaluation.truth_set_metrics(_retrieve(t, 200).top, _relevant(t), k)
+
+
+def ranked_list_metrics(spark: SparkSession, path: str) -> DataFrame:
+    """Per (user, k): list metrics of the retrieved list labelled by membership in the relevant set."""
+    t = Tables(spark, path)
+    return evaluation.ranked_list_metrics(_retrieve(t, 200).top, _relevant(t))
+
+
+def evaluate_retrieval(spark: SparkSession, path: str) -> DataFrame:
+    """Retrieval quality, coverage and diversity against saves and applies, by work preference."""
+    t = Tables(spark, path)
+    r = _retrieve(t, 200)
+    n_active = t.jobs.where(F.col("is_active")).count()
+    return evaluation.evaluate_retrieval(r.top, _relevant(t), t.candidate_profiles, t.jobs, n_active)
+
 # -- reference SQL ------------------------------------------------------------
 # DuckDB statements over the service tables registered as views under their
 # names; each states what the query of the same name returns with its default
@@ -290,3 +316,103 @@ SELECT user_id, CAST(position AS INTEGER) AS position, job_id, score::DOUBLE AS
        'content-v001' AS model_version, 'retrieval-v001' AS retrieval_version
 FROM ranked WHERE position <= 20
 """
+
+# Per user, the distinct active jobs saved or applied to (each event id once),
+# beside the user's retrieved list.
+RETRIEVED_AND_RELEVANT_CTE = """
+top AS (""" + RETRIEVE_TOP_JOBS_SQL + """),
+relevant AS (
+    SELECT DISTINCT e.user_id, e.job_id
+    FROM (SELECT DISTINCT ON (interaction_id) * FROM interactions WHERE event_type IN ('save', 'apply')
+          ORDER BY interaction_id, received_at NULLS FIRST, user_id NULLS FIRST, job_id NULLS FIRST,
+                   event_type NULLS FIRST, recommendation_request_id NULLS FIRST, model_version NULLS FIRST,
+                   created_at NULLS FIRST) e
+    JOIN jobs j ON j.job_id = e.job_id AND j.is_active
+),
+labelled AS (
+    SELECT t.user_id, t.job_id, t.rank, CASE WHEN r.job_id IS NULL THEN 0 ELSE 1 END AS label
+    FROM top t LEFT JOIN relevant r ON r.user_id = t.user_id AND r.job_id = t.job_id
+    WHERE t.user_id IN (SELECT user_id FROM relevant)
+)
+"""
+
+TRUTH_SET_METRICS_SQL = "WITH " + RETRIEVED_AND_RELEVANT_CTE + """,
+sizes AS (SELECT user_id, count(*) AS relevant FROM relevant GROUP BY user_id),
+per AS (
+    SELECT user_id,
+           count_if(label = 1 AND rank <= 20) AS hits,
+           sum(CASE WHEN label = 1 AND rank <= 20 THEN 1 / log2(rank + 1) ELSE 0 END) AS dcg,
+           coalesce(max(CASE WHEN label = 1 THEN 1.0 / rank END), 0) AS mrr
+    FROM labelled GROUP BY user_id
+)
+SELECT p.user_id, s.relevant, (p.hits / s.relevant)::DOUBLE AS recall,
+       (p.dcg / list_sum(list_transform(range(1, least(s.relevant, 20) + 1), lambda i: 1 / log2(i + 1))))::DOUBLE
+           AS ndcg,
+       p.mrr::DOUBLE AS mrr
+FROM per p JOIN sizes s ON s.user_id = p.user_id
+"""
+
+RANKED_LIST_METRICS_SQL = "WITH " + RETRIEVED_AND_RELEVANT_CTE + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY label DESC, rank) AS ideal_rnk FROM labelled
+),
+per AS (
+    SELECT user_id, k,
+           sum(label) AS positives,
+           sum(CASE WHEN rank <= k THEN label ELSE 0 END) AS hits,
+           sum(CASE WHEN rank <= k THEN label / log2(rank + 1) ELSE 0 END) AS dcg,
+           sum(CASE WHEN ideal_rnk <= k THEN label / log2(ideal_rnk + 1) ELSE 0 END) AS idcg,
+           coalesce(1.0 / min(CASE WHEN label > 0 THEN rank END), 0) AS mrr
+    FROM ranked CROSS JOIN (VALUES (5), (10), (20)) ks(k)
+    GROUP BY user_id, k
+)
+SELECT user_id, CAST(k AS INTEGER) AS k,
+       (CASE WHEN positives > 0 THEN hits / positives ELSE 0 END)::DOUBLE AS recall,
+       (CASE WHEN idcg > 0 THEN dcg / idcg ELSE 0 END)::DOUBLE AS ndcg,
+       mrr::DOUBLE AS mrr
+FROM per
+"""
+
+EVALUATE_RETRIEVAL_SQL = "WITH " + RETRIEVED_AND_RELEVANT_CTE + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY label DESC, rank) AS ideal_rnk FROM labelled
+),
+per AS (
+    SELECT user_id, k,
+           CASE WHEN sum(label) > 0 THEN sum(CASE WHEN rank <= k THEN label ELSE 0 END) / sum(label) ELSE 0 END
+               AS recall,
+           CASE WHEN sum(CASE WHEN ideal_rnk <= k THEN label / log2(ideal_rnk + 1) ELSE 0 END) > 0
+                THEN sum(CASE WHEN rank <= k THEN label / log2(rank + 1) ELSE 0 END)
+                     / sum(CASE WHEN ideal_rnk <= k THEN label / log2(ideal_rnk + 1) ELSE 0 END)
+                ELSE 0 END AS ndcg,
+           coalesce(1.0 / min(CASE WHEN label > 0 THEN rank END), 0) AS mrr,
+           count(DISTINCT CASE WHEN rank <= k THEN j.company_name END) AS companies,
+           count(DISTINCT CASE WHEN rank <= k THEN replace(lower(j.title), 'ß', 'ss') END) AS titles
+    FROM ranked r CROSS JOIN (VALUES (5), (10), (20)) ks(k)
+    JOIN jobs j ON j.job_id = r.job_id
+    GROUP BY user_id, k
+),
+seg AS (
+    SELECT u.user_id, s.segment
+    FROM (SELECT DISTINCT user_id FROM labelled) u
+    LEFT JOIN candidate_profiles p ON p.user_id = u.user_id
+    CROSS JOIN LATERAL (VALUES ('all'),
+        ('remote_preference:' || CASE WHEN p.remote_preference IS NULL OR p.remote_preference = '' THEN 'unknown'
+                                      ELSE p.remote_preference END)) s(segment)
+),
+shown AS (
+    SELECT s.segment, ks.k, count(DISTINCT l.job_id) AS jobs
+    FROM seg s JOIN labelled l ON l.user_id = s.user_id CROSS JOIN (VALUES (5), (10), (20)) ks(k)
+    WHERE l.rank <= ks.k
+    GROUP BY s.segment, ks.k
+)
+SELECT s.segment, CAST(p.k AS INTEGER) AS k, count(*) AS cases,
+       round_even(avg(p.recall), 6)::DOUBLE AS recall, round_even(avg(p.ndcg), 6)::DOUBLE AS ndcg,
+       round_even(avg(p.mrr), 6)::DOUBLE AS mrr,
+       round_even(any_value(sh.jobs) / (SELECT count(*) FROM jobs WHERE is_active), 6)::DOUBLE AS coverage,
+       round_even(avg(p.companies), 6)::DOUBLE AS mean_companies,
+       round_even(avg(p.titles), 6)::DOUBLE AS mean_titles
+FROM seg s JOIN per p ON p.user_id = s.user_id
+LEFT JOIN shown sh ON sh.segment = s.segment AND sh.k = p.k
+GROUP BY s.segment, p.k
+"""

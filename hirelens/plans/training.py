@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.operators import evaluation, training
-from hirelens.operators.features import match_features, build_features
+from hirelens.operators.features import build_features
 from hirelens.operators.recommend import retrieve_top_jobs as _retrieve
 from hirelens.operators.scoring import match_reasons_column, rank_top_n, similarity
 from hirelens.plans.analytics import (CONTEXT_FEATURES_SQL, JOB_ACTIVITY_FEATURES_SQL, LABEL_SERVED_ITEMS_SQL,
-                                      SKILL_MATCH_FEATURES_SQL, served_rows, snapshots_of, training_rows)
+                                      SKILL_MATCH_FEATURES_SQL, served_rows, training_rows)
 from hirelens.plans.serving import DEFAULT_AS_OF
 from hirelens.schemas import CONTENT_MODEL_VERSION, EVALUATION_VERSION, FEATURE_NAMES, RETRIEVAL_VERSION
 from hirelens.session import scratch_dir
