@@ -678,3 +678,34 @@ FROM days d
 LEFT JOIN version_side v ON v.model_version = d.model_version
 LEFT JOIN content_side c ON c.model_version = d.model_version
 """
+
+# All 26 features of every served item, joined from the per-group feature statements.
+FEATURE_ROWS_CTE = """
+ctx AS (""" + CONTEXT_FEATURES_SQL + """),
+ua AS (""" + USER_ACTIVITY_FEATURES_SQL + """),
+ja AS (""" + JOB_ACTIVITY_FEATURES_SQL + """),
+sm AS (""" + SKILL_MATCH_FEATURES_SQL + """),
+rm AS (""" + ROLE_MATCH_FEATURES_SQL + """),
+pm AS (""" + PREFERENCE_MATCH_FEATURES_SQL + """),
+feature_rows AS (
+    SELECT c.request_id, r.user_id, c.job_id, r.created_at::TIMESTAMP AS as_of, 'features-v001' AS schema_version,
+           c.user_years_experience, c.user_skill_count, c.user_target_role_count,
+           u.user_interaction_count_7d, u.user_interaction_count_30d, u.user_click_rate_30d, u.user_save_rate_30d,
+           u.user_apply_rate_30d, c.job_age_days, c.job_skill_count, c.job_required_skill_count,
+           a.job_impression_count_30d, a.job_click_count_30d, a.job_save_count_30d, a.job_apply_count_30d,
+           a.job_popularity_30d, s.skill_overlap_count, s.skill_overlap_ratio, s.required_skill_match_ratio,
+           s.missing_required_skill_count, o.candidate_job_title_overlap, o.target_role_exact_match,
+           p.same_location, p.remote_compatible, c.retrieval_score, c.retrieval_position
+    FROM ctx c
+    JOIN recommendation_requests r ON r.request_id = c.request_id
+    JOIN ua u ON u.request_id = c.request_id
+    JOIN ja a ON a.request_id = c.request_id AND a.job_id = c.job_id
+    JOIN sm s ON s.request_id = c.request_id AND s.job_id = c.job_id
+    JOIN rm o ON o.request_id = c.request_id AND o.job_id = c.job_id
+    JOIN pm p ON p.request_id = c.request_id AND p.job_id = c.job_id
+)
+"""
+
+BUILD_FEATURES_SQL = "WITH " + FEATURE_ROWS_CTE + """
+SELECT * FROM feature_rows
+"""

@@ -133,3 +133,49 @@ SELECT user_id, 'local|' || CAST(user_id AS VARCHAR), NULL, TIMESTAMP '2026-04-0
 FROM (SELECT user_id FROM profile_patches UNION SELECT user_id FROM recommendation_requests) ids
 WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM users)
 """
+
+PROFILE_VIEW_SQL = """
+WITH roles AS (
+    SELECT user_id, list(role_name ORDER BY priority, role_name) AS target_roles
+    FROM candidate_target_roles GROUP BY user_id
+),
+sk AS (
+    SELECT cs.user_id, list(s.display_name ORDER BY s.display_name) AS skills
+    FROM candidate_skills cs JOIN skills s ON s.skill_id = cs.skill_id GROUP BY cs.user_id
+)
+SELECT u.user_id, p.current_title, p.years_experience, p.location, p.remote_preference, p.minimum_salary,
+       p.salary_currency, coalesce(r.target_roles, []) AS target_roles, coalesce(sk.skills, []) AS skills
+FROM users u
+LEFT JOIN candidate_profiles p ON p.user_id = u.user_id
+LEFT JOIN roles r ON r.user_id = u.user_id
+LEFT JOIN sk ON sk.user_id = u.user_id
+"""
+
+CANDIDATE_SNAPSHOTS_SQL = """
+WITH roles AS (
+    SELECT user_id, list(role_name ORDER BY priority, role_name) AS target_roles
+    FROM candidate_target_roles GROUP BY user_id
+),
+sk AS (
+    SELECT cs.user_id, list_sort(list_distinct(list(s.normalized))) AS skills
+    FROM candidate_skills cs JOIN skills s ON s.skill_id = cs.skill_id GROUP BY cs.user_id
+)
+SELECT u.user_id, p.current_title, coalesce(r.target_roles, []) AS target_roles, coalesce(sk.skills, []) AS skills,
+       p.years_experience, p.location, p.remote_preference
+FROM users u
+LEFT JOIN candidate_profiles p ON p.user_id = u.user_id
+LEFT JOIN roles r ON r.user_id = u.user_id
+LEFT JOIN sk ON sk.user_id = u.user_id
+"""
+
+JOB_SNAPSHOTS_SQL = """
+WITH sk AS (
+    SELECT js.job_id, list_sort(list_distinct(list(s.normalized))) AS skills,
+           list_sort(list_distinct(list(s.normalized) FILTER (WHERE js.required))) AS required_skills
+    FROM job_skills js JOIN skills s ON s.skill_id = js.skill_id GROUP BY js.job_id
+)
+SELECT j.job_id, j.title, j.company_name, j.description, j.location, j.remote_mode, j.seniority,
+       j.posted_at::TIMESTAMP AS posted_at, j.created_at::TIMESTAMP AS created_at, j.is_active,
+       coalesce(sk.skills, []) AS skills, coalesce(sk.required_skills, []) AS required_skills
+FROM jobs j LEFT JOIN sk ON sk.job_id = j.job_id
+"""

@@ -15,8 +15,8 @@ from hirelens.operators import evaluation, training
 from hirelens.operators.features import build_features
 from hirelens.operators.recommend import retrieve_top_jobs as _retrieve
 from hirelens.operators.scoring import match_reasons_column, rank_top_n, similarity
-from hirelens.plans.analytics import (CONTEXT_FEATURES_SQL, JOB_ACTIVITY_FEATURES_SQL, LABEL_SERVED_ITEMS_SQL,
-                                      SKILL_MATCH_FEATURES_SQL, served_rows, training_rows)
+from hirelens.plans.analytics import (CONTEXT_FEATURES_SQL, FEATURE_ROWS_CTE, JOB_ACTIVITY_FEATURES_SQL,
+                                      LABEL_SERVED_ITEMS_SQL, SKILL_MATCH_FEATURES_SQL, served_rows, training_rows)
 from hirelens.plans.serving import DEFAULT_AS_OF
 from hirelens.schemas import CONTENT_MODEL_VERSION, EVALUATION_VERSION, FEATURE_NAMES, RETRIEVAL_VERSION
 from hirelens.session import scratch_dir
@@ -351,3 +351,10 @@ SELECT n.baseline,
 FROM names n LEFT JOIN per_request p ON p.baseline = n.baseline
 GROUP BY n.baseline
 """
+
+BUILD_TRAINING_SET_SQL = "WITH " + FEATURE_ROWS_CTE + """,
+lab AS (""" + LABEL_SERVED_ITEMS_SQL + """)
+SELECT f.request_id, f.user_id, f.job_id, f.as_of AS served_at, l.label, f.* EXCLUDE (request_id, user_id, job_id,
+                                                                                     as_of)
+FROM feature_rows f JOIN lab l ON l.request_id = f.request_id AND l.job_id = f.job_id
+"""
