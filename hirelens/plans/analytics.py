@@ -709,3 +709,29 @@ feature_rows AS (
 BUILD_FEATURES_SQL = "WITH " + FEATURE_ROWS_CTE + """
 SELECT * FROM feature_rows
 """
+
+MATCH_REASONS_SQL = "WITH " + FEATURE_ROWS_CTE + """,
+early AS (
+    SELECT request_id, job_id, least(greatest((retrieval_score + 1) / 2, 0), 1) AS sim,
+           list_filter([CASE WHEN skill_overlap_ratio >= 0.5 THEN 'Strong skill overlap'
+                             WHEN skill_overlap_ratio > 0 THEN 'Some matching skills' END,
+                        CASE WHEN candidate_job_title_overlap >= 0.75 THEN 'Matches preferred role' END,
+                        CASE WHEN remote_compatible = 1 THEN 'Matches work preference' END],
+                       lambda x: x IS NOT NULL) AS reasons
+    FROM feature_rows
+)
+SELECT request_id, job_id,
+       list_slice(CASE WHEN sim >= 0.65 OR len(reasons) = 0 THEN list_append(reasons, 'Similar job content')
+                       ELSE reasons END, 1, 3) AS match_reasons
+FROM early
+"""
+
+VALIDATE_FEATURES_SQL = "WITH " + FEATURE_ROWS_CTE + """
+SELECT request_id, job_id, bad_features FROM (
+    SELECT request_id, job_id,
+           list_filter([""" + ",\n                        ".join(
+    f"CASE WHEN {n} IS NULL OR isnan({n}) OR isinf({n}) THEN '{n}' END" for n in FEATURE_NAMES) + """],
+                       lambda x: x IS NOT NULL) AS bad_features
+    FROM feature_rows
+) WHERE len(bad_features) > 0
+"""
