@@ -358,3 +358,12 @@ SELECT f.request_id, f.user_id, f.job_id, f.as_of AS served_at, l.label, f.* EXC
                                                                                      as_of)
 FROM feature_rows f JOIN lab l ON l.request_id = f.request_id AND l.job_id = f.job_id
 """
+
+
+READ_TRAINING_ROWS_SQL = "WITH " + FEATURE_ROWS_CTE + """,
+lab AS (""" + LABEL_SERVED_ITEMS_SQL + """)
+SELECT f.request_id, f.user_id, f.job_id, f.as_of AS served_at, l.label, f.schema_version,
+       CAST(NULL AS VARCHAR) AS reject_reason,
+       f.* EXCLUDE (request_id, user_id, job_id, as_of, schema_version)
+FROM feature_rows f JOIN lab l ON l.request_id = f.request_id AND l.job_id = f.job_id
+"""
