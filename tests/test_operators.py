@@ -289,3 +289,17 @@ def test_constraint_audit_reports_each_planted_break(spark):
         ("candidate_profiles", "years_experience_not_negative", "years_experience"),
         ("candidate_profiles", "remote_preference_in_set", "remote_preference"),
     }
+
+
+def test_approximate_reach_is_within_tolerance_of_exact(spark, sf_mid):
+    from hirelens.plans import analytics
+    from hirelens.sources.tables import Tables
+
+    approx = analytics.approx_distinct_users_per_job(spark, sf_mid)
+    ev = Tables(spark, sf_mid).interactions.where(F.col("event_type").isin("click", "save", "apply"))
+    exact = ev.groupBy("job_id").agg(F.countDistinct("user_id").alias("exact"))
+    rows = approx.join(exact, "job_id", "full_outer").collect()
+    assert rows and all(r["users"] is not None and r["exact"] is not None for r in rows)
+    for r in rows:
+        limit = 2 if r["exact"] < 40 else 0.05 * r["exact"]
+        assert abs(r["users"] - r["exact"]) <= limit
