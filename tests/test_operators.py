@@ -303,3 +303,16 @@ def test_approximate_reach_is_within_tolerance_of_exact(spark, sf_mid):
     for r in rows:
         limit = 2 if r["exact"] < 40 else 0.05 * r["exact"]
         assert abs(r["users"] - r["exact"]) <= limit
+
+
+def test_approximate_top_k_recall_against_exact(spark, sf_mid):
+    from hirelens.plans import serving
+
+    exact = serving.retrieve_top_jobs(spark, sf_mid)
+    approx = serving.approx_top_jobs(spark, sf_mid)
+    per_user = exact.alias("e").join(approx.alias("a"), ["user_id", "job_id"], "left").groupBy("user_id").agg(
+        (F.count("a.rank") / F.count("*")).alias("recall"))
+    stats = per_user.agg(F.avg("recall").alias("mean"), F.min("recall").alias("worst")).collect()[0]
+    assert stats["mean"] >= 0.95 and stats["worst"] >= 0.80
+    sizes = approx.groupBy("user_id").agg(F.count("*").alias("n"), F.countDistinct("job_id").alias("d")).collect()
+    assert all(r["n"] == r["d"] == 200 for r in sizes)
