@@ -316,3 +316,19 @@ def test_approximate_top_k_recall_against_exact(spark, sf_mid):
     assert stats["mean"] >= 0.95 and stats["worst"] >= 0.80
     sizes = approx.groupBy("user_id").agg(F.count("*").alias("n"), F.countDistinct("job_id").alias("d")).collect()
     assert all(r["n"] == r["d"] == 200 for r in sizes)
+
+
+def test_update_log_replay_replaces_and_latest_batch_wins(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from hirelens.streaming.state import latest_rows, read_log, write_batch
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    root = str(tmp_path / "log")
+    assert read_log(spark, root, schema).count() == 0
+    write_batch(spark.createDataFrame([(1, 10), (2, 20)], schema), root, 0)
+    write_batch(spark.createDataFrame([(1, 11)], schema), root, 1)
+    write_batch(spark.createDataFrame([(1, 11)], schema), root, 1)  # a replay of batch 1
+    log = read_log(spark, root, schema)
+    assert log.count() == 3
+    assert sorted(tuple(r) for r in latest_rows(log, ["k"]).collect()) == [(1, 11), (2, 20)]
