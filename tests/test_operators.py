@@ -332,3 +332,20 @@ def test_update_log_replay_replaces_and_latest_batch_wins(spark, tmp_path):
     log = read_log(spark, root, schema)
     assert log.count() == 3
     assert sorted(tuple(r) for r in latest_rows(log, ["k"]).collect()) == [(1, 11), (2, 20)]
+
+
+def test_chronological_split_keeps_requests_whole_in_time_order(spark):
+    # ten requests served at shuffled times; requests 3 and 8 share a time and tie by id
+    times = {0: 5, 1: 2, 2: 9, 3: 4, 4: 7, 5: 1, 6: 8, 7: 0, 8: 4, 9: 6}
+    rows = [(r, j, T0 + dt.timedelta(hours=h), 0) for r, h in times.items() for j in (1, 2)]
+    df = spark.createDataFrame(rows, "request_id long, job_id long, served_at timestamp, label int")
+    split = training.chronological_split(df)
+    assert split.sizes == (7, 1, 2) and split.evaluation == "test"
+    got = {r["request_id"]: (r["split"], r["is_evaluation"]) for r in split.rows.collect()}
+    order = sorted(times, key=lambda r: (times[r], r))
+    assert [got[r][0] for r in order] == ["train"] * 7 + ["validation"] + ["test"] * 2
+    assert all(got[r][1] == (got[r][0] == "test") for r in got)
+    per_request = {}
+    for r in split.rows.collect():
+        per_request.setdefault(r["request_id"], set()).add(r["split"])
+    assert all(len(s) == 1 for s in per_request.values())
