@@ -349,3 +349,24 @@ def test_chronological_split_keeps_requests_whole_in_time_order(spark):
     for r in split.rows.collect():
         per_request.setdefault(r["request_id"], set()).add(r["split"])
     assert all(len(s) == 1 for s in per_request.values())
+
+
+def test_feed_links_keep_first_occurrence_and_never_change_old_links(spark):
+    base = {c: None for c in TABLES["job_feed"].fieldNames()}
+    line = {**base, "line_id": 1, "fetched_at": T0, "external_id": "x", "title": "t", "company_name": "c",
+            "description": "d",
+            "skills": [("Python ", True), ("python", False), ("Big\tData", None), ("Go", True)]}
+    feed = spark.createDataFrame([tuple(line[c] for c in TABLES["job_feed"].fieldNames())], TABLES["job_feed"])
+    records = catalog.read_job_feed(feed)
+    skills = spark.createDataFrame([(1, "python", "Python"), (2, "go", "Go")], TABLES["skills"])
+    jobs = catalog.upsert_jobs(spark.createDataFrame([], TABLES["jobs"]), records, "2026-04-07 00:00:00")
+    job_id = jobs.collect()[0]["job_id"]
+    old = spark.createDataFrame([(job_id, 2, False, 0.3)], TABLES["job_skills"])  # an existing link
+    new_skills = catalog.upsert_skills(skills, records)
+    names = {r["normalized"]: r for r in new_skills.collect()}
+    assert names["big data"]["display_name"] == "Big Data" and len(names) == 3
+    links = {r["skill_id"]: r for r in catalog.link_job_skills(old, records, jobs, new_skills).collect()}
+    assert links[1]["required"] is True and links[1]["weight"] == 1.0
+    assert links[names["big data"]["skill_id"]]["required"] is False
+    assert links[names["big data"]["skill_id"]]["weight"] == pytest.approx(0.9)
+    assert links[2]["required"] is False and links[2]["weight"] == 0.3
