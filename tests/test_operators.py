@@ -370,3 +370,26 @@ def test_feed_links_keep_first_occurrence_and_never_change_old_links(spark):
     assert links[names["big data"]["skill_id"]]["required"] is False
     assert links[names["big data"]["skill_id"]]["weight"] == pytest.approx(0.9)
     assert links[2]["required"] is False and links[2]["weight"] == 0.3
+
+
+def test_fallback_switches_only_the_request_with_a_non_finite_score(spark):
+    from hirelens.schemas import FEATURE_NAMES
+
+    tree = training.Tree()
+    root = tree.add_leaf()
+    left, right = tree.split(root, 16, 0, 0.5)
+    tree.value[left], tree.value[right] = float("nan"), 1.0
+    model = training.RankerModel(trees=[tree], feature_names=list(FEATURE_NAMES))
+    rows = []
+    for req, overlaps in [(1, [1.0, 2.0]), (2, [1.0, 0.0])]:
+        for j, ov in enumerate(overlaps):
+            f = [0.0] * 26
+            f[16] = ov
+            rows.append((req, j, *f))
+    feats = spark.createDataFrame(rows, ["request_id", "job_id", *FEATURE_NAMES])
+    out = {(r["request_id"], r["job_id"]): r for r in
+           training.score_with_fallback(feats, model, "request_id", "ranker-v001", "content-v001").collect()}
+    assert out[(1, 0)]["model_version"] == "ranker-v001" and out[(1, 0)]["score"] == 0.5  # equal raw scores
+    assert all(out[(2, j)]["model_version"] == "content-v001" and out[(2, j)]["fallback_used"] for j in (0, 1))
+    none = training.score_with_fallback(feats, None, "request_id", "ranker-v001", "content-v001").collect()
+    assert all(r["fallback_used"] and r["model_version"] == "content-v001" for r in none)
