@@ -393,3 +393,23 @@ def test_fallback_switches_only_the_request_with_a_non_finite_score(spark):
     assert all(out[(2, j)]["model_version"] == "content-v001" and out[(2, j)]["fallback_used"] for j in (0, 1))
     none = training.score_with_fallback(feats, None, "request_id", "ranker-v001", "content-v001").collect()
     assert all(r["fallback_used"] and r["model_version"] == "content-v001" for r in none)
+
+
+def test_filter_jobs_wildcards_and_null_columns(spark):
+    def job(j, location, mode, posted, active=True):
+        row = {c: None for c in TABLES["jobs"].fieldNames()}
+        row.update(job_id=j, title="t", company_name="c", description="d", location=location, remote_mode=mode,
+                   posted_at=posted, is_active=active, created_at=T0, updated_at=T0)
+        return tuple(row[c] for c in TABLES["jobs"].fieldNames())
+
+    jobs = spark.createDataFrame([
+        job(1, "Remote - Europe", "remote", T0), job(2, "Zürich", "hybrid", T0), job(3, None, "remote", T0),
+        job(4, "remote - US", None, None), job(5, "Remote - Asia", "remote", T0, active=False),
+    ], TABLES["jobs"])
+    ids = lambda **kw: sorted(r["job_id"] for r in catalog.filter_jobs(jobs, **kw).collect())
+    assert ids(location="  REMOTE ") == [1, 4]
+    assert ids(location="z_rich") == [2]
+    assert ids(location="re%e") == [1, 4]
+    assert ids(remote_mode="remote") == [1, 3]
+    assert ids(posted_after="2026-03-01 12:00:00") == [1, 2, 3]
+    assert ids() == [1, 2, 3, 4]
