@@ -413,3 +413,29 @@ def test_filter_jobs_wildcards_and_null_columns(spark):
     assert ids(remote_mode="remote") == [1, 3]
     assert ids(posted_after="2026-03-01 12:00:00") == [1, 2, 3]
     assert ids() == [1, 2, 3, 4]
+
+
+def test_saved_jobs_are_paged_newest_first_with_totals(spark):
+    from hirelens.operators import feedback
+
+    def job(j, active=True):
+        row = {c: None for c in TABLES["jobs"].fieldNames()}
+        row.update(job_id=j, title="t", company_name="c", description="d", is_active=active, created_at=T0,
+                   updated_at=T0)
+        return tuple(row[c] for c in TABLES["jobs"].fieldNames())
+
+    jobs = spark.createDataFrame([job(1), job(2), job(3), job(4, active=False)], TABLES["jobs"])
+    h = lambda n: T0 + dt.timedelta(hours=n)
+    ev = interactions(spark, [
+        (1, 9, 1, "save", None, h(1)), (2, 9, 2, "save", None, h(3)), (3, 9, 3, "save", None, h(2)),
+        (4, 9, 1, "save", None, h(5)),  # saving job 1 again makes it the newest
+        (5, 9, 2, "dismiss", None, h(6)),  # a later dismiss removes nothing
+        (6, 9, 4, "save", None, h(7)),  # inactive job: not listed
+        (7, 9, 3, " save", None, h(8)),  # mis-spelled type: ignored
+    ])
+    page2 = feedback.latest_user_jobs(ev, jobs, "save", page=2, size=2).collect()
+    assert [(r["list_position"], r["job_id"], r["total"]) for r in page2] == [(3, 3, 3)]
+    page1 = feedback.latest_user_jobs(ev, jobs, "save", page=1, size=2).orderBy("list_position").collect()
+    assert [r["job_id"] for r in page1] == [1, 2]
+    with pytest.raises(ValueError):
+        feedback.latest_user_jobs(ev, jobs, "save", page=1, size=101)
