@@ -439,3 +439,33 @@ def test_saved_jobs_are_paged_newest_first_with_totals(spark):
     assert [r["job_id"] for r in page1] == [1, 2]
     with pytest.raises(ValueError):
         feedback.latest_user_jobs(ev, jobs, "save", page=1, size=101)
+
+
+def test_ingest_gives_the_first_failing_reason_and_attributes_models(spark):
+    from hirelens.operators import feedback
+
+    def job(j, active=True):
+        row = {c: None for c in TABLES["jobs"].fieldNames()}
+        row.update(job_id=j, title="t", company_name="c", description="d", is_active=active, created_at=T0,
+                   updated_at=T0)
+        return tuple(row[c] for c in TABLES["jobs"].fieldNames())
+
+    jobs = spark.createDataFrame([job(1), job(2), job(3, active=False)], TABLES["jobs"])
+    reqs = spark.createDataFrame([(10, 7, "ranker-v002", "r", 2, 1, 5, False, T0)], TABLES["recommendation_requests"])
+    items = spark.createDataFrame([(10, 1, 1, 0.2, 0.9)], TABLES["recommendation_items"])
+    ev = interactions(spark, [
+        (1, 7, 1, "click", 10, T0),  # valid, attributed to the request's model
+        (2, 7, 1, "Click", 10, T0),  # bad_event_type
+        (3, 7, 3, "click", 10, T0),  # job_not_active
+        (4, 7, 1, "click", 99, T0),  # unknown_request
+        (5, 8, 1, "click", 10, T0),  # request_of_other_user
+        (6, 7, 2, "click", 10, T0),  # job_not_served
+        (7, 7, 2, "save", None, T0),  # valid without a request: no model
+        (1, 7, 1, "click", 10, T0),  # a repeated delivery
+    ])
+    out = {r["interaction_id"]: r for r in feedback.ingest_interactions(ev, jobs, reqs, items).collect()}
+    assert len(out) == 7
+    assert (out[1]["reject_reason"], out[1]["model_version"]) == (None, "ranker-v002")
+    assert [out[i]["reject_reason"] for i in range(2, 7)] == [
+        "bad_event_type", "job_not_active", "unknown_request", "request_of_other_user", "job_not_served"]
+    assert (out[7]["reject_reason"], out[7]["model_version"]) == (None, None)
