@@ -469,3 +469,16 @@ def test_ingest_gives_the_first_failing_reason_and_attributes_models(spark):
     assert [out[i]["reject_reason"] for i in range(2, 7)] == [
         "bad_event_type", "job_not_active", "unknown_request", "request_of_other_user", "job_not_served"]
     assert (out[7]["reject_reason"], out[7]["model_version"]) == (None, None)
+
+
+def test_job_document_ignores_skill_order_and_marks_missing_fields(spark):
+    snaps = spark.createDataFrame(
+        [(1, "Data Engineer", "Acme", "Build pipelines.", "", None, "senior", ["sql", "python"]),
+         (2, "Data Engineer", "Acme", "Build pipelines.", "", None, "senior", ["python", "sql", "python"])],
+        "job_id long, title string, company_name string, description string, location string, "
+        "remote_mode string, seniority string, skills array<string>",
+    )
+    docs = {r["job_id"]: r["text"] for r in retrieval.job_documents(snaps).collect()}
+    assert docs[1] == docs[2] == ("Title: Data Engineer\nCompany: Acme\nLocation: not specified\n"
+                                  "Work mode: not specified\nSeniority: senior\nSkills: python, sql\n"
+                                  "Description: Build pipelines.")
