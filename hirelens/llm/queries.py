@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hirelens.llm import near_duplicates
+from hirelens.llm import near_duplicates, toxicity
+
+TOXIC_SCORE = 0.7
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +17,17 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose three-word shingle sets have a similarity of at least 0.85."""
     return near_duplicates.near_duplicate_components(_table(spark, folder, "documents"), shingle_words=3, percent=85)
+
+
+def _held_out(doc_id: Column) -> Column:
+    """A third of the documents, by checksum of the id's decimal digits, is never learned from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, with the offending words; learned from the rows not held out."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.fit(docs, _table(spark, folder, "labels").where(~_held_out(F.col("doc_id"))))
+    scored = toxicity.score_documents(docs, model)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scored.select("doc_id", F.coalesce(_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score", predicted.alias("predicted"), "spans")
