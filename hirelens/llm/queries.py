@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm import near_duplicates, toxicity
+from hirelens.llm import personal_data as personal_data_
 
 TOXIC_SCORE = 0.7
 
@@ -31,3 +32,10 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_documents(docs, model)
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
     return scored.select("doc_id", F.coalesce(_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score", predicted.alias("predicted"), "spans")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, digest and spans of the personal data in every document."""
+    docs = _table(spark, folder, "documents")
+    found = personal_data_.find_personal_data(docs, personal_data_.fit(docs))
+    return found.withColumn("base_sha256", F.sha2("pattern_spans", 256)).drop("pattern_spans")
