@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import near_duplicates, toxicity
+from hirelens.llm import near_duplicates, secret_scan, toxicity
 from hirelens.llm import personal_data as personal_data_
 
 TOXIC_SCORE = 0.7
@@ -39,3 +39,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     found = personal_data_.find_personal_data(docs, personal_data_.fit(docs))
     return found.withColumn("base_sha256", F.sha2("pattern_spans", 256)).drop("pattern_spans")
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, digest and spans of the secrets in every document."""
+    docs = _table(spark, folder, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.fit(docs))
+    return found.withColumn("base_sha256", F.sha2("pattern_spans", 256)).drop("pattern_spans")
