@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import near_duplicates, secret_scan, toxicity
+from hirelens.llm import near_duplicates, secret_scan, sentencepieces, toxicity, web_archive
 from hirelens.llm import personal_data as personal_data_
 
 TOXIC_SCORE = 0.7
 
 
+def piece_model(tokenizer_dir: str | None = None) -> str:
+    """The SentencePiece model in ``tokenizer_dir``, which defaults to the variable TOKENIZER_DIR."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -46,3 +53,16 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     found = secret_scan.find_secrets(docs, secret_scan.fit(docs))
     return found.withColumn("base_sha256", F.sha2("pattern_spans", 256)).drop("pattern_spans")
+
+
+def document_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Piece ids of every document, and the text that they decode to."""
+    pieces = sentencepieces.load_pieces(piece_model(tokenizer_dir))
+    encoded = sentencepieces.encode_documents(_table(spark, folder, "documents").select("doc_id", "text"), pieces)
+    decoded = sentencepieces.decode_documents(encoded, pieces)
+    return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decoded", F.col("decoded").eqNullSafe(F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def derived_web_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Metadata and plain-text records of every web page."""
+    return web_archive.derive_records(web_archive.page_responses(_table(spark, folder, "pages")))

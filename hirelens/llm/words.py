@@ -103,8 +103,8 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, offsets, start, end, np.searchsorted(start, offsets), hashes)
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each has about ``BLOCK_BYTES`` of text, or one longer document."""
+def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each has about ``size`` bytes of text, or one longer document."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -112,6 +112,6 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         ends = np.frombuffer(lengths.buffers()[1], dtype=np.int64)[lengths.offset : lengths.offset + len(lengths) + 1]
         at = 0
         while at < batch.num_rows:
-            upto = max(at + 1, int(np.searchsorted(ends, ends[at] + BLOCK_BYTES, side="right")) - 1)
+            upto = max(at + 1, int(np.searchsorted(ends, ends[at] + size, side="right")) - 1)
             yield batch.slice(at, upto - at)
             at = upto
