@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import near_duplicates, secret_scan, sentencepieces, toxicity, web_archive
+from hirelens.llm import near_duplicates, secret_scan, sentencepieces, sharding, toxicity, web_archive
 from hirelens.llm import personal_data as personal_data_
 
 TOXIC_SCORE = 0.7
@@ -66,3 +66,12 @@ def document_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None
 def derived_web_records(spark: SparkSession, folder: str) -> DataFrame:
     """Metadata and plain-text records of every web page."""
     return web_archive.derive_records(web_archive.page_responses(_table(spark, folder, "pages")))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen shards of all documents: row counts at most one apart, equal texts together where they fit."""
+    docs = _table(spark, folder, "documents")
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    rows = docs.select(F.col("doc_id").alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"))
+    out = sharding.balanced_shards(rows, F.struct("text_hash", "text_crc32", "size"))
+    return out.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
