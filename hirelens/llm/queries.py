@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import near_duplicates, secret_scan, sentencepieces, sharding, toxicity, web_archive
+from hirelens.llm import benchmark_leaks, near_duplicates, secret_scan, sentencepieces, sharding, toxicity, vector_duplicates, web_archive
 from hirelens.llm import personal_data as personal_data_
 
 TOXIC_SCORE = 0.7
@@ -75,3 +75,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     rows = docs.select(F.col("doc_id").alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"))
     out = sharding.balanced_shards(rows, F.struct("text_hash", "text_crc32", "size"))
     return out.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, verbatim or with other numbers, names and units."""
+    return benchmark_leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of embeddings with equal labels and a cosine of at least 0.93."""
+    return vector_duplicates.near_vectors(_table(spark, folder, "embeddings"), cosine=0.93)
