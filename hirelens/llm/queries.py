@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import benchmark_leaks, near_duplicates, secret_scan, sentencepieces, sharding, toxicity, vector_duplicates, web_archive
+from hirelens.llm import benchmark_leaks, near_duplicates, repeated_passages, secret_scan, sentencepieces, sharding, toxicity, vector_duplicates, web_archive
 from hirelens.llm import personal_data as personal_data_
 
 TOXIC_SCORE = 0.7
@@ -85,3 +85,9 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of embeddings with equal labels and a cosine of at least 0.93."""
     return vector_duplicates.near_vectors(_table(spark, folder, "embeddings"), cosine=0.93)
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 13-word windows that earlier documents hold."""
+    out = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"), window_words=13)
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
