@@ -51,13 +51,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``WINDOW`` words or ``LITERAL_WORDS`` plain ones are too common to prove anything and are never
     found; neither are rows without an id or text. Repeated rows count once.
     """
-    items = benchmark.select("item_id", template(F.col("text")).alias("words"), F.split(_spaced(F.col("text")), " ").alias("raw")).dropDuplicates(["item_id"])
+    items = benchmark.where("text IS NOT NULL").select("item_id", template(F.col("text")).alias("words"), F.split(_spaced(F.col("text")), " ").alias("raw")).dropDuplicates(["item_id"])
     items = items.where("item_id IS NOT NULL").select("item_id", "words", "raw", F.posexplode(_windows(F.col("words"))).alias("item_place", "window"))
     plain = F.size(F.filter(F.slice("words", F.col("item_place") + 1, F.lit(WINDOW)), lambda w: ~w.startswith("<")))
     items = items.where(plain >= LITERAL_WORDS).select("item_id", "item_place", "window", _slots(F.col("words"), F.col("item_place"), F.col("raw")).alias("item_slots"))
     sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_windows"))
     small = items.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
-    places = docs.select("doc_id", F.posexplode(_windows(template(F.col("text")))).alias("place", "window"))
+    words = docs.select("doc_id", template(F.col("text")).alias("words"))  # a column of its own: a lambda would compute it for each window
+    places = words.select("doc_id", F.posexplode(_windows(F.col("words"))).alias("place", "window"))
     found = places.join(F.broadcast(items) if small else items, "window")
 
     # Only windows with placeholders need the document's own words.

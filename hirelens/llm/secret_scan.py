@@ -95,6 +95,17 @@ def fit(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> list[float]:
     return ratios
 
 
+def _with_spans(docs: DataFrame, ratios: list[float], found: str, every: str) -> DataFrame:
+    """``docs`` with the pattern spans, and with all spans; a NULL ``text`` counts as empty."""
+    table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
+    text = F.coalesce("text", F.lit(""))
+    likely = F.transform(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), lambda t: F.aggregate(_bigrams(t), F.lit(0.0), lambda total, pair: total + F.get(table, pair)) > math.log(PRIOR_ODDS))
+    added = F.when(text.rlike(TOKEN), _spans(text, TOKEN, 3, likely)).otherwise(_none())
+    docs = docs.withColumn(found, pattern_spans(text)).withColumn(every, added)
+    apart = F.filter(every, lambda t: ~F.exists(found, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    return docs.withColumn(every, F.array_sort(F.concat(found, apart)))
+
+
 def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """(doc_id, n_assign, n_access, n_hex, pattern_spans, spans) for each row of ``docs``.
 
@@ -102,15 +113,8 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     character models add (kind random). Spans are kind:start:end in characters, by start, then
     kind, comma-joined. NULL texts count as empty.
     """
-    table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
-    text = F.col("text")
-    tokens = F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))
-    likely = F.transform(tokens, lambda t: F.aggregate(_bigrams(t), F.lit(0.0), lambda total, pair: total + F.get(table, pair)) > math.log(PRIOR_ODDS))
-    out = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    out = out.withColumn("found", pattern_spans(text))
-    added = F.when(text.rlike(TOKEN), _spans(text, TOKEN, 3, likely)).otherwise(_none())
-    apart = F.filter(added, lambda t: ~F.exists("found", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    out = out.select("doc_id", "found", F.array_sort(F.concat("found", apart)).alias("all"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    out = _with_spans(docs, ratios, "found", "all")
     names = F.array(*map(F.lit, KINDS))
 
     def joined(spans: str) -> Column:
@@ -118,3 +122,27 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
 
     counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
     return out.select("doc_id", *counts, joined("found").alias("pattern_spans"), joined("all").alias("spans"))
+
+
+def redact_secrets(docs: DataFrame, ratios: list[float], mark: str = "<secret>") -> DataFrame:
+    """``docs``, all columns, with ``mark`` in ``text`` for each secret; touching secrets share one.
+
+    NULL texts stay NULL. A column ``n_chars`` follows the new text.
+    """
+    found, every = (f"_{name}_{len(docs.columns)}" for name in ("found", "every"))
+    text = F.col("text")
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
+
+    def step(state: Column, span: Column) -> Column:
+        gap = F.substring(text, (state["at"] + 1).cast("int"), F.greatest(F.lit(0), span["start"] - state["at"]).cast("int"))
+        more = F.when((span["start"] > state["at"]) | (state["at"] == 0), F.concat(gap, F.lit(mark))).otherwise("")
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["done"], more).alias("done"))
+
+    def end(state: Column) -> Column:
+        return F.concat(state["done"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text)))
+
+    out = _with_spans(docs, ratios, found, every)
+    out = out.withColumn("text", F.when(F.size(every) > 0, F.aggregate(every, start, step, end)).otherwise(text))
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return out.select(docs.columns)

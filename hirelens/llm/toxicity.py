@@ -200,6 +200,33 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, ch
     return model
 
 
+def _scored(model: Model, texts: pa.Array) -> tuple[np.ndarray, list[str]]:
+    """(score, spans) of each text."""
+    score, spans = np.zeros(len(texts)), [""] * len(texts)
+    words, at, values = model.chains(texts)
+    if not len(at):
+        return score, spans
+    rows, gaps, values, filled = _padded(words, at, values)
+    last = np.full(len(rows), -1)
+    np.maximum.at(last, np.searchsorted(rows, words.document[at]), at)
+    toxic, _ = marginals(model.weights, gaps, values, filled, (words.first[rows + 1] - 1 - last).astype(float))
+    score[rows] = 1 - np.prod(1 - toxic, axis=1)
+    hit = at[toxic[filled] > 0.5]
+    characters = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
+    found: dict[int, list[list[int]]] = {}
+    for i, word in zip(words.document[hit].tolist(), hit.tolist()):
+        begin = characters[words.offsets[i]]
+        span = [word, characters[words.start[word]] - begin, characters[words.end[word]] - begin]
+        own = found.setdefault(i, [])
+        if own and own[-1][0] == word - 1:
+            own[-1][0], own[-1][2] = word, span[2]
+        else:
+            own.append(span)
+    for i, own in found.items():
+        spans[i] = ",".join(f"{a}:{b}" for _, a, b in own)
+    return score, spans
+
+
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, score, spans) for each row of ``docs(doc_id, text, ...)``.
 
@@ -210,30 +237,19 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in blocks(batches):
-            n = batch.num_rows
-            score, spans = np.zeros(n), [""] * n
-            words, at, values = model.chains(batch.column("text"))
-            if len(at):
-                rows, gaps, values, filled = _padded(words, at, values)
-                last = np.full(len(rows), -1)
-                np.maximum.at(last, np.searchsorted(rows, words.document[at]), at)
-                toxic, _ = marginals(model.weights, gaps, values, filled, (words.first[rows + 1] - 1 - last).astype(float))
-                score[rows] = 1 - np.prod(1 - toxic, axis=1)
-                hit = at[toxic[filled] > 0.5]
-                characters = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
-                found: dict[int, list[list[int]]] = {}
-                for i, word in zip(words.document[hit].tolist(), hit.tolist()):
-                    begin = characters[words.offsets[i]]
-                    span = [word, characters[words.start[word]] - begin, characters[words.end[word]] - begin]
-                    own = found.setdefault(i, [])
-                    if own and own[-1][0] == word - 1:
-                        own[-1][0], own[-1][2] = word, span[2]
-                    else:
-                        own.append(span)
-                for i, own in found.items():
-                    spans[i] = ",".join(f"{a}:{b}" for _, a, b in own)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score), pa.array(spans)], names=["doc_id", "score", "spans"])
+            score, spans = _scored(shared.value, batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score), pa.array(spans, pa.string())], names=["doc_id", "score", "spans"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, _RESULT)
+
+
+def drop_toxic(docs: DataFrame, model: Model, score: float) -> DataFrame:
+    """``docs``, all columns, without the rows whose text scores ``score`` or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            yield batch.filter(pa.array(_scored(shared.value, batch.column("text"))[0] < score))
+
+    return docs.mapInArrow(run, docs.schema)
