@@ -148,7 +148,7 @@ def encode_words(pieces: Pieces, words: list[str]) -> tuple[np.ndarray, np.ndarr
 class Encoder:
     """Encodes block after block, and keeps up to ``words`` words that it has met with their ids."""
 
-    def __init__(self, pieces: Pieces, words: int = 500_000):
+    def __init__(self, pieces: Pieces, words: int = 250_000):
         self.pieces, self.limit = pieces, words
         self._forget()
 
@@ -191,7 +191,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
-        for batch in blocks(batches, size=4 * BLOCK_BYTES):
+        for batch in blocks(batches, size=2 * BLOCK_BYTES):
             yield pa.RecordBatch.from_arrays([*batch.columns, encoder.encode(batch.column("text"))], names=[*batch.schema.names, "piece_ids"])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("piece_ids", T.ArrayType(T.IntegerType()))]))
