@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.session import checkpoint_dir
+from hirelens.session import scratch_dir
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared checkpoint folder and read again.
+
+    A checkpoint would carry the filters of all passes before into each plan, which grow without end.
+    """
+    path = scratch_dir(rows.sparkSession, "components")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,23 +24,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass sends every node to its least neighbour, follows these pointers twice more, and
     keeps the links whose ends still differ. Every linked node but the least of its
     neighbourhood moves, so long chains shrink fourfold a pass. NULL ends and self-links are
-    ignored. Passes are cut by reliable checkpoints, so a lost executor costs one pass.
+    ignored. Passes are cut by tables in the shared checkpoint folder, so a lost executor costs one pass.
     """
-    checkpoint_dir(links.sparkSession)
     links = links.select("a", "b").where("a != b")
-    links = links.distinct().checkpoint()
+    links = _stored(links.distinct())
     names = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
         up = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("up"))
-        up = up.select("node", F.least("node", "up").alias("up")).checkpoint()
+        up = _stored(up.select("node", F.least("node", "up").alias("up")))
         for _ in range(2):
             over = up.select(F.col("node").alias("up"), F.col("up").alias("over"))
             up = up.join(over, "up").select("node", F.col("over").alias("up"))
-        up = up.checkpoint()
+        up = _stored(up)
         for end in ("a", "b"):
             links = links.join(up.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("up", end)
-        links = links.select("a", "b").where("a != b").distinct().checkpoint()
+        links = _stored(links.select("a", "b").where("a != b").distinct())
         moved = up.withColumnRenamed("node", "component")
-        names = names.join(moved, "component", "left").select("node", F.coalesce("up", "component").alias("component")).checkpoint()
+        names = _stored(names.join(moved, "component", "left").select("node", F.coalesce("up", "component").alias("component")))
     return names

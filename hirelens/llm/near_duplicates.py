@@ -16,10 +16,11 @@ from hirelens.session import checkpoint_dir
 BANDS, BAND_ROWS = 32, 6  # at a similarity of 0.85 a pair shares no band once in 4 million
 REGISTERS = BANDS * BAND_ROWS
 MANTISSA_BITS = 10
+HUBS = 8
 # Chance that two unequal minima give the same register: same leading-zero count (about 1/3) and mantissa.
 COLLISION = 1 / 3 / 2**MANTISSA_BITS
 _PROBES = np.argsort(np.random.default_rng(5).random((REGISTERS, REGISTERS)), axis=1)
-_SIGNATURE = "doc_id long, node long, n_shingles long, registers binary, bands array<long>"
+_SIGNATURE = "doc_id long, node long, n_shingles long, registers binary, bands array<long>, bits array<long>"
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,8 +96,9 @@ def _signatures(size: int):
                     pa.array(counts.astype(np.int64)),
                     pa.array([r.tobytes() for r in registers], pa.binary()),
                     pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), keys.view(np.int64).ravel()),
+                    pa.ListArray.from_arrays(np.arange(0, n * 3 + 1, 3, dtype=np.int32), np.packbits(registers & 1, axis=1).view(np.int64).ravel()),
                 ],
-                names=["doc_id", "node", "n_shingles", "registers", "bands"],
+                names=["doc_id", "node", "n_shingles", "registers", "bands", "bits"],
             )
 
     return run
@@ -157,9 +159,9 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     A row without doc_id counts as a copy of its text's other rows, names no component, and is
     compared with no different text; it is kept when no row with an id has its set.
 
-    Every band bucket first compares its members with its least node. Members that stay in
-    different components are then compared across those components only, so large
-    groups of near copies give one pair per member and no link is missed in any bucket.
+    Every band bucket first compares its members with its least node, then with ``HUBS`` others.
+    Members that stay in different components are at last compared across those components, so
+    groups of near copies give a few pairs per member and no link is missed in any bucket.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -172,23 +174,39 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     leaders = bands.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last").drop("last")
     shared = bands.join(leaders, "band").checkpoint()  # only buckets of two nodes or more
 
-    # Each node with the least of its leaders; most components are complete after that.
-    first = shared.groupBy("node").agg(F.min("leader").alias("b")).where("node != b").withColumnRenamed("node", "a").checkpoint()
-    links = _similar(docs, classes, first, shingle_words, percent)
-    names = connected_components(links)
-
     def named(nodes: DataFrame) -> DataFrame:
         return nodes.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-    members = named(shared.select("band", "node"))
-    apart = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    members = members.join(apart, "band")
-    other = members.select("band", F.col("node").alias("b"), F.col("component").alias("other"))
-    rest = members.withColumnRenamed("node", "a").join(other, "band").where("component < other")
-    rest = rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
-    links = links.union(_similar(docs, classes, rest, shingle_words, percent))
+    def apart() -> DataFrame:
+        """Members of the buckets that hold several components."""
+        members = named(shared.select("band", "node"))
+        open_ = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        return members.join(open_.select("band"), "band").select("band", F.col("node").alias("a"), F.col("component").alias("own"))
+
+    # Each node with the least of its leaders; most components are complete after that.
+    compared = shared.groupBy("node").agg(F.min("leader").alias("b")).where("node != b").withColumnRenamed("node", "a").checkpoint()
+    links = _similar(docs, classes, compared, shingle_words, percent)
     names = connected_components(links)
 
+    # One bit of each register rules out most pairs before they are made: at the threshold a bit
+    # differs with half the chance that a register does.
+    chance = (1 - percent / 100) / 2
+    most = REGISTERS * chance + 5 * (REGISTERS * chance * (1 - chance)) ** 0.5
+    differing = sum((F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("hub_bits", F.lit(i)))) for i in range(3)), F.lit(0))
+    possible = (differing <= most) | (F.least("n", "hub_n") < REGISTERS)  # bits of short documents repeat each other
+
+    # Then with a few more members of each open bucket, and last with all of the other components.
+    for hubs in (HUBS, None):
+        members = apart().join(classes.select(F.col("node").alias("a"), "bits", F.col("n_shingles").alias("n")), "a").checkpoint()
+        other = members.select("band", F.struct(F.col("a").alias("b"), F.col("own").alias("other"), F.col("bits").alias("hub_bits"), F.col("n").alias("hub_n")).alias("hub"))
+        if hubs:
+            other = other.groupBy("band", F.pmod(F.xxhash64("hub.b"), F.lit(hubs))).agg(F.min("hub").alias("hub"))
+        pairs = members.join(other.select("band", "hub.*"), "band").where("own != other" if hubs else "own < other").where(possible)
+        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(compared, ["a", "b"], "left_anti").checkpoint()
+        links = links.union(_similar(docs, classes, pairs, shingle_words, percent))
+        compared = compared.union(pairs)
+        names = connected_components(links)
+
     ids = named(classes.select("node", "doc_id"))
     components = ids.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     ids = ids.join(components, "component").select("node", "component_id")

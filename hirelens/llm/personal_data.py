@@ -166,11 +166,11 @@ def fit(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Field:
     top = counts.orderBy(F.desc("count"), "factor", "shape", "a", "b").limit(5 * MAX_SHAPES).collect()
     n = len(KINDS) + 1
     shapes: dict[str, np.ndarray] = {}
-    pairs = {"near": np.full((n, n), 0.1), "far": np.full((n, n), 0.1)}
+    pairs = {"near": np.full((n, n), 0.1), "far": np.full((n, n), 0.1) + np.eye(n)}
     for row in top:
         if row.factor == "shape":
             shapes.setdefault(row.shape, np.zeros(n))[row.a] += row["count"]
-        else:
+        elif row.factor == "near" or (row.a and row.b):  # a pattern's miss is no proof against a distant token
             pairs[row.factor][row.a, row.b] += row["count"]
     none = np.array([1.0] + [0.02] * (n - 1))
     lift = {}

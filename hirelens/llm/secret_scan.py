@@ -86,11 +86,14 @@ def fit(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> list[float]:
     pairs = random.union(ordinary).where("length(token) > 1").select("random", F.explode(_bigrams(F.col("token"))).alias("pair"))
     counts = {(r.random, r.pair): r["count"] for r in pairs.where("pair < 16384").groupBy("random", "pair").count().collect()}  # 2 x 128 x 128 at most
     letters = [ord(c) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."]
+    ends = [{b: sum(counts.get((side, a * 128 + b), 0) for a in letters) + 0.5 for b in letters} for side in (0, 1)]
+    totals = [sum(own.values()) for own in ends]
     ratios = [0.0] * (128 * 128)
     for a in letters:
         rows = [sum(counts.get((side, a * 128 + b), 0) for b in letters) for side in (0, 1)]
         for b in letters:
-            plain, random_ = ((counts.get((side, a * 128 + b), 0) + 0.5) / (rows[side] + 0.5 * len(letters)) for side in (0, 1))
+            # A pair seldom seen falls back on how common its second character is.
+            plain, random_ = ((counts.get((side, a * 128 + b), 0) + 5 * ends[side][b] / totals[side]) / (rows[side] + 5) for side in (0, 1))
             ratios[a * 128 + b] = round(math.log(random_ / plain), 3)
     return ratios
 
