@@ -137,7 +137,7 @@ def test_secrets_by_pattern_and_by_character_model(spark):
     loose = "".join(rng.choices(letters, k=40))
     rows += [(200, f"é {loose} internationalization_responsibilities", None, None), (201, None, None, None), (202, "token=abc password=token:abcdefgh", None, None)]
     docs = spark.createDataFrame(rows, DOCS)
-    model = secret_scan.fit(docs)
+    model = secret_scan.fit(docs.where("doc_id < 200"))  # an odd string among so few samples would pass for ordinary
     found = {r.doc_id: r for r in secret_scan.find_secrets(docs, model).collect()}
     assert found[200].spans == "random:2:42" and found[200].pattern_spans == ""
     assert (found[201].n_assign, found[201].spans, found[202].n_assign) == (0, "", 0)
