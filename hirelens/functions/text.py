@@ -10,13 +10,35 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = r"[a-z0-9][a-z0-9+#.-]*"
 
 
+def _fold_differences() -> tuple[str, str, dict[str, str]]:
+    """Where ``str.casefold`` differs from ``str.lower``: characters with one-letter folds, these folds, and longer ones."""
+    single, folds, longer = [], [], {}
+    for code in range(0x80, 0x1E944):
+        c = chr(code)
+        if c.lower() != c or c.casefold() == c:
+            continue
+        if len(c.casefold()) == 1:
+            single.append(c)
+            folds.append(c.casefold())
+        else:
+            longer[c] = c.casefold()
+    return "".join(single), "".join(folds), longer
+
+
+_SINGLE, _FOLDS, _LONGER = _fold_differences()
+_SPECIAL = "[" + _SINGLE + "".join(_LONGER) + "]"
+
+
 def casefold(c: Column) -> Column:
-    """Unicode case folding for comparison keys.
+    """Unicode case folding for comparison keys, equal to Python's ``str.casefold``.
 
-    ``lower(upper(s))`` folds ASCII and expands ``ß`` to ``ss`` like Python's
-    ``str.casefold``; it differs only for rare letters such as final sigma.
+    ``lower`` does most of it. The rare characters that fold otherwise (``ß`` to ``ss``, ``ς`` to
+    ``σ``, ``µ`` to ``μ``, ligatures) are replaced only in texts that hold one.
     """
-    return F.lower(F.upper(c))
+    lower = F.lower(c)
+    longer = F.array(*[F.array(F.lit(letter), F.lit(fold)) for letter, fold in _LONGER.items()])
+    folded = F.aggregate(longer, F.translate(lower, _SINGLE, _FOLDS), lambda text, pair: F.replace(text, F.get(pair, F.lit(0)), F.get(pair, F.lit(1))))
+    return F.when(lower.rlike(_SPECIAL), folded).otherwise(lower)
 
 
 def collapse_whitespace(c: Column) -> Column:

@@ -16,7 +16,7 @@ from hirelens.schemas import JOB_RECORD_COLUMNS, TABLES
 JOB_COLUMNS = TABLES["jobs"].fieldNames()
 
 # ISO local date-time with optional fraction and no zone.
-ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def stable_id(*parts: Column, namespace: str) -> Column:
@@ -79,7 +79,9 @@ def upsert_jobs(jobs: DataFrame, records: DataFrame, now) -> DataFrame:
     win = winning_lines(records).select(
         *[F.col(c).alias(f"f_{c}") for c in [*JOB_RECORD_COLUMNS, "posted_at"]]
     )
-    merged = jobs.join(win, jobs["external_id"] == win["f_external_id"], "full_outer")
+    # Hand-made jobs have no key: they are set aside, or the join would gather them in one task.
+    keyed = jobs.where(F.col("external_id").isNotNull())
+    merged = keyed.join(win, keyed["external_id"] == win["f_external_id"], "full_outer")
     in_feed = F.col("f_external_id").isNotNull()
     in_catalog = F.col("job_id").isNotNull()
     cols = [
@@ -93,7 +95,7 @@ def upsert_jobs(jobs: DataFrame, records: DataFrame, now) -> DataFrame:
         F.when(in_catalog, F.col("created_at")).otherwise(now_c).alias("created_at"),
         F.when(in_feed, now_c).otherwise(F.col("updated_at")).alias("updated_at"),
     ]
-    return merged.select(*cols).select(*JOB_COLUMNS)
+    return merged.select(*cols).select(*JOB_COLUMNS).unionByName(jobs.where(F.col("external_id").isNull()).select(*JOB_COLUMNS))
 
 
 def feed_skill_entries(records: DataFrame) -> DataFrame:

@@ -60,12 +60,18 @@ def read_training_rows(spark: SparkSession, path: str, file_path: str | None = N
     return training_file.read_training_rows(spark, file_path)
 
 
+def _split_items(t: Tables) -> training.Split:
+    """The split of the served items alone: it depends on request ids and times, not on features."""
+    times = t.recommendation_requests.select("request_id", F.col("created_at").alias("served_at"))
+    return training.chronological_split(t.recommendation_items.select("request_id", "job_id").join(times, "request_id"))
+
+
 def chronological_split(spark: SparkSession, path: str) -> DataFrame:
-    return _split(Tables(spark, path)).rows.select("request_id", "job_id", "split", "is_evaluation")
+    return _split_items(Tables(spark, path)).rows.select("request_id", "job_id", "split", "is_evaluation")
 
 
 def split_summary(spark: SparkSession, path: str) -> DataFrame:
-    return training.split_summary(_split(Tables(spark, path)))
+    return training.split_summary(_split_items(Tables(spark, path)))
 
 
 def ranking_groups(spark: SparkSession, path: str) -> DataFrame:
