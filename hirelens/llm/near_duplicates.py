@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.llm.components import connected_components
@@ -17,10 +17,11 @@ BANDS, BAND_ROWS = 32, 6  # at a similarity of 0.85 a pair shares no band once i
 REGISTERS = BANDS * BAND_ROWS
 MANTISSA_BITS = 10
 HUBS = 8
+PARITY_WORDS = 4  # 64 bits each
 # Chance that two unequal minima give the same register: same leading-zero count (about 1/3) and mantissa.
 COLLISION = 1 / 3 / 2**MANTISSA_BITS
 _PROBES = np.argsort(np.random.default_rng(5).random((REGISTERS, REGISTERS)), axis=1)
-_SIGNATURE = "doc_id long, node long, n_shingles long, registers binary, bands array<long>, bits array<long>"
+_SIGNATURE = "doc_id long, node long, n_shingles long, registers binary, bands array<long>, bits array<long>, parity array<long>"
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,6 +79,17 @@ def set_keys(documents: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray
     return mix(total)
 
 
+def parity_bits(documents: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
+    """(rows x PARITY_WORDS) bits, each the parity of how many shingles fall on it.
+
+    Two sets differ in at least as many shingles as their bits do.
+    """
+    size = 64 * PARITY_WORDS
+    place = (mix(hashes ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(size)).astype(np.int64)
+    odd = np.bincount(documents * size + place, minlength=rows * size) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(rows, PARITY_WORDS)
+
+
 def _signatures(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -97,8 +109,9 @@ def _signatures(size: int):
                     pa.array([r.tobytes() for r in registers], pa.binary()),
                     pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), keys.view(np.int64).ravel()),
                     pa.ListArray.from_arrays(np.arange(0, n * 3 + 1, 3, dtype=np.int32), np.packbits(registers & 1, axis=1).view(np.int64).ravel()),
+                    pa.ListArray.from_arrays(np.arange(0, (n + 1) * PARITY_WORDS, PARITY_WORDS, dtype=np.int32), parity_bits(documents, hashes, n).ravel()),
                 ],
-                names=["doc_id", "node", "n_shingles", "registers", "bands", "bits"],
+                names=["doc_id", "node", "n_shingles", "registers", "bands", "bits", "parity"],
             )
 
     return run
@@ -188,17 +201,21 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     links = _similar(docs, classes, compared, shingle_words, percent)
     names = connected_components(links)
 
-    # One bit of each register rules out most pairs before they are made: at the threshold a bit
-    # differs with half the chance that a register does.
+    def differing(name: str, words: int) -> Column:
+        return sum((F.bit_count(F.get(name, F.lit(i)).bitwiseXOR(F.get(f"hub_{name}", F.lit(i)))) for i in range(words)), F.lit(0))
+
+    # Most pairs are ruled out before they are made. Parity bits bound the shingles that two sets
+    # don't share, which is close for short documents. For long ones, a bit of each register
+    # differs with half the chance that the register does.
     chance = (1 - percent / 100) / 2
     most = REGISTERS * chance + 5 * (REGISTERS * chance * (1 - chance)) ** 0.5
-    differing = sum((F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("hub_bits", F.lit(i)))) for i in range(3)), F.lit(0))
-    possible = (differing <= most) | (F.least("n", "hub_n") < REGISTERS)  # bits of short documents repeat each other
+    possible = differing("parity", PARITY_WORDS) * (100 + percent) <= (F.col("n") + F.col("hub_n")) * (100 - percent)
+    possible &= (differing("bits", 3) <= most) | (F.least("n", "hub_n") < REGISTERS)
 
     # Then with a few more members of each open bucket, and last with all of the other components.
     for hubs in (HUBS, None):
-        members = apart().join(classes.select(F.col("node").alias("a"), "bits", F.col("n_shingles").alias("n")), "a").checkpoint()
-        other = members.select("band", F.struct(F.col("a").alias("b"), F.col("own").alias("other"), F.col("bits").alias("hub_bits"), F.col("n").alias("hub_n")).alias("hub"))
+        members = apart().join(classes.select(F.col("node").alias("a"), "bits", "parity", F.col("n_shingles").alias("n")), "a").checkpoint()
+        other = members.select("band", F.struct(F.col("a").alias("b"), F.col("own").alias("other"), F.col("bits").alias("hub_bits"), F.col("parity").alias("hub_parity"), F.col("n").alias("hub_n")).alias("hub"))
         if hubs:
             other = other.groupBy("band", F.pmod(F.xxhash64("hub.b"), F.lit(hubs))).agg(F.min("hub").alias("hub"))
         pairs = members.join(other.select("band", "hub.*"), "band").where("own != other" if hubs else "own < other").where(possible)
