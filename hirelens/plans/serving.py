@@ -6,6 +6,7 @@ per service table, plus keyword parameters with defaults.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from hirelens.plans.analytics import CANDIDATE_DOCUMENTS_SQL, JOB_DOCUMENTS_SQL
 from hirelens.plans.profiles import ELIGIBLE_CANDIDATES_SQL
 from hirelens.schemas import CONTENT_MODEL_VERSION, RETRIEVAL_VERSION
 from hirelens.session import scratch_dir
-from hirelens.sources.tables import Tables
+from hirelens.sources.tables import Tables, is_missing_path
 
 # Default serving time: the day after the serving log in the sample tables ends.
 DEFAULT_AS_OF = "2026-04-06 00:00:00"
@@ -40,7 +41,9 @@ def retrieve_top_jobs(spark: SparkSession, path: str, k: int = 200) -> DataFrame
 def _index_manifest(spark: SparkSession, index_dir: str):
     try:
         rows = spark.read.json(f"{index_dir}/manifest.json").collect()
-    except Exception:  # no stored index yet
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
     return rows[0] if rows else None
 

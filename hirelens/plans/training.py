@@ -1,47 +1,61 @@
 """Training, ranker scoring and report jobs over a table folder.
 
-Training rows are built once per job and persisted, because the split, the
-quantile binning and every boosting round read them.  A model trained for a
-folder is kept for the life of the Python process, so the scoring and report
-jobs that need it do not retrain.
+Training rows are built once per job and written to the shared checkpoint
+folder, because the split, the quantile binning and every boosting round read
+them.  Training saves its model; the scoring and report jobs load one, by
+default the active version of the model registry, and never train.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.operators import evaluation, training
+from hirelens.operators import evaluation, model_registry, training
 from hirelens.operators.features import build_features
 from hirelens.operators.recommend import retrieve_top_jobs as _retrieve
 from hirelens.operators.scoring import match_reasons_column, rank_top_n, similarity
 from hirelens.plans.analytics import (CONTEXT_FEATURES_SQL, FEATURE_ROWS_CTE, JOB_ACTIVITY_FEATURES_SQL,
-                                      LABEL_SERVED_ITEMS_SQL, SKILL_MATCH_FEATURES_SQL, served_rows, training_rows)
+                                      LABEL_SERVED_ITEMS_SQL, SKILL_MATCH_FEATURES_SQL, served_features, served_rows, training_rows)
 from hirelens.plans.serving import DEFAULT_AS_OF
 from hirelens.schemas import CONTENT_MODEL_VERSION, EVALUATION_VERSION, FEATURE_NAMES, RETRIEVAL_VERSION
 from hirelens.session import scratch_dir
 from hirelens.sources import training_file
-from hirelens.sources.tables import Tables
+from hirelens.sources.tables import Tables, is_missing_path
 
 RANKER_VERSION = "ranker-v001"
 
-_MODELS: dict[tuple, tuple[training.RankerModel, training.Split]] = {}
-
 
 def _split(t: Tables) -> training.Split:
-    rows = training_rows(t).persist()
-    return training.chronological_split(rows)
+    folder = scratch_dir(t.spark, "training-features")
+    training_rows(t).write.parquet(folder)
+    return training.chronological_split(t.spark.read.parquet(folder))
+
+
+def _ranker(t: Tables, model_dir: str | None) -> training.RankerModel | None:
+    """The model saved in ``model_dir``, or else the registry's active one; None if missing or unfit."""
+    if model_dir is None:
+        version = model_registry.active_version(t.model_versions)
+        model = model_registry.stored_rankers(t.ranker_artifacts.where(F.col("version") == F.lit(version))).get(version)
+        return model if model_registry.usable(model) else None
+    try:
+        return training.load_model(model_dir)
+    except training.ModelIncompatible:
+        return None
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        return None
+
+
+def _version(model: training.RankerModel | None) -> str:
+    return (model.metadata.get("version") if model else None) or RANKER_VERSION
 
 
-def train_for_folder(spark: SparkSession, path: str, rounds: int = 80, seed: int = 42):
-    """Train (or reuse this process's) ranker for the folder; returns (model, split)."""
-    key = (path, rounds, seed)
-    if key not in _MODELS:
-        split = _split(Tables(spark, path))
-        cfg = training.TrainConfig(rounds=rounds, seed=seed)
-        model = training.train_lambdamart(split.rows, cfg)
-        _MODELS[key] = (model, split)
-    return _MODELS[key]
+def _scored(rows: DataFrame, model: training.RankerModel | None) -> DataFrame:
+    """``rows`` with ``score``: the ranker's, or NULL without one."""
+    return rows.withColumn("score", model.score_column() if model else F.lit(None).cast("double"))
 
 
 def build_training_set(spark: SparkSession, path: str, out_path: str | None = None) -> DataFrame:
@@ -84,57 +98,74 @@ def baseline_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def train_ranker(spark: SparkSession, path: str, rounds: int = 80, model_dir: str | None = None) -> DataFrame:
-    """Train the ranker; return scores of the evaluation-split rows (and save with ``model_dir``)."""
-    model, split = train_for_folder(spark, path, rounds)
-    if model_dir:
-        training.save_model(model, model_dir)
-    ev = split.rows.where(F.col("is_evaluation"))
-    return ev.select("request_id", "job_id", "split", "label", model.score_column().alias("score"))
+    """Train the ranker, save it with its report, and return scores of the evaluation-split rows.
 
-
-def compare_to_baseline(spark: SparkSession, path: str, rounds: int = 80) -> DataFrame:
+    The saved metrics hold the split's counts, the baselines and the comparison with the retrieval
+    score. Without ``model_dir`` the model goes to a new folder under the checkpoint folder.
+    """
+    split = _split(Tables(spark, path))
+    model = training.train_lambdamart(split.rows, training.TrainConfig(rounds=rounds))
+    scored = _scored(split.rows.where(F.col("is_evaluation")), model)
+    report = {
+        "splits": training.split_summary(split),
+        "baselines": training.baseline_report(scored.drop("score")),
+        "comparison": training.compare_to_retrieval(scored, split.evaluation),
+    }
+    model.metrics |= {name: [r.asDict() for r in rows.collect()] for name, rows in report.items()}  # four rows at most
+    training.save_model(model, model_dir or scratch_dir(spark, "ranker"))
+    return scored.select("request_id", "job_id", "split", "label", "score")
+
+
+def compare_to_baseline(spark: SparkSession, path: str, model_dir: str | None = None) -> DataFrame:
     """Ranker and retrieval-baseline NDCG@20 on the evaluation split, and whether the ranker wins."""
-    model, split = train_for_folder(spark, path, rounds)
-    ev = split.rows.where(F.col("is_evaluation"))
-    scored = ev.select("request_id", "job_id", "label", model.score_column().alias("score"))
-    ranker = training.list_quality(scored, []).select(F.col("ndcg_at_20").alias("ranker_ndcg_at_20"))
-    base = training.list_quality(
-        ev.select("request_id", "job_id", "label", F.col("retrieval_score").alias("score")), []
-    ).select(F.col("ndcg_at_20").alias("retrieval_ndcg_at_20"), "requests")
-    r = ranker.first()[0] or 0.0
-    return base.select(
-        F.lit(split.evaluation).alias("evaluation_split"),
-        "requests",
-        F.lit(float(r)).alias("ranker_ndcg_at_20"),
-        F.coalesce("retrieval_ndcg_at_20", F.lit(0.0)).alias("retrieval_ndcg_at_20"),
-        (F.lit(float(r)) > F.coalesce("retrieval_ndcg_at_20", F.lit(0.0))).alias("beats_selected_baseline"),
-    )
+    t = Tables(spark, path)
+    split = _split(t)
+    scored = _scored(split.rows.where(F.col("is_evaluation")), _ranker(t, model_dir))
+    return training.compare_to_retrieval(scored, split.evaluation)
 
 
-def score_with_ranker(spark: SparkSession, path: str, rounds: int = 80) -> DataFrame:
-    """Ranker score of every served item's feature vector."""
-    model, _ = train_for_folder(spark, path, rounds)
-    t = Tables(spark, path)
-    from hirelens.plans.analytics import served_features
+def promote_ranker(spark: SparkSession, path: str, max_drop: float = 0.01, cards_dir: str | None = None) -> DataFrame:
+    """Every stored ranker against the active one on the same rows, and which may be promoted.
 
-    return training.score_with_ranker(served_features(t), model, ["request_id", "job_id"])
+    Writes a card for each promotable version (training window and size, features, metrics, place
+    of the artifact) as JSON, without ``cards_dir`` under the checkpoint folder.
+    """
+    t = Tables(spark, path)
+    split = _split(t)
+    rows = split.rows.where(F.col("is_evaluation"))
+    models = model_registry.stored_rankers(t.ranker_artifacts)
+    folder = scratch_dir(spark, "version-quality")
+    model_registry.version_quality(rows, models).write.parquet(folder)
+    baseline = training.baseline_report(rows).where("baseline = 'retrieval'").first()["ndcg_at_20"]
+    decided = model_registry.promotion_decisions(spark.read.parquet(folder), models, model_registry.active_version(t.model_versions),
+                                                 baseline, max_drop)
+    window = split.rows.where("split = 'train'").agg(F.min("served_at").alias("trained_from"), F.max("served_at").alias("trained_to"),
+                                                     F.count("*").alias("training_rows"))
+    cards = decided.where("decision = 'promotable'").join(t.model_versions.select("version", "artifact_path"), "version", "left")
+    cards = cards.join(t.ranker_artifacts.select("version", "schema_version", "feature_names"), "version").crossJoin(F.broadcast(window))
+    cards.write.mode("overwrite").json(cards_dir or scratch_dir(spark, "model-cards"))
+    return decided.select("version", "ndcg_at_20", "recall_at_20", "mrr", "ndcg_diff", "recall_diff", "decision")
+
+
+def score_with_ranker(spark: SparkSession, path: str, model_dir: str | None = None) -> DataFrame:
+    """Ranker score of every served item's feature vector; NULL without a usable model."""
+    t = Tables(spark, path)
+    return _scored(served_features(t), _ranker(t, model_dir)).select("request_id", "job_id", "score")
 
 
-def score_with_fallback(spark: SparkSession, path: str, rounds: int = 80) -> DataFrame:
+def score_with_fallback(spark: SparkSession, path: str, model_dir: str | None = None) -> DataFrame:
     """Served items scored by the ranker with per-request min-max scaling, or content-scored."""
-    model, _ = train_for_folder(spark, path, rounds)
-    from hirelens.plans.analytics import served_features
-
-    feats = served_features(Tables(spark, path))
-    out = training.score_with_fallback(feats, model, "request_id", RANKER_VERSION, CONTENT_MODEL_VERSION)
+    t = Tables(spark, path)
+    model = _ranker(t, model_dir)
+    out = training.score_with_fallback(served_features(t), model, "request_id", _version(model), CONTENT_MODEL_VERSION)
     return out.select("request_id", "job_id", "score", "model_version", "fallback_used")
 
 
 def recommend_with_ranker(spark: SparkSession, path: str, as_of: str = DEFAULT_AS_OF, limit: int = 20,
-                          rounds: int = 80) -> DataFrame:
+                          model_dir: str | None = None) -> DataFrame:
     """Top jobs per eligible user scored by the ranker (min-max per user), with content fallback."""
-    model, _ = train_for_folder(spark, path, rounds)
     t = Tables(spark, path)
+    model = _ranker(t, model_dir)
     r = _retrieve(t, 200)
     pairs = r.top.select(
         F.col("user_id").alias("request_id"), "user_id", "job_id",
@@ -144,7 +175,7 @@ def recommend_with_ranker(spark: SparkSession, path: str, as_of: str = DEFAULT_A
     )
     feats = build_features(pairs, r.cand_snaps, r.job_snaps, t.interactions, keep=["retrieval_rank"])
     jobs = r.job_snaps.select("job_id", F.coalesce("posted_at", "created_at").alias("recency"))
-    scored = training.score_with_fallback(feats, model, "request_id", RANKER_VERSION, CONTENT_MODEL_VERSION)
+    scored = training.score_with_fallback(feats, model, "request_id", _version(model), CONTENT_MODEL_VERSION)
     scored = scored.join(jobs, "job_id", "left").withColumn(
         "match_reasons", match_reasons_column(similarity(F.col("retrieval_score")))
     )
@@ -157,12 +188,18 @@ def recommend_with_ranker(spark: SparkSession, path: str, as_of: str = DEFAULT_A
     )
 
 
-def evaluate_ranker(spark: SparkSession, path: str, rounds: int = 80) -> DataFrame:
-    """Long report ``section, segment, metric, k, value`` for the ranker on the evaluation split."""
-    model, split = train_for_folder(spark, path, rounds)
+def evaluate_ranker(spark: SparkSession, path: str, model_dir: str | None = None) -> DataFrame:
+    """Long report ``section, segment, metric, k, value`` for the ranker on the evaluation split.
+
+    Without a usable model its metrics are left out, ``ranking available`` is 0, and the baselines
+    and counts are still reported.
+    """
     t = Tables(spark, path)
-    ev = split.rows.where(F.col("is_evaluation")).withColumn("score", model.score_column()).persist()
-    parts = []
+    split = _split(t)
+    model = _ranker(t, model_dir)
+    ev = _scored(split.rows.where(F.col("is_evaluation")), model)
+    parts = [spark.createDataFrame([("ranking", "all", "available", None, float(model is not None))],
+                                   "section string, segment string, metric string, k int, value double")]
 
     def longify(df: DataFrame, section: str, segment_col: str | None, metrics: list[str], k_col: str | None):
         seg = F.col(segment_col) if segment_col else F.lit("all")
@@ -173,14 +210,18 @@ def evaluate_ranker(spark: SparkSession, path: str, rounds: int = 80) -> DataFra
                                 for m in metrics])).alias("m"), kk.alias("k"),
         ).select("section", "segment", "m.metric", "k", "m.value")
 
-    lists = evaluation.list_metric_table(ev, [])
-    parts.append(longify(lists, "ranking", None, ["recall", "ndcg", "mrr", "requests", "rows"], "k"))
-    parts.append(longify(evaluation.coverage_metrics(ev), "coverage", None,
-                         ["candidate_jobs", "unique_jobs", "catalog_coverage"], "k"))
-    parts.append(longify(evaluation.diversity_metrics(ev, t.jobs), "diversity", None,
-                         ["mean_companies", "mean_titles", "mean_company_ratio"], "k"))
-    parts.append(longify(evaluation.segment_metrics(ev), "segments", "segment",
-                         ["rows", "requests", "recall", "ndcg", "mrr"], "k"))
+    if model is not None:
+        lists = evaluation.list_metric_table(ev, [])
+        parts.append(longify(lists, "ranking", None, ["recall", "ndcg", "mrr", "requests", "rows"], "k"))
+        parts.append(longify(evaluation.coverage_metrics(ev), "coverage", None,
+                             ["candidate_jobs", "unique_jobs", "catalog_coverage"], "k"))
+        parts.append(longify(evaluation.diversity_metrics(ev, t.jobs), "diversity", None,
+                             ["mean_companies", "mean_titles", "mean_company_ratio"], "k"))
+        parts.append(longify(evaluation.segment_metrics(ev), "segments", "segment",
+                             ["rows", "requests", "recall", "ndcg", "mrr"], "k"))
+        compared = training.compare_to_retrieval(ev, split.evaluation)
+        parts.append(longify(compared, "comparison", None,
+                             ["ranker_ndcg_at_20", "retrieval_ndcg_at_20", "beats_selected_baseline"], None))
     parts.append(longify(training.split_summary(split), "dataset", "split", ["rows", "requests"], None))
     parts.append(longify(training.baseline_report(ev.drop("score")), "baselines", "baseline",
                          ["ndcg_at_20", "mrr", "requests"], None))
@@ -190,7 +231,7 @@ def evaluate_ranker(spark: SparkSession, path: str, rounds: int = 80) -> DataFra
     return out
 
 
-def evaluation_report(spark: SparkSession, path: str, rounds: int = 80) -> DataFrame:
+def evaluation_report(spark: SparkSession, path: str, model_dir: str | None = None) -> DataFrame:
     """The versioned offline report: retrieval, ranking, reliability and dataset counts."""
     t = Tables(spark, path)
     n_active = t.jobs.where(F.col("is_active")).count()
@@ -214,7 +255,7 @@ def evaluation_report(spark: SparkSession, path: str, rounds: int = 80) -> DataF
     counts = spark.createDataFrame(
         [("dataset", "all", "active_jobs", None, float(n_active))], "section string, segment string, metric string, k int, value double"
     )
-    ranking = evaluate_ranker(spark, path, rounds)
+    ranking = evaluate_ranker(spark, path, model_dir)
     out = ret_long.unionByName(rel_long).unionByName(counts).unionByName(ranking)
     return out.withColumn("report_version", F.lit(EVALUATION_VERSION))
 

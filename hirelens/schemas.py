@@ -26,6 +26,10 @@ FEED_SKILL = T.StructType(
     [T.StructField("name", S, True), T.StructField("required", B, True)]
 )
 
+RANKER_NODE = _schema(
+    ("tree", I), ("position", I), ("split_feature", I), ("threshold", D), ("leaf_value", D)
+)
+
 JOB_RECORD_FIELDS = [
     ("external_id", S),
     ("title", S),
@@ -130,6 +134,24 @@ TABLES: dict[str, T.StructType] = {
         ("created_at", TS),
         ("received_at", TS),
     ),
+    "model_versions": _schema(
+        ("model_id", L),
+        ("version", S),
+        ("model_type", S),
+        ("status", S),
+        ("artifact_path", S),
+        ("metrics_json", S),
+        ("created_at", TS),
+        ("activated_at", TS),
+    ),
+    "ranker_artifacts": _schema(
+        ("artifact_id", L),
+        ("version", S),
+        ("schema_version", S),
+        ("feature_names", T.ArrayType(S, True)),
+        ("nodes", T.ArrayType(RANKER_NODE, True)),
+        ("created_at", TS),
+    ),
 }
 
 PROFILE_SCALARS = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.schemas import TABLES
@@ -20,6 +21,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written at its path yet; other faults must not pass for that."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class Tables:
     """Lazy accessor for the tables of one folder: ``Tables(spark, root).jobs``."""
 
