@@ -40,18 +40,18 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of each label that hold each feature."""
-    counts = np.zeros((2, 2 * BINS), dtype=np.int64)
-    seen = np.zeros(2, dtype=np.int64)
+    """Documents of each label that hold each feature; the last bin counts all documents."""
+    counts = np.zeros((2, 2 * BINS + 1), dtype=np.int64)
     for batch in blocks(batches):
         words = split_words(batch.column("text"), lower=True)
         toxic = batch.column("toxic").to_numpy().astype(np.int64)
-        seen += np.bincount(toxic, minlength=2)
+        counts[:, -1] += np.bincount(toxic, minlength=2)
         word, start = _features(words)
         for n, bins in enumerate((word, start)):
             pairs = np.unique(words.document * BINS + bins)
             np.add.at(counts, (toxic[pairs // BINS], pairs % BINS + n * BINS), 1)
-    yield pa.RecordBatch.from_pydict({"counts": [counts.tobytes()], "seen": [seen.tobytes()]})
+    held = np.flatnonzero(counts.any(axis=0))
+    yield pa.RecordBatch.from_pydict({"bin": held, "clean": counts[0, held], "toxic": counts[1, held]})
 
 
 @dataclass
@@ -163,9 +163,11 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, ch
     chosen = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_labelled)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").repartition(8, "doc_id").checkpoint()
-    parts = sample.mapInArrow(_count, "counts binary, seen binary").collect()  # 8 rows of fixed size
-    counts = sum((np.frombuffer(p.counts, dtype=np.int64).reshape(2, -1) for p in parts), np.zeros((2, 2 * BINS), dtype=np.int64))
-    seen = sum((np.frombuffer(p.seen, dtype=np.int64) for p in parts), np.zeros(2, dtype=np.int64))
+    sums = sample.mapInArrow(_count, "bin long, clean long, toxic long").groupBy("bin").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    found = sums.toArrow()  # a row for each bin at most
+    counts = np.zeros((2, 2 * BINS + 1), dtype=np.int64)
+    counts[:, found["bin"].to_numpy()] = found["clean"].to_numpy(), found["toxic"].to_numpy()
+    counts, seen = counts[:, :-1], counts[:, -1]
     # A feature seen in few documents says little: its odds shrink towards those of all documents,
     # as if PRIOR more documents held it, and lose 1.5 standard errors.
     share = (seen + 1) / (seen.sum() + 2)
