@@ -135,12 +135,17 @@ def _path_scores(w: np.ndarray, gaps: np.ndarray, evidence: np.ndarray, filled:
     return np.where(filled, steps + labels * (w[4] + w[5] * evidence), 0).sum(axis=1) + last * (tail > 0) * w[2]
 
 
-def _fit_chain(gaps: np.ndarray, evidence: np.ndarray, filled: np.ndarray, tail: np.ndarray, labels: np.ndarray, steps: int = 60) -> np.ndarray:
-    """Weights of greatest likelihood, by gradient steps on six numbers with a small penalty."""
+def _fit_chain(gaps: np.ndarray, evidence: np.ndarray, filled: np.ndarray, tail: np.ndarray, labels: np.ndarray, documents: np.ndarray, steps: int = 60) -> np.ndarray:
+    """Weights of greatest likelihood, by gradient steps on six numbers with a small penalty.
+
+    ``documents``: how many labelled documents each row stands for. The penalty is that of one
+    prior for all of them, so it fades as they grow in number, however rare the toxic ones are.
+    """
     w = np.array([-2.0, 0.0, 0.0, -4.0, -3.0, 1.0])
 
     def loss(w: np.ndarray) -> float:
-        return float(np.mean(marginals(w, gaps, evidence, filled, tail, backward=False)[1] - _path_scores(w, gaps, evidence, filled, tail, labels))) + 0.002 * float(w @ w)
+        lost = marginals(w, gaps, evidence, filled, tail, backward=False)[1] - _path_scores(w, gaps, evidence, filled, tail, labels)
+        return float(documents @ lost + w @ w) / float(documents.sum())
 
     first, second = np.zeros(6), np.zeros(6)
     for t in range(1, steps + 1):
@@ -155,8 +160,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, ch
 
     The labelled words of a toxic document are those with at least half the evidence of its
     strongest word; a clean document has none.
-    The chain's six parameters come from ``chain_rows`` of these documents, with at most
-    ``CHAIN_WORDS`` words of evidence each; feature counts come from all of them.
+    The chain's six parameters come from up to ``chain_rows`` of these documents of each label, with
+    at most ``CHAIN_WORDS`` words of evidence each. Toxic documents are often rare, so each label is
+    drawn by itself and then weighted by its true share. Feature counts come from all documents.
     Labels other than 0 and 1 are ignored. Without labelled documents every score is 0.
     """
     checkpoint_dir(docs.sparkSession)
@@ -188,17 +194,19 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, ch
                 toxic = batch.column("toxic").to_numpy()[rows]
                 yield pa.RecordBatch.from_pydict({"gaps": [g[:n] for g, n in zip(gaps, sizes)], "evidence": [v[:n] for v, n in zip(values, sizes)], "tail": tail, "toxic": toxic})
 
-    short = sample.orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(2 * chain_rows).where(F.length("text") < 50_000)
+    clean, toxic = (sample.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(chain_rows) for label in (0, 1))
+    short = clean.union(toxic).where(F.length("text") < 50_000)
     rows = short.mapInArrow(sequences, "gaps array<double>, evidence array<double>, tail long, toxic int")
-    rows = rows.where(F.size("gaps") <= CHAIN_WORDS).limit(chain_rows).collect()
-    if rows and min(seen) > 0:
+    rows = rows.where(F.size("gaps") <= CHAIN_WORDS).collect()
+    if any(r.toxic for r in rows) and min(seen) > 0:
         shape = len(rows), max(len(r.gaps) for r in rows)
         gaps, values, filled, labels_ = np.zeros(shape), np.zeros(shape), np.zeros(shape, dtype=bool), np.zeros(shape, dtype=int)
         for i, r in enumerate(rows):
             n = len(r.gaps)
             gaps[i, :n], values[i, :n], filled[i, :n] = r.gaps, r.evidence, True
             labels_[i, :n] = r.toxic * (values[i, :n] >= values[i, :n].max() / 2)
-        model.weights = _fit_chain(gaps, values, filled, np.array([float(r.tail) for r in rows]), labels_)
+        stands_for = seen / np.minimum(seen, chain_rows)
+        model.weights = _fit_chain(gaps, values, filled, np.array([float(r.tail) for r in rows]), labels_, stands_for[[r.toxic for r in rows]])
     return model
 
 

@@ -185,6 +185,22 @@ def test_toxic_documents_are_found_among_unseen_ones(spark):
     assert sum((found[i] >= 0.7) == (i % 5 == 0) for i in range(250, 400)) >= 145 and found[900] == 0
 
 
+def test_toxic_documents_are_found_where_they_are_rare(spark):
+    rng = random.Random(5)
+    plain, rows = [f"word{i}" for i in range(300)], []
+    for i in range(10_000):
+        text = rng.choices(plain, k=20)
+        if i % 400 == 0:
+            text[10] = "snarl"  # a stand-in for abuse
+        if i % 400 == 0 or i % 9 == 1:
+            text[3] = "mutter"
+        rows.append((i, " ".join(text), None, None))
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = spark.createDataFrame([(i, int(i % 400 == 0)) for i in range(8_000)], "doc_id long, toxic int")
+    found = {r.doc_id: r.score for r in toxicity.score_documents(docs, toxicity.fit(docs, labels)).collect()}
+    assert {i for i in range(8_000, 10_000) if found[i] >= 0.7} == set(range(8_000, 10_000, 400))
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     base = rng.standard_normal((20, 16))
