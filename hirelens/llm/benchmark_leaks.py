@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 WINDOW = 8  # words of a template window
 LITERAL_WORDS = 5  # of them, words that aren't placeholders
 LEAST_WINDOWS = 3  # windows of an item that a document must share: ten words in a row
+# Scripts written without spaces: each character, with its marks, counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\x{30FC}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]\p{M}*"
+PUNCTUATION = r"""[.,;:!?…"'“”‘’«»()\[\]{}。、，；：！？「」『』（）《》]"""
 BROADCAST_WINDOWS = 500_000  # windows of all items that are sent to every executor; more are joined by shuffle
 UNITS = "mm|cm|m|km|mg|g|kg|t|ml|l|s|sec|seconds|min|minutes|h|hours|days|weeks|months|years|%|percent|euros?|dollars?|usd|eur|miles?|feet|inches|pounds?"
 
@@ -40,6 +43,39 @@ def _slots(words: Column, place: Column, raw: Column) -> Column:
     return F.transform(F.filter(both, lambda x: x["word"].isin("<name>", "<number>", "<unit>")), lambda x: F.regexp_replace(x["own"], r"[.,;:!?]+$", ""))
 
 
+def _exact_words(text: Column) -> Column:
+    """The text's words in lower case without punctuation around them; numbers and names stay."""
+    text = F.regexp_replace(F.regexp_replace(F.lower(text), r"[\s\p{Z}]+", " "), UNSPACED, " $0 ")
+    text = F.regexp_replace(text, rf"(?<![^ ]){PUNCTUATION}++|(?<!{PUNCTUATION}){PUNCTUATION}++(?![^ ])", "")
+    return F.filter(F.split(text, " +"), lambda w: w != "")
+
+
+def _whole_items(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """``find_leaks`` for ``items(item_id, text)`` that only their whole word sequence can prove.
+
+    An item is cut into tiles of ``WINDOW`` words, the last one flush with its end. A document
+    holds it where all tiles match at the item's own distances. None if no item has a word.
+    """
+    items = items.select("item_id", _exact_words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    last = F.greatest(F.size("words") - WINDOW, F.lit(0))
+    places = F.array_distinct(F.concat(F.sequence(F.lit(0), last, F.lit(WINDOW)), F.array(last)))
+    tiles = items.select("item_id", "words", F.size(places).alias("tiles"), F.explode(places).alias("item_place"))
+    tile = F.slice("words", F.col("item_place") + 1, F.lit(WINDOW))
+    tiles = tiles.select("item_id", "tiles", "item_place", F.size(tile).alias("length"), F.xxhash64(tile).alias("window"))
+    lengths = {r.length: r["count"] for r in tiles.groupBy("length").count().collect()}  # WINDOW rows at most
+    if not lengths:
+        return None
+    words = docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("row"), _exact_words(F.col("text")).alias("words"))
+    # At the end of a text a slice is shorter, and then matches only an item that is as short.
+    windows = F.transform("words", lambda _, i: F.array(*[F.xxhash64(F.slice("words", i + 1, F.lit(n))) for n in sorted(lengths)]))
+    found = words.select("doc_id", "row", F.posexplode(windows).alias("place", "windows")).select("doc_id", "row", "place", F.explode("windows").alias("window"))
+    found = found.join(F.broadcast(tiles) if sum(lengths.values()) <= BROADCAST_WINDOWS else tiles, "window")
+    start = F.when(F.col("tiles") > 1, F.col("place") - F.col("item_place")).otherwise(0)
+    found = found.groupBy("doc_id", "row", "item_id", "tiles", start.alias("start")).agg(F.collect_set("item_place").alias("held")).where(F.size("held") == F.col("tiles"))
+    one = F.lit(1).cast("long")
+    return found.select("doc_id", "item_id").distinct().select("doc_id", "item_id", one.alias("n_windows"), one.alias("item_windows"), F.lit(True).alias("verbatim"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, n_windows, item_windows, verbatim) for each document that holds an item.
 
@@ -47,12 +83,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     joined by hash. A window counts if its slots are consistent: equal values of the item stand
     for equal values of the document, and different ones for different ones. A document holds
     an item if it shares ``LEAST_WINDOWS`` of its windows, or all of a shorter item's.
-    ``verbatim`` tells that all those slots have the item's own values. Items of fewer than
-    ``WINDOW`` words or ``LITERAL_WORDS`` plain ones are too common to prove anything and are never
-    found; neither are rows without an id or text. Repeated rows count once.
+    ``verbatim`` tells that all those slots have the item's own values. Items without a window of
+    ``LITERAL_WORDS`` plain words (short ones, lists of numbers, scripts without spaces) are found
+    verbatim only, and count as one window; an item of one word is in every document that has the
+    word. Rows without an id or text are never found. Repeated rows count once.
     """
-    items = benchmark.where("text IS NOT NULL").select("item_id", template(F.col("text")).alias("words"), F.split(_spaced(F.col("text")), " ").alias("raw")).dropDuplicates(["item_id"])
-    items = items.where("item_id IS NOT NULL").select("item_id", "words", "raw", F.posexplode(_windows(F.col("words"))).alias("item_place", "window"))
+    given = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL")
+    items = given.select("item_id", template(F.col("text")).alias("words"), F.split(_spaced(F.col("text")), " ").alias("raw")).dropDuplicates(["item_id"])
+    items = items.select("item_id", "words", "raw", F.posexplode(_windows(F.col("words"))).alias("item_place", "window"))
     plain = F.size(F.filter(F.slice("words", F.col("item_place") + 1, F.lit(WINDOW)), lambda w: ~w.startswith("<")))
     items = items.where(plain >= LITERAL_WORDS).select("item_id", "item_place", "window", _slots(F.col("words"), F.col("item_place"), F.col("raw")).alias("item_slots"))
     sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_windows"))
@@ -73,4 +111,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     shared = fixed.union(own).groupBy("doc_id", "item_id", "item_place").agg(F.max("verbatim").alias("verbatim"))
     shared = shared.groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("n_windows"), F.min("verbatim").alias("verbatim"))
     enough = F.col("n_windows") >= F.least(F.lit(LEAST_WINDOWS), "item_windows")
-    return shared.join(sizes, "item_id").where(enough).select("doc_id", "item_id", "n_windows", "item_windows", "verbatim")
+    leaks = shared.join(sizes, "item_id").where(enough).select("doc_id", "item_id", "n_windows", "item_windows", "verbatim")
+    whole = _whole_items(docs, given.dropDuplicates(["item_id"]).join(sizes, "item_id", "left_anti"))
+    return leaks if whole is None else leaks.union(whole)

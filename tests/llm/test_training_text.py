@@ -156,6 +156,25 @@ def test_benchmark_items_with_other_numbers(spark):
     assert 3 not in found or found[3].n_windows < found[1].n_windows
 
 
+def test_benchmark_items_without_a_plain_window_are_found_verbatim(spark):
+    items = {1: "What is the capital of France?", 2: "Sort 5 3 9 1 7 2 8 in ascending order", 3: "法国的首都是哪里？", 4: "7 7 7 7 7 7 7 7 7 7 7 7 7 7 7 7 7 7 8", 5: "?!"}
+    texts = {
+        10: 'They asked: "What is the capital of France?" and left',
+        11: "what is the capital of Spain? France has one too",
+        12: "Now sort 5 3 9 1 7 2 8 in ascending order, please",
+        13: "Sort 5 3 9 1 7 2 6 in ascending order. Sort 5 3 9 1 and 1 7 2 8 in ascending order",
+        14: "问题：法国的首都是哪里？答案是巴黎。",
+        15: "法国的首都是巴黎",
+        16: "7 " * 40 + "8",
+        17: "7 " * 17 + "8",
+        18: "the capital of France",
+        19: None,
+    }
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in texts.items()], DOCS)
+    found = benchmark_leaks.find_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.n_windows, r.item_windows, r.verbatim) for r in found) == [(10, 1, 1, 1, True), (12, 2, 1, 1, True), (14, 3, 1, 1, True), (16, 4, 1, 1, True)]
+
+
 def test_chain_marginals_match_enumeration():
     w, evidence = np.array([-1.0, 0.3, 0.2, -2.0, -1.0, 1.0]), [2.0, None, None, 1.0, 3.0, None]
     total, toxic = 0.0, np.zeros(6)
