@@ -2,7 +2,7 @@
 
 The patterns find assigned passwords and tokens, access keys and long hexadecimal strings. Two
 first-order character models, of random strings and of ordinary identifiers, then compare every
-other long token; a log-likelihood ratio above the prior odds against a secret adds its span.
+other token of eight characters or more; a log-likelihood ratio above the prior odds against a secret adds its span.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 # A run is taken whole, so asking for its least length at once finds the same matches.
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+# The ordinary model is counted on tokens of eight characters or more, so the ratio holds from there.
+TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}"
 SAMPLE_DOCUMENTS = 5_000  # documents that the character models are counted on, chosen by hash of the text
-PRIOR_ODDS = 10_000  # ordinary long tokens for each secret
+PRIOR_ODDS = 10_000  # ordinary tokens for each secret
 
 _SPANS = "array<struct<start: bigint, kind: int, end: bigint>>"
 
@@ -36,16 +37,19 @@ def _spans(text: Column, pattern: str, kind: int, keep: Column | None = None) ->
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     lengths = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found, lambda gap, m: F.struct(F.length(gap).cast("long").alias("gap"), F.length(m).cast("long").alias("own")))
+    if keep is not None:
+        lengths = F.zip_with(lengths, keep, lambda m, kept: F.struct(m["gap"].alias("gap"), m["own"].alias("own"), kept.alias("kept")))
     start = F.struct(F.lit(0).cast("long").alias("at"), _none().alias("spans"))
 
     def step(state: Column, m: Column) -> Column:
         begin = state["at"] + m["gap"]
         end = begin + m["own"]
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        spans = F.concat(state["spans"], F.array(F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))))
+        if keep is not None:  # most tokens are ordinary: only kept spans are ever copied
+            spans = F.when(m["kept"], spans).otherwise(state["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
-    spans = F.aggregate(lengths, start, step, lambda state: state["spans"])
-    return spans if keep is None else F.filter(F.arrays_zip(spans.alias("span"), keep.alias("keep")), lambda x: x["keep"])["span"]
+    return F.aggregate(lengths, start, step, lambda state: state["spans"])
 
 
 def pattern_spans(text: Column) -> Column:

@@ -145,6 +145,19 @@ def test_secrets_by_pattern_and_by_character_model(spark):
     assert clean[200] == "é <secret> internationalization_responsibilities" and clean[201] is None
 
 
+def test_short_random_strings_are_secrets_too(spark):
+    # Invented secrets.
+    rng = random.Random(8)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    words = "configuration parameters responsibilities characteristics environments implementation sentences"
+    rows = [(i, f"token={''.join(rng.choices(letters, k=40))}", None, None) for i in range(200)] + [(200 + i, words, None, None) for i in range(200)]
+    model = secret_scan.fit(spark.createDataFrame(rows, DOCS))
+    keys = ["".join(rng.choices(letters, k=k)) for k in (12, 16, 19)]
+    docs = spark.createDataFrame([(i, f"configuration {key} parameters", None, None) for i, key in enumerate(keys)] + [(9, words, None, None)], DOCS)
+    found = {r.doc_id: r.spans for r in secret_scan.find_secrets(docs, model).collect()}
+    assert found == {i: f"random:14:{14 + len(key)}" for i, key in enumerate(keys)} | {9: ""}
+
+
 def test_benchmark_items_with_other_numbers(spark):
     item = "a train leaves the old station with 12 wagons and returns with 12 wagons after 3 hours of slow travel"
     same = item.replace("12", "40").replace("3 hours", "9 hours")
