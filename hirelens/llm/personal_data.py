@@ -1,8 +1,8 @@
 """Personal data in whole texts: fixed patterns, and a skip-chain random field that adds to them.
 
 The patterns find e-mail addresses, IP addresses, payment cards and phone numbers. The field
-labels tokens that hold a digit or an at sign. Neighbouring tokens share a potential, and so do
-distant tokens with the same digits or letters. Loopy message passing then carries a label from
+labels tokens that hold a digit or an at sign. Neighbouring tokens share a potential, and so does
+each token with one of the same digits or letters that a pattern found in its document. Loopy message passing then carries a label from
 where a pattern finds it to where the same value stands alone, as a phone number without its
 country code does.
 """
@@ -88,7 +88,8 @@ class Tokens:
     far: list[tuple[int, int]] = field(default_factory=list)
 
     def add(self, i: int, text: str, found: list[Span]) -> None:
-        last: dict[str, int] = {}
+        keys: list[tuple[int, str]] = []
+        source: dict[str, int] = {}  # the first token of each key that a pattern found
         marks = sorted((a, b, kind) for kind, a, b in found)
         at = 0
         for m in _TOKEN.finditer(text):
@@ -99,13 +100,14 @@ class Tokens:
             if n and self.document[-1] == i and start - self.spans[-1][1] == 1:
                 self.near.append((n - 1, n))
             if len(key := _same(m[0])) >= 4:
-                if key in last:
-                    self.far.append((last[key], n))
-                last[key] = n
+                keys.append((n, key))
+                if hit:
+                    source.setdefault(key, n)
             self.document.append(i)
             self.spans.append((start, end))
             self.shapes.append(_shape(m[0]))
             self.labels.append(1 + marks[at][2] if hit else 0)
+        self.far += [(source[key], n) for n, key in keys if source.get(key, n) != n]
 
 
 @dataclass
@@ -138,6 +140,7 @@ class Field:
             sent = np.exp(sent - sent.max(axis=1, keepdims=True))
             new = np.log(np.einsum("ei,eij->ej", sent, factors))
             messages = 0.5 * messages + 0.5 * (new - new.max(axis=1, keepdims=True))
+            messages[labels[target] > 0] = 0  # many unlabelled repeats can't outvote a pattern
         belief = np.exp(belief - belief.max(axis=1, keepdims=True))
         return belief / belief.sum(axis=1, keepdims=True)
 
@@ -178,6 +181,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Field:
         table = (table + table.T) / 2
         share = table.sum(axis=1)
         lift[name] = np.log(table * table.sum() / np.outer(share, share))
+    lift["far"][0, 0] = 0  # a far link always has a labelled end, so such pairs are never counted
     return Field({s: np.log((c + none) / (c + none).sum()) for s, c in shapes.items()}, np.log(none / none.sum()), lift["near"], lift["far"])
 
 

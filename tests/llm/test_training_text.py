@@ -120,6 +120,19 @@ def test_personal_data_spreads_to_the_same_number_without_its_prefix(spark):
     assert found[91].spans == "" and (found[92].n_card, found[92].n_ip) == (1, 0)
 
 
+def test_personal_data_spreads_to_every_repeat(spark):
+    # Invented numbers. Half of the ten-digit numbers are orders, so the shape alone proves nothing.
+    rows = [(i, f"call +1 555010{1000 + i} or +1 555010{1000 + i} now", None, None) for i in range(50)]
+    rows += [(100 + i, f"order 777020{1000 + i} and 777030{1000 + i} now", None, None) for i in range(50)]
+    field = personal_data.fit(spark.createDataFrame(rows, DOCS))
+    text = "first 5550107777 then +1 5550107777 now" + " or 5550107777 again" * 30 + " order 7770209999 and 7770209999"
+    docs = spark.createDataFrame([(1, text, None, None)], DOCS)
+    found = personal_data.find_personal_data(docs, field).first().spans.split(",")
+    bare = [m.span() for m in re.finditer(r"(?<!\+1 )5550107777", text)]
+    start = text.index("+1")
+    assert found == [f"phone:{a}:{b}" for a, b in sorted([*bare, (start, start + 13)])]
+
+
 def test_email_scan_matches_the_pattern():
     rng = random.Random(1)
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
