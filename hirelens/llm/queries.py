@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import benchmark_leaks, near_duplicates, repeated_passages, secret_scan, sentencepieces, sharding, toxicity, vector_duplicates, web_archive
+from hirelens.llm import benchmark_leaks, lexical_ranking, near_duplicates, repeated_passages, secret_scan, sentencepieces, sharding, source_mixing, tokenizer_alignment, toxicity, vector_duplicates, web_archive
 from hirelens.llm import personal_data as personal_data_
 
 TOXIC_SCORE = 0.7
@@ -91,3 +91,19 @@ def repeated_passages_removed(spark: SparkSession, path: str) -> DataFrame:
     """What is left of every document without the 13-word windows that earlier documents hold."""
     out = repeated_passages.remove_repeated_passages(_table(spark, path, "documents"), window_words=13)
     return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_ranking.rank_documents(_table(spark, path, "documents"), _table(spark, path, "benchmark"), k=20)
+
+
+def mixed_sources(spark: SparkSession, path: str) -> DataFrame:
+    """How often every document enters a mix of one and a half times all words, with set weights of the sources."""
+    return source_mixing.mix_sources(_table(spark, path, "documents"), share=1.5, weights=(3, 1, 2), most=2)
+
+
+def aligned_tokens(spark: SparkSession, path: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Alignment of a byte-level tokenizer's tokens with SentencePiece's in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return tokenizer_alignment.align_documents(_table(spark, path, "documents"), os.path.join(folder, "byte_bpe_50k.json"), piece_model(folder))
