@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import json
 import os
 from collections.abc import Iterator
@@ -91,6 +92,8 @@ class TokenizerPair:
         for i, token in self.a_bytes.items():
             self.a_length[i] = len(token)
         self.b_length = np.array([len(token) for token in self.b_bytes])
+        self.a_table = pa.array([self.a_bytes.get(i, b"") for i in range(len(self.a_length))], pa.large_binary())
+        self.b_table = pa.array(self.b_bytes, pa.large_binary())
         self._forget()
 
     def _forget(self) -> None:
@@ -101,19 +104,25 @@ class TokenizerPair:
 
     def _learn(self, words: list[str]) -> None:
         """Encode words that start with a space, and note whether both decode to the same bytes."""
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self._forget()
-        a = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
-        b = self.b.encode([w[1:] for w in words], num_threads=1)
-        raw = [w.encode() for w in words]
-        same = [b"".join([self.a_bytes[i] for i in x]) == r == b"".join([self.b_bytes[i] for i in y]) for x, y, r in zip(a, b, raw)]
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.restored = np.append(self.restored, same)
-        for name, ids in (("a", a), ("b", b)):
-            flat = np.fromiter((i for x in ids for i in x), dtype=np.int32)
+        raw = pa.array(words, pa.large_binary())
+        restored = np.ones(len(words), dtype=bool)
+        for name, table, encode in (("a", self.a_table, self._encode_a), ("b", self.b_table, self._encode_b)):
+            ids = encode(words)
+            counts = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+            flat = np.fromiter(itertools.chain.from_iterable(ids), dtype=np.int32, count=int(counts.sum()))
+            to = np.cumsum(counts)
+            restored &= _same_bytes(raw, table.take(pa.array(flat)), to)
             ends = getattr(self, f"{name}_ends")
             setattr(self, f"{name}_ids", np.append(getattr(self, f"{name}_ids"), flat))
-            setattr(self, f"{name}_ends", np.append(ends, ends[-1] + np.cumsum([len(x) for x in ids], dtype=np.int64)))
+            setattr(self, f"{name}_ends", np.append(ends, ends[-1] + to))
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.restored = np.append(self.restored, restored)
+
+    def _encode_a(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _encode_b(self, words: list[str]) -> list[list[int]]:
+        return self.b.encode([w[1:] for w in words], num_threads=1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(A's ids, B's ids, which texts have tokens); the ids of all texts follow each other.
@@ -135,17 +144,21 @@ class TokenizerPair:
         visible[33:] = True
         wide[[0x80, 0x81, 0x9A, 0xC2]] = True
         at = np.flatnonzero(data == 32)
-        at = np.setdiff1d(at[at > 1], offsets[1:] - 1, assume_unique=True)  # the last space stays with its word
-        at = at[visible[data[at - 1]] & ~((data[at - 1] >= 0x80) & wide[data[at - 2]])]
-        cuts = np.union1d(at, offsets)
+        at = at[at > 1]
+        before = data[at - 1]
+        starts = np.zeros(len(data) + 1, dtype=bool)
+        starts[at[visible[before] & ~((before >= 0x80) & wide[data[at - 2]])]] = True
+        starts[offsets[1:] - 1] = False  # the last space stays with its word
+        starts[offsets] = True
+        cuts = np.flatnonzero(starts)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), texts.buffers()[2]).dictionary_encode()
         own = words.dictionary.to_pylist()
         new = [w for w in own if w not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS:
             self._forget()
             new = own
-        if new:
-            self._learn(new)
+        for at in range(0, len(new), 20_000):
+            self._learn(new[at : at + 20_000])
         word = np.array([self.known[w] for w in own])[words.indices.to_numpy()]
         text = np.searchsorted(offsets, cuts[:-1], side="right") - 1
         good = np.ones(len(texts), dtype=bool)
@@ -161,6 +174,18 @@ def _tokenizers(json_text: str, model: bytes) -> TokenizerPair:
     return TokenizerPair(json_text, model)
 
 
+def _same_bytes(words: pa.Array, tokens: pa.Array, to: np.ndarray) -> np.ndarray:
+    """Which words equal their joined tokens; word i's tokens end before ``to[i]``."""
+    word_ends, token_ends = (np.frombuffer(x.buffers()[1], dtype=np.int64) for x in (words, tokens))
+    word_bytes, token_bytes = (np.frombuffer(x.buffers()[2], dtype=np.uint8) for x in (words, tokens))
+    joined = token_ends[np.append(0, to)]
+    same = np.diff(joined) == np.diff(word_ends[: len(words) + 1])
+    rows = np.flatnonzero(same)
+    other = _gather(word_bytes, word_ends, rows) != _gather(token_bytes, joined, rows)
+    same[np.repeat(rows, np.diff(joined)[rows])[other]] = False
+    return same
+
+
 def _gather(values: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """values[ends[r]:ends[r + 1]] of every row, joined."""
     sizes = ends[rows + 1] - ends[rows]
@@ -230,7 +255,8 @@ def _linked_pairs(groups: Groups) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         times.append(np.outer(a_times, b_times).ravel())
         text.append(np.full(len(pair[-1]), groups.text[g]))
     text, pair, times = map(np.concatenate, (text, pair, times))
-    order = np.lexsort((text, pair))
+    texts = int(text.max(initial=0)) + 1
+    order = np.argsort(pair * texts + text) if texts < 1 << 63 - 2 * _PAIR_BITS else np.lexsort((text, pair))
     text, pair, times = text[order], pair[order], times[order]
     first = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (text[1:] != text[:-1])) if len(pair) else np.empty(0, dtype=bool))
     return text[first], pair[first], np.add.reduceat(times, first) if len(first) else times
