@@ -25,8 +25,22 @@ def _fold_differences() -> tuple[str, str, dict[str, str]]:
     return "".join(single), "".join(folds), longer
 
 
+def _character_class(letters: str) -> str:
+    """A pattern class of ``letters``, written as ranges: each range costs a test per character of the text."""
+    codes, ranges = sorted(map(ord, letters)), []
+    for code in codes:
+        if ranges and ranges[-1][1] == code - 1:
+            ranges[-1][1] = code
+        else:
+            ranges.append([code, code])
+    return "[" + "".join(f"{chr(low)}-{chr(high)}" for low, high in ranges) + "]"
+
+
 _SINGLE, _FOLDS, _LONGER = _fold_differences()
-_SPECIAL = "[" + _SINGLE + "".join(_LONGER) + "]"
+_SPECIAL = _character_class(_SINGLE + "".join(_LONGER))
+# Of these letters, only those that fold to a-z can change a token.
+_TOKEN_FOLDS = {c: fold for c, fold in {**dict(zip(_SINGLE, _FOLDS)), **_LONGER}.items() if any("a" <= x <= "z" for x in fold)}
+_TOKEN_SPECIAL = _character_class("".join(_TOKEN_FOLDS) + "".join(c.upper() for c in _TOKEN_FOLDS if len(c.upper()) == 1 and not c.upper().isascii()) + "\u1e9e")
 
 
 def casefold(c: Column) -> Column:
@@ -48,10 +62,11 @@ def collapse_whitespace(c: Column) -> Column:
 
 def tokens(c: Column) -> Column:
     """All token matches of the casefolded text, in order; NULL text gives []."""
-    return F.coalesce(
-        F.regexp_extract_all(casefold(c), F.lit(TOKEN_PATTERN), 0),
-        F.array().cast("array<string>"),
-    )
+    folded = F.lower(c)
+    for letter, fold in _TOKEN_FOLDS.items():
+        folded = F.replace(folded, F.lit(letter), F.lit(fold))
+    text = F.when(c.rlike(_TOKEN_SPECIAL), folded).otherwise(F.lower(c))
+    return F.coalesce(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), F.array().cast("array<string>"))
 
 
 def token_set(c: Column) -> Column:

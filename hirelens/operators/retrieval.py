@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirelens.functions.hashing import term_bucket
+from hirelens.functions.hashing import term_buckets
 from hirelens.functions.text import tokens
 
 NOT_SPECIFIED = "not specified"
@@ -69,67 +69,42 @@ def candidate_documents(cand_snaps: DataFrame, id_col: str = "user_id") -> DataF
     return cand_snaps.select(id_col, text.alias("text"))
 
 
-def terms(text_col) -> F.Column:
+def terms(tokens_col) -> F.Column:
     """Tokens followed by the ``a::b`` bigram of every adjacent token pair."""
-    t = tokens(text_col)
+    t = F.col(tokens_col)
     m = F.greatest(F.size(t) - 1, F.lit(0))
     bigrams = F.zip_with(F.slice(t, 1, m), F.slice(t, 2, m), lambda a, b: F.concat(a, F.lit("::"), b))
     return F.concat(t, bigrams)
 
 
-def term_counts(docs: DataFrame, id_col: str, dim: int = 384, hash_name: str = "md5") -> DataFrame:
-    """``id, counts``: sparse bucket counts per document as ``map<int, double>``.
+def _bucket_vectors(docs: DataFrame, id_col: str, dim: int, hash_name: str, normalize: bool) -> DataFrame:
+    """``id, embedding``: the term counts of each document's hash buckets.
 
-    Documents without tokens keep a row with an empty map.  The (id, bucket)
-    aggregate combines map-side, so at most ``dim`` rows per document shuffle.
-    """
-    exploded = docs.select(id_col, F.explode_outer(terms(F.col("text"))).alias("term"))
-    bucketed = exploded.select(
-        id_col, term_bucket(F.col("term"), dim, hash_name).cast("int").alias("bucket")
-    )
-    per_bucket = bucketed.groupBy(id_col, "bucket").agg(F.count("bucket").cast("double").alias("n"))
-    return per_bucket.groupBy(id_col).agg(
-        F.map_from_entries(
-            F.filter(F.collect_list(F.struct("bucket", "n")), lambda e: e["bucket"].isNotNull())
-        ).alias("counts")
-    )
-
-
-def dense_from_counts(counts_col, dim: int, normalize: bool) -> F.Column:
-    """Dense ``array<float>`` of length ``dim`` from a bucket-count map.
-
-    The scatter into a dense vector runs in an Arrow-batched pandas UDF (one
-    NumPy assignment per row); element-by-element lookups in a SQL lambda
-    would cost ``dim`` map scans per row.  With ``normalize`` the vector is
-    divided by ``max(norm, 1e-12)`` in double precision before the cast to
-    float, so a document without terms stays all zeros.
+    A vector depends on its own document alone, so nothing is shuffled: terms are hashed in place
+    and an Arrow batch counts them. With ``normalize`` the vector is divided by ``max(norm, 1e-12)``
+    in double precision before the cast to float, so a document without terms stays all zeros.
     """
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def scatter(keys: pd.Series, vals: pd.Series) -> pd.Series:
+    def count(buckets: pd.Series) -> pd.Series:
         out = []
-        for k, v in zip(keys, vals):
-            vec = np.zeros(dim, dtype=np.float64)
-            if k is not None and len(k):
-                vec[np.asarray(k, dtype=np.int64)] = np.asarray(v, dtype=np.float64)
-            if normalize:
-                vec = vec / max(float(np.sqrt(np.dot(vec, vec))), 1e-12)
-            out.append(vec.astype(np.float32))
+        for b in buckets:
+            vec = np.bincount(b, minlength=dim).astype(np.float64) if len(b) else np.zeros(dim)
+            out.append((vec / max(float(np.sqrt(np.dot(vec, vec))), 1e-12) if normalize else vec).astype(np.float32))
         return pd.Series(out)
 
-    return scatter(F.map_keys(counts_col), F.map_values(counts_col))
+    words = docs.select(id_col, tokens(F.col("text")).alias("_tokens"))
+    return words.select(id_col, count(term_buckets(terms("_tokens"), dim, hash_name)).alias("embedding"))
 
 
 def hash_embed(docs: DataFrame, id_col: str, dim: int = 384, hash_name: str = "md5") -> DataFrame:
     """``id, embedding``: L2-normalized hashed term counts; no tokens gives zeros."""
-    counts = term_counts(docs, id_col, dim, hash_name)
-    return counts.select(id_col, dense_from_counts(F.col("counts"), dim, True).alias("embedding"))
+    return _bucket_vectors(docs, id_col, dim, hash_name, True)
 
 
 def raw_term_vectors(docs: DataFrame, id_col: str, dim: int = 384, hash_name: str = "md5") -> DataFrame:
     """``id, embedding``: un-normalized hashed term counts."""
-    counts = term_counts(docs, id_col, dim, hash_name)
-    return counts.select(id_col, dense_from_counts(F.col("counts"), dim, False).alias("embedding"))
+    return _bucket_vectors(docs, id_col, dim, hash_name, False)
 
 
 def normalize_vectors(df: DataFrame, col: str = "embedding") -> DataFrame:
