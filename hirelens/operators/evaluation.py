@@ -167,15 +167,15 @@ def relevant_jobs(interactions: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
-def truth_set_metrics(top: DataFrame, relevant: DataFrame, k: int = 20) -> DataFrame:
-    """Per user: recall, NDCG and MRR against the full relevant set.
+def truth_set_metrics(top: DataFrame, relevant: DataFrame, k: int = 20, lists: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """Per user, or per list of a user: recall, NDCG and MRR against the full relevant set.
 
     Denominators count relevant jobs whether retrieved or not.  Users without
     a list (not eligible) or without relevant jobs are skipped.
     """
     rel_sizes = relevant.groupBy("user_id").agg(F.count("*").alias("relevant"))
     hits = top.join(relevant.withColumn("_rel", F.lit(True)), ["user_id", "job_id"], "left")
-    per = hits.groupBy("user_id").agg(
+    per = hits.groupBy(*lists).agg(
         F.count_if(F.col("_rel").isNotNull() & (F.col("rank") <= k)).alias("hits"),
         F.sum(F.when(F.col("_rel").isNotNull() & (F.col("rank") <= k), 1.0 / F.log2(F.col("rank") + 1.0))
               .otherwise(0.0)).alias("dcg"),
@@ -188,7 +188,7 @@ def truth_set_metrics(top: DataFrame, relevant: DataFrame, k: int = 20) -> DataF
         lambda acc, i: acc + 1.0 / F.log2(i.cast("double") + 1.0),
     )
     return joined.select(
-        "user_id",
+        *lists,
         F.col("relevant").cast("long").alias("relevant"),
         (F.col("hits") / F.col("relevant")).alias("recall"),
         (F.col("dcg") / ideal).alias("ndcg"),

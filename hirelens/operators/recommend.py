@@ -30,29 +30,40 @@ def job_index(job_snaps: DataFrame, dim: int = 384, hash_name: str = "md5") -> D
     return retrieval.hash_embed(retrieval.job_documents(active), "job_id", dim, hash_name)
 
 
+def query_documents(t: Tables, cand_snaps: DataFrame) -> DataFrame:
+    """``user_id, text`` of eligible users' profiles."""
+    eligible = snapshots.eligible_candidates(t.users, t.candidate_target_roles, t.candidate_skills, t.skills)
+    return retrieval.candidate_documents(cand_snaps.join(eligible.select("user_id"), "user_id", "left_semi"))
+
+
 def query_vectors(t: Tables, cand_snaps: DataFrame, dim: int = 384, hash_name: str = "md5") -> DataFrame:
     """``user_id, embedding`` for eligible users' profile documents."""
-    eligible = snapshots.eligible_candidates(t.users, t.candidate_target_roles, t.candidate_skills, t.skills)
-    queries = cand_snaps.join(eligible.select("user_id"), "user_id", "left_semi")
-    return retrieval.hash_embed(retrieval.candidate_documents(queries), "user_id", dim, hash_name)
+    return retrieval.hash_embed(query_documents(t, cand_snaps), "user_id", dim, hash_name)
 
 
 def retrieve_top_jobs(t: Tables, k: int = 200, dim: int = 384, hash_name: str = "md5",
-                      block_rows: int = 2048) -> Retrieval:
+                      block_rows: int = 2048, jobs: DataFrame | None = None, users: DataFrame | None = None,
+                      index: DataFrame | None = None) -> Retrieval:
     """Exact cosine top-k active jobs for every eligible user's profile vector.
 
+    ``jobs`` replaces the folder's catalog, ``users(user_id)`` narrows the queries, and
+    ``index(job_id, embedding)`` gives stored vectors of the active jobs, which are then not embedded again.
+
     Two scalar counts are taken first: active jobs (exact, it bounds k) and
     users (an upper bound on queries, it only sizes the blocks).
     """
     cand = snapshots.candidate_snapshots(
         t.users, t.candidate_profiles, t.candidate_target_roles, t.candidate_skills, t.skills
     )
-    jobs = snapshots.job_snapshots(t.jobs, t.job_skills, t.skills)
-    n_active = t.jobs.where(F.col("is_active")).count()
+    catalog = t.jobs if jobs is None else jobs
+    jobs = snapshots.job_snapshots(catalog, t.job_skills, t.skills)
+    items = job_index(jobs, dim, hash_name) if index is None else index.select("job_id", "embedding")
+    n_active = (catalog.where(F.col("is_active")) if index is None else index).count()
     n_users = t.users.count()
+    asking = cand if users is None else cand.join(users, "user_id", "left_semi")
     top = retrieval.top_k_similar(
-        query_vectors(t, cand, dim, hash_name),
-        job_index(jobs, dim, hash_name),
+        query_vectors(t, asking, dim, hash_name),
+        items,
         k,
         n_items=n_active,
         n_queries=n_users,
@@ -63,13 +74,13 @@ def retrieve_top_jobs(t: Tables, k: int = 200, dim: int = 384, hash_name: str =
 
 
 def recommend_content(t: Tables, as_of, limit: int = 20, k: int = 200, dim: int = 384,
-                      hash_name: str = "md5") -> DataFrame:
+                      hash_name: str = "md5", index: DataFrame | None = None) -> DataFrame:
     """Top ``limit`` active jobs per eligible user, by content score, with reasons.
 
     One row per (user_id, position): job_id, unrounded score, match_reasons,
     candidate_count and the model and retrieval versions.
     """
-    r = retrieve_top_jobs(t, k, dim, hash_name)
+    r = retrieve_top_jobs(t, k, dim, hash_name, index=index)
     pairs = r.top.select(
         "user_id",
         "job_id",

@@ -123,11 +123,15 @@ def _block_count(n: int, block_rows: int) -> int:
     return max(1, int(math.ceil(max(n, 1) / block_rows)))
 
 
-# Largest item matrix (float32 bytes) that the exact top-k ships to every
+# Largest item matrix (bytes) that the exact top-k ships to every
 # executor as a broadcast; a 100,000-job catalog at 384 dimensions is 154 MB.
 MAX_BROADCAST_ITEM_BYTES = 256 * 1024 * 1024
 
 
+def _value_bytes(vectors: DataFrame, col: str) -> int:
+    return 8 if vectors.schema[col].dataType.elementType == T.DoubleType() else 4
+
+
 def _rank_rows(scores: np.ndarray, kk: int) -> np.ndarray:
     """Column order of the top ``kk`` per row: rounded score descending, then column (id) ascending."""
     return np.argsort(-np.round(scores, 9), axis=1, kind="stable")[:, :kk]
@@ -145,9 +149,9 @@ def broadcast_top_k(
 ) -> DataFrame:
     """Exact top-k against an item matrix broadcast to the executors.
 
-    Only for item sets whose float32 matrix is at most
+    Only for item sets whose matrix is at most
     ``MAX_BROADCAST_ITEM_BYTES`` (checked by the caller from the exact item
-    count).  Queries stay where they are: each Arrow batch is scored in chunks
+    count); double vectors stay doubles.  Queries stay where they are: each Arrow batch is scored in chunks
     with a float32 matrix product, every item within 1e-4 of a row's k-th
     float32 score is rescored in float64, and the final order is the rounded
     float64 score, then the smallest item id, the same rule as the blocked
@@ -157,8 +161,8 @@ def broadcast_top_k(
     pdf = items.select(F.col(item_col).alias("iid"), F.col(vector_col).alias("iv")).toPandas()
     pdf = pdf.sort_values("iid", kind="stable")
     ids = pdf["iid"].to_numpy(dtype=np.int64)
-    mat = np.vstack([np.asarray(v, dtype=np.float32) for v in pdf["iv"]]) if len(pdf) else np.zeros((0, 1),
-                                                                                                      np.float32)
+    kind = np.float64 if _value_bytes(items, vector_col) == 8 else np.float32
+    mat = np.vstack([np.asarray(v, dtype=kind) for v in pdf["iv"]]) if len(pdf) else np.zeros((0, 1), kind)
     spark = queries.sparkSession
     bc = spark.sparkContext.broadcast((ids, mat))
     schema = T.StructType([
@@ -168,7 +172,8 @@ def broadcast_top_k(
     rows_per_chunk = max(1, chunk_bytes // max(1, 4 * mat.shape[0]))
 
     def score(batches):
-        item_ids, m32 = bc.value
+        item_ids, stored = bc.value
+        m32 = stored.astype(np.float32, copy=False)
         for pdf_q in batches:
             for start in range(0, len(pdf_q), rows_per_chunk):
                 chunk = pdf_q.iloc[start:start + rows_per_chunk]
@@ -178,7 +183,7 @@ def broadcast_top_k(
                 out_q, out_i, out_s, out_r = [], [], [], []
                 for r in range(len(chunk)):
                     cand = np.nonzero(s32[r] >= kth[r] - 1e-4)[0]
-                    exact = m32[cand].astype(np.float64) @ q64[r]
+                    exact = stored[cand].astype(np.float64) @ q64[r]
                     order = _rank_rows(exact[None, :], k)[0]
                     out_q.append(np.full(len(order), chunk["qid"].iat[r], dtype=np.int64))
                     out_i.append(item_ids[cand[order]])
@@ -227,7 +232,7 @@ def top_k_similar(
         )
         return queries.sparkSession.createDataFrame([], schema)
     k = max(1, min(int(k), int(n_items)))
-    if dim is not None and n_items * dim * 4 <= MAX_BROADCAST_ITEM_BYTES:
+    if dim is not None and n_items * dim * _value_bytes(items, vector_col) <= MAX_BROADCAST_ITEM_BYTES:
         return broadcast_top_k(queries, items, k, n_items, query_col, item_col, vector_col)
     bi = _block_count(n_items, block_rows)
     bq = _block_count(n_queries, block_rows)
@@ -467,6 +472,31 @@ def _exact_sample(sample: DataFrame, assigned: DataFrame, k: int, n_items: int)
 # pretrained encoders
 
 
+TOKEN_DIM = 64
+
+
+def usable_tokens(encoder: DataFrame, dim: int = TOKEN_DIM) -> DataFrame:
+    """``token, vector`` of the encoder's rows that have exactly ``dim`` finite values."""
+    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
+    return encoder.where((F.size("vector") == dim) & finite).select("token", "vector")
+
+
+def token_embed(docs: DataFrame, id_col: str, encoder: DataFrame, dim: int = TOKEN_DIM) -> DataFrame:
+    """``id, embedding array<double>``: the sum of the vectors of a text's tokens, at unit length.
+
+    Every occurrence counts; tokens that the encoder lacks are ignored, and a text without known
+    ones gives zeros. The sums combine before the shuffle, so one row a document leaves a task.
+    """
+    words = docs.select(id_col, F.explode_outer(tokens(F.col("text"))).alias("token"))
+    known = words.join(encoder.select("token", "vector"), "token", "left")
+    value = [F.get("vector", F.lit(i)).cast("double") for i in range(dim)]
+    sums = known.groupBy(id_col).agg(*[F.coalesce(F.sum(v), F.lit(0.0)).alias(f"_{i}") for i, v in enumerate(value)])
+    raw = sums.select(id_col, F.array(*[f"_{i}" for i in range(dim)]).alias("embedding"))
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
+    raw = raw.select(id_col, "embedding", norm.alias("_norm"))
+    return raw.select(id_col, F.when(F.col("_norm") > 0, F.transform("embedding", lambda x: x / F.col("_norm"))).otherwise(F.col("embedding")).alias("embedding"))
+
+
 class EncoderUnavailable(RuntimeError):
     """The requested text encoder cannot be loaded in this environment."""
 
@@ -488,7 +518,7 @@ class SentenceEncoder:
         except ImportError as exc:
             raise EncoderUnavailable(f"sentence_transformers is not installed: {exc}") from exc
         try:
-            model = SentenceTransformer(self.name)
+            model = SentenceTransformer(self.name, local_files_only=True)  # no downloads on the executors
         except Exception as exc:  # weights missing or unreadable
             raise EncoderUnavailable(f"cannot load encoder {self.name!r}: {exc}") from exc
         return lambda texts: np.asarray(model.encode(list(texts), normalize_embeddings=True), dtype=np.float32)

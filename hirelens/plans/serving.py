@@ -6,12 +6,14 @@ per service table, plus keyword parameters with defaults.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.operators import evaluation, retrieval, serving_log, snapshots
-from hirelens.operators.recommend import job_index, query_vectors, recommend_content
+from hirelens.operators.recommend import job_index, query_documents, query_vectors, recommend_content
 from hirelens.operators.recommend import retrieve_top_jobs as _retrieve
 from hirelens.plans.analytics import CANDIDATE_DOCUMENTS_SQL, JOB_DOCUMENTS_SQL
 from hirelens.plans.profiles import ELIGIBLE_CANDIDATES_SQL
@@ -24,9 +26,14 @@ DEFAULT_AS_OF = "2026-04-06 00:00:00"
 
 
 def recommend_all_users(spark: SparkSession, path: str, as_of: str = DEFAULT_AS_OF,
-                        limit: int = 20) -> DataFrame:
-    """Top ``limit`` jobs with scores and reasons for every eligible user, content-scored."""
-    recs = recommend_content(Tables(spark, path), as_of, limit)
+                        limit: int = 20, index_dir: str | None = None) -> DataFrame:
+    """Top ``limit`` jobs with scores and reasons for every eligible user, content-scored.
+
+    With ``index_dir``, the folder of an index by ``build_job_index`` or ``refresh_job_index`` with
+    default parameters, the jobs' vectors are read from there and none is computed.
+    """
+    index = spark.read.parquet(f"{index_dir}/vectors.parquet") if index_dir else None
+    recs = recommend_content(Tables(spark, path), as_of, limit, index=index)
     return recs.select(
         "user_id", "position", "job_id", "score", "match_reasons",
         "candidate_count", "model_version", "retrieval_version",
@@ -38,7 +45,8 @@ def retrieve_top_jobs(spark: SparkSession, path: str, k: int = 200) -> DataFrame
     return _retrieve(Tables(spark, path), k).top
 
 
-def _index_manifest(spark: SparkSession, index_dir: str):
+def index_manifest(spark: SparkSession, index_dir: str):
+    """The manifest of a stored index, or None where there is none."""
     try:
         rows = spark.read.json(f"{index_dir}/manifest.json").collect()
     except AnalysisException as error:
@@ -48,6 +56,26 @@ def _index_manifest(spark: SparkSession, index_dir: str):
     return rows[0] if rows else None
 
 
+def write_index(vectors: DataFrame, index_dir: str, encoder: str, dim: int) -> DataFrame:
+    """Store ``vectors`` with a one-row manifest (encoder, dim, count, retrieval version), and read them back."""
+    spark = vectors.sparkSession
+    vectors.write.mode("overwrite").parquet(f"{index_dir}/vectors.parquet")
+    written = spark.read.parquet(f"{index_dir}/vectors.parquet")
+    written.agg(F.count("*").alias("count")).select(
+        F.lit(encoder).alias("encoder"), F.lit(dim).alias("dim"), "count",
+        F.lit(RETRIEVAL_VERSION).alias("retrieval_version"),
+    ).coalesce(1).write.mode("overwrite").json(f"{index_dir}/manifest.json")
+    return written
+
+
+def _stored_index(spark: SparkSession, index_dir: str, encoder: str, dim: int) -> DataFrame | None:
+    """The stored vectors, if their manifest names this encoder and dimension."""
+    stored = index_manifest(spark, index_dir)
+    if stored is None or stored["encoder"] != encoder or int(stored["dim"]) != dim:
+        return None
+    return spark.read.parquet(f"{index_dir}/vectors.parquet")
+
+
 def build_job_index(spark: SparkSession, path: str, dim: int = 384, encoder: str = "hashing",
                     index_dir: str | None = None) -> DataFrame:
     """Vectors of every active job's document, stored with a manifest for retrieval.
@@ -63,21 +91,43 @@ def build_job_index(spark: SparkSession, path: str, dim: int = 384, encoder: str
     if encoder not in hashes:
         raise ValueError(f"unknown encoder {encoder!r}; choose one of {sorted(hashes)}")
     index_dir = index_dir or scratch_dir(spark, "job-index")
-    stored = _index_manifest(spark, index_dir)
-    if stored is not None and stored["encoder"] == encoder and int(stored["dim"]) == dim:
-        return spark.read.parquet(f"{index_dir}/vectors.parquet")
+    stored = _stored_index(spark, index_dir, encoder, dim)
+    if stored is not None:
+        return stored
     t = Tables(spark, path)
     jobs = snapshots.job_snapshots(t.jobs, t.job_skills, t.skills)
     vectors = job_index(jobs, dim, hashes[encoder]).select(
         "job_id", "embedding", F.lit(encoder).alias("encoder"), F.lit(dim).cast("int").alias("dim")
     )
-    vectors.write.mode("overwrite").parquet(f"{index_dir}/vectors.parquet")
-    written = spark.read.parquet(f"{index_dir}/vectors.parquet")
-    written.agg(F.count("*").alias("count")).select(
-        F.lit(encoder).alias("encoder"), F.lit(dim).alias("dim"), "count",
-        F.lit(RETRIEVAL_VERSION).alias("retrieval_version"),
-    ).coalesce(1).write.mode("overwrite").json(f"{index_dir}/manifest.json")
-    return written
+    return write_index(vectors, index_dir, encoder, dim)
+
+
+def _token_encoder(t: Tables) -> tuple[str, int, Callable[[DataFrame, str], DataFrame]]:
+    """Name, dimension and embedding function: the stored token vectors, or hashing when none counts."""
+    known = retrieval.usable_tokens(t.encoder_tokens)
+    if known.isEmpty():
+        return "hashing", 384, retrieval.hash_embed
+    return "tokens", retrieval.TOKEN_DIM, lambda docs, id_col: retrieval.token_embed(docs, id_col, known)
+
+
+def retrieve_with_encoder(spark: SparkSession, path: str, k: int = 200, index_dir: str | None = None) -> DataFrame:
+    """Top ``k`` active jobs of every eligible user by the stored text encoder, from stored job vectors.
+
+    The job vectors and their manifest go to ``index_dir``, or a new folder under the checkpoint
+    folder, and are reused when encoder and dimension match. If no row of ``encoder_tokens`` is
+    usable, jobs and profiles are both hashed.
+    """
+    t = Tables(spark, path)
+    name, dim, embed = _token_encoder(t)
+    index_dir = index_dir or scratch_dir(spark, "encoder-index")
+    items = _stored_index(spark, index_dir, name, dim)
+    if items is None:
+        jobs = snapshots.job_snapshots(t.jobs, t.job_skills, t.skills).where("is_active")
+        items = write_index(embed(retrieval.job_documents(jobs), "job_id"), index_dir, name, dim)
+    cand = snapshots.candidate_snapshots(t.users, t.candidate_profiles, t.candidate_target_roles, t.candidate_skills, t.skills)
+    queries = embed(query_documents(t, cand), "user_id")
+    top = retrieval.top_k_similar(queries, items, k, n_items=items.count(), n_queries=t.users.count(), dim=dim)
+    return top.select("user_id", "rank", "job_id", "score", F.lit(name).alias("encoder"))
 
 
 def approx_top_jobs(spark: SparkSession, path: str, k: int = 200) -> DataFrame:
@@ -94,13 +144,14 @@ def approx_top_jobs(spark: SparkSession, path: str, k: int = 200) -> DataFrame:
 def model_embed(spark: SparkSession, path: str, encoder=None, batch_size: int = 64) -> DataFrame:
     """Job documents embedded by a pretrained encoder, or hashed when it cannot load.
 
-    ``encoder`` is any object with ``name``, ``dim`` and ``load()`` (see
-    ``SentenceEncoder`` and ``OnnxEncoder``); the default asks for a small
-    public sentence encoder by name.
+    The default encoder is the folder's ``encoder_tokens``, joined and summed in Spark. ``encoder``
+    can be any object with ``name``, ``dim`` and ``load()`` (see ``SentenceEncoder`` and ``OnnxEncoder``).
     """
-    encoder = encoder or retrieval.SentenceEncoder("sentence-transformers/all-MiniLM-L6-v2", 384)
     t = Tables(spark, path)
     docs = retrieval.job_documents(snapshots.job_snapshots(t.jobs, t.job_skills, t.skills))
+    if encoder is None:
+        name, _, embed = _token_encoder(t)
+        return embed(docs, "job_id").withColumn("encoder", F.lit(name))
     return retrieval.model_embed(docs, "job_id", encoder, batch_size, fallback_dim=encoder.dim)
 
 
@@ -164,6 +215,26 @@ def evaluate_retrieval(spark: SparkSession, path: str) -> DataFrame:
     n_active = t.jobs.where(F.col("is_active")).count()
     return evaluation.evaluate_retrieval(r.top, _relevant(t), t.candidate_profiles, t.jobs, n_active)
 
+
+def evaluate_retrieval_cases(spark: SparkSession, path: str, k: int = 200) -> DataFrame:
+    """Retrieval quality, coverage and diversity on stored test profiles that name the postings to find.
+
+    Postings are named by external id; unknown, inactive and repeated ones add nothing, and a
+    case without any is skipped.
+    """
+    t = Tables(spark, path)
+    active = t.jobs.where("is_active")
+    cases = t.evaluation_cases.withColumnRenamed("case_id", "user_id")
+    wanted = cases.select("user_id", F.explode("relevant_external_ids").alias("external_id")).distinct()
+    relevant = wanted.join(active.select("external_id", "job_id"), "external_id").select("user_id", "job_id").distinct()
+    asked = cases.join(relevant, "user_id", "left_semi")
+    items = job_index(snapshots.job_snapshots(t.jobs, t.job_skills, t.skills))
+    queries = retrieval.hash_embed(retrieval.candidate_documents(asked), "user_id")
+    n_active = active.count()
+    top = retrieval.top_k_similar(queries, items, k, n_active, cases.count(), dim=384)
+    return evaluation.evaluate_retrieval(top, relevant, asked.select("user_id", "remote_preference"), t.jobs, n_active)
+
+
 # -- reference SQL ------------------------------------------------------------
 # DuckDB statements over the service tables registered as views under their
 # names; each states what the query of the same name returns with its default

@@ -152,6 +152,18 @@ TABLES: dict[str, T.StructType] = {
         ("nodes", T.ArrayType(RANKER_NODE, True)),
         ("created_at", TS),
     ),
+    "encoder_tokens": _schema(
+        ("token_id", L), ("token", S), ("vector", T.ArrayType(T.FloatType(), True))
+    ),
+    "evaluation_cases": _schema(
+        ("case_id", L),
+        ("target_roles", T.ArrayType(S, True)),
+        ("skills", T.ArrayType(S, True)),
+        ("years_experience", D),
+        ("location", S),
+        ("remote_preference", S),
+        ("relevant_external_ids", T.ArrayType(S, True)),
+    ),
 }
 
 PROFILE_SCALARS = [
