@@ -16,12 +16,13 @@ from hirelens.session import checkpoint_dir
 BANDS, BAND_ROWS = 32, 6  # at a similarity of 0.85 a pair shares no band once in 4 million
 REGISTERS = BANDS * BAND_ROWS
 MANTISSA_BITS = 10
-HUBS = 8
+HUBS = 8  # members of a bucket from which each node's next candidate is taken
+PASSES = 3
 PARITY_WORDS = 4  # 64 bits each
 # Chance that two unequal minima give the same register: same leading-zero count (about 1/3) and mantissa.
 COLLISION = 1 / 3 / 2**MANTISSA_BITS
 _PROBES = np.argsort(np.random.default_rng(5).random((REGISTERS, REGISTERS)), axis=1)
-_SIGNATURE = "doc_id long, node long, n_shingles long, registers binary, bands array<long>, bits array<long>, parity array<long>"
+_SIGNATURE = "doc_id long, text_hash long, node long, n_shingles long, registers binary, bands array<long>, bits array<long>, parity array<long>"
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +105,7 @@ def _signatures(size: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("text_hash"),
                     pa.array(node.view(np.int64)),
                     pa.array(counts.astype(np.int64)),
                     pa.array([r.tobytes() for r in registers], pa.binary()),
@@ -111,7 +113,7 @@ def _signatures(size: int):
                     pa.ListArray.from_arrays(np.arange(0, n * 3 + 1, 3, dtype=np.int32), np.packbits(registers & 1, axis=1).view(np.int64).ravel()),
                     pa.ListArray.from_arrays(np.arange(0, (n + 1) * PARITY_WORDS, PARITY_WORDS, dtype=np.int32), parity_bits(documents, hashes, n).ravel()),
                 ],
-                names=["doc_id", "node", "n_shingles", "registers", "bands", "bits", "parity"],
+                names=["doc_id", "text_hash", "node", "n_shingles", "registers", "bands", "bits", "parity"],
             )
 
     return run
@@ -172,14 +174,20 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     A row without doc_id counts as a copy of its text's other rows, names no component, and is
     compared with no different text; it is kept when no row with an id has its set.
 
-    Every band bucket first compares its members with its least node, then with ``HUBS`` others.
-    Members that stay in different components are at last compared across those components, so
-    groups of near copies give a few pairs per member and no link is missed in any bucket.
+    Nodes are first compared with the least node of a bucket they share. In each of ``PASSES`` more
+    passes, every node gets one new candidate of another component, the one whose registers agree
+    best. Members that are still in different components are at last compared across those
+    components, so groups of near copies give a few pairs per member and no link is missed in any bucket.
     """
+    return _components(docs, shingle_words, percent).drop("text_hash")
+
+
+def _components(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The result of ``near_duplicate_components`` with each row's ``text_hash``."""
     spark = docs.sparkSession
     checkpoint_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signatures = docs.mapInArrow(_signatures(shingle_words), _SIGNATURE).checkpoint()
+    signatures = docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_signatures(shingle_words), _SIGNATURE).checkpoint()
     filled = signatures.where("n_shingles > 0")
     least = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     classes = filled.join(least, ["node", "doc_id"]).dropDuplicates(["node"]).checkpoint()
@@ -212,14 +220,20 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     possible = differing("parity", PARITY_WORDS) * (100 + percent) <= (F.col("n") + F.col("hub_n")) * (100 - percent)
     possible &= (differing("bits", 3) <= most) | (F.least("n", "hub_n") < REGISTERS)
 
-    # Then with a few more members of each open bucket, and last with all of the other components.
-    for hubs in (HUBS, None):
+    # Then each node with its best candidate, a few times, and last with all of the other components.
+    for hubs in (*[HUBS] * PASSES, None):
         members = apart().join(classes.select(F.col("node").alias("a"), "bits", "parity", F.col("n_shingles").alias("n")), "a").checkpoint()
+        if members.isEmpty():
+            break
         other = members.select("band", F.struct(F.col("a").alias("b"), F.col("own").alias("other"), F.col("bits").alias("hub_bits"), F.col("parity").alias("hub_parity"), F.col("n").alias("hub_n")).alias("hub"))
         if hubs:
             other = other.groupBy("band", F.pmod(F.xxhash64("hub.b"), F.lit(hubs))).agg(F.min("hub").alias("hub"))
         pairs = members.join(other.select("band", "hub.*"), "band").where("own != other" if hubs else "own < other").where(possible)
-        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(compared, ["a", "b"], "left_anti").checkpoint()
+        pairs = pairs.select(F.col("a").alias("node"), F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), differing("bits", 3).alias("gap"))
+        pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        if hubs:
+            pairs = pairs.groupBy("node").agg(F.min(F.struct("gap", "a", "b")).alias("best")).select("best.a", "best.b")
+        pairs = pairs.select("a", "b").distinct().checkpoint()
         links = links.union(_similar(docs, classes, pairs, shingle_words, percent))
         compared = compared.union(pairs)
         names = connected_components(links)
@@ -227,15 +241,16 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     ids = named(classes.select("node", "doc_id"))
     components = ids.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     ids = ids.join(components, "component").select("node", "component_id")
-    out = signatures.select("doc_id", "node", "n_shingles").join(ids, "node", "left")
+    out = signatures.select("doc_id", "text_hash", "node", "n_shingles").join(ids, "node", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    out = out.select("doc_id", "n_shingles", component.alias("component_id"))
+    out = out.select("doc_id", "n_shingles", component.alias("component_id"), "text_hash")
     return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates; rows repeated whole stay once."""
-    found = near_duplicate_components(docs, shingle_words, percent)
-    dropped = found.where(~F.col("kept")).select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    return kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    found = _components(docs, shingle_words, percent)
+    dropped = found.where(~F.col("kept")).select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_dropped")).distinct()
+    docs = docs.withColumn("_text", F.xxhash64("text"))
+    kept = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_text") == F.col("_dropped")), "left_anti")
+    return kept.dropDuplicates(["doc_id", "_text"]).drop("_text")

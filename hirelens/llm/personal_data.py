@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.llm.samples import sample_texts
+
 from hirelens.llm.words import blocks
 
 KINDS = ("email", "ip", "card", "phone")
@@ -159,12 +161,11 @@ def _observations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Field:
-    """Fit each potential by its own counts over the pattern labels of ``sample`` documents.
+    """Fit each potential by its own counts over the pattern labels of up to ``sample`` documents.
 
     The ``MAX_SHAPES`` commonest token shapes get a potential; rarer ones count as unlabelled.
     """
-    order = F.xxhash64("text")
-    texts = docs.select("text").where("text IS NOT NULL").orderBy(order).limit(sample).repartition(8, "text")
+    texts = sample_texts(docs, sample).repartition(8, "text")
     counts = texts.mapInArrow(_observations, _PAIRS).groupBy("factor", "shape", "a", "b").count()
     top = counts.orderBy(F.desc("count"), "factor", "shape", "a", "b").limit(5 * MAX_SHAPES).collect()
     n = len(KINDS) + 1

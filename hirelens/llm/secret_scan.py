@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.llm.samples import sample_texts
+
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -70,18 +72,18 @@ def pattern_spans(text: Column) -> Column:
 
 def _bigrams(token: Column) -> Column:
     """Codes (first * 128 + second) of the token's neighbouring characters; the token is ASCII."""
-    places = F.sequence(F.lit(1), F.length(token) - 1)
-    return F.transform(places, lambda i: F.ascii(F.substring(token, i, F.lit(1))) * 128 + F.ascii(F.substring(token, i + 1, F.lit(1))))
+    letters, pairs = F.split(token, ""), F.greatest(F.length(token) - 1, F.lit(0))
+    return F.zip_with(F.slice(letters, 1, pairs), F.slice(letters, 2, pairs), lambda a, b: F.ascii(a) * 128 + F.ascii(b))
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> list[float]:
     """Log-likelihood ratio of each character pair, random string against ordinary identifier.
 
-    Labelled samples come from ``sample`` documents: what the patterns find is random, other
+    Labelled samples come from up to ``sample`` documents: what the patterns find is random, other
     tokens of eight characters or more are ordinary. Without any random string all its
     characters are taken as equally likely.
     """
-    texts = docs.select(F.col("text").alias("text")).where("text IS NOT NULL").orderBy(F.xxhash64("text")).limit(sample)
+    texts = sample_texts(docs, sample)
     secrets = F.transform(pattern_spans(F.col("text")), lambda s: F.col("text").substr((s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")))
     values = F.transform(secrets, lambda s: F.regexp_extract(s, r"([A-Za-z0-9+/_.=-]+)$", 1))
     words = F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]{8,}"), F.lit(0))

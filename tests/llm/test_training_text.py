@@ -83,6 +83,43 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(sets[i]), n, n == i) for i, n in enumerate(name)}
 
 
+def test_a_text_under_a_repeated_id_is_kept(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(20)) for x in "ab")
+    rows = spark.createDataFrame([(3, a), (5, a), (5, b), (None, a), (None, "c")], "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates.drop_near_duplicates(rows).collect()} == {(3, a), (5, b), (None, "c")}
+
+
+def test_compared_pairs_grow_in_step_with_a_group_of_near_copies(spark, monkeypatch):
+    compared = []
+    similar = near_duplicates._similar
+
+    def counted(docs, classes, pairs, *rest):
+        compared[-1] += pairs.count()
+        return similar(docs, classes, pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_similar", counted)
+    rng = random.Random(6)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+    for size in (60, 240):
+        rows = []
+        for i in range(size):
+            words = list(base)
+            for _ in range(2):
+                words[rng.randrange(200)] = f"x{rng.randrange(10**6)}"
+            rows.append((i, " ".join(words)))
+        compared.append(0)
+        found = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert {r["component_id"] for r in found.collect()} == {0}
+    assert compared[1] <= 5 * compared[0], compared
+
+
+def test_a_very_long_token_is_scored_in_step_with_its_length(spark):
+    token = "Ab3" * 100_000  # made up; embedded images are as long
+    pairs = spark.createDataFrame([(token,), ("xy",), ("x",)], "t string").select(secret_scan._bigrams(F.col("t")).alias("p")).collect()
+    codes = [ord(a) * 128 + ord(b) for a, b in zip("Ab3", "b3A")]
+    assert pairs[0]["p"] == (codes * 100_000)[:-1] and pairs[1]["p"] == [ord("x") * 128 + ord("y")] and pairs[2]["p"] == []
+
+
 def test_near_duplicates_of_no_rows(docs):
     assert near_duplicates.drop_near_duplicates(docs.where("doc_id < 0")).count() == 0
 
