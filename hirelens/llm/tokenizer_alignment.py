@@ -28,6 +28,9 @@ from hirelens.session import scratch_dir
 PIECE = 256  # ends merged by one piece
 DIRECT_LINKS = 1024  # groups with more links are counted by distinct ids
 CACHED_WORDS = 600_000
+SHORT = 100  # characters
+# How byte-level tokenizers cut a text before merging: contractions, letters, digits, other signs, spaces.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PAIR_BITS = 20  # vocabularies of up to a million ids
 
 
@@ -76,6 +79,7 @@ class TokenizerPair:
 
     def __init__(self, json_text: str, model: bytes):
         import sentencepiece
+        import tiktoken
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallel workers
@@ -84,6 +88,8 @@ class TokenizerPair:
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         letters = _byte_level()
         self.a_bytes = {i: bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode() for token, i in self.a.get_vocab().items()}
+        ordinary = {self.a_bytes[i]: i for i in json.loads(json_text)["model"]["vocab"].values()}  # ids rank the merges
+        self.short = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ordinary, special_tokens={})
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError("the SentencePiece model has pieces that span several words")
@@ -119,7 +125,9 @@ class TokenizerPair:
         self.restored = np.append(self.restored, restored)
 
     def _encode_a(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
+        """Short ASCII words go to the faster library, which gives the same ids; Unicode classes may differ beyond."""
+        others = iter(self.a.encode_batch_fast([w for w in words if len(w) > SHORT or not w.isascii()], add_special_tokens=False))
+        return [self.short.encode_ordinary(w) if len(w) <= SHORT and w.isascii() else next(others).ids for w in words]
 
     def _encode_b(self, words: list[str]) -> list[list[int]]:
         return self.b.encode([w[1:] for w in words], num_threads=1)
