@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 WINDOW = 8  # words of a template window
 LITERAL_WORDS = 5  # of them, words that aren't placeholders
-LEAST_WINDOWS = 3  # windows of an item that a document must share: ten words in a row
+LEAST_SHARE = 0.5  # of an item's windows, that a passage must share
 # Scripts written without spaces: each character, with its marks, counts as a word.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\x{30FC}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]\p{M}*"
 PUNCTUATION = r"""[.,;:!?…"'“”‘’«»()\[\]{}。、，；：！？「」『』（）《》]"""
@@ -37,10 +38,23 @@ def _windows(words: Column) -> Column:
     return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, F.lit(WINDOW)))))
 
 
-def _slots(words: Column, place: Column, raw: Column) -> Column:
-    """The original words at the placeholders of the window at ``place`` (from 0)."""
-    both = F.arrays_zip(F.slice(words, place + 1, F.lit(WINDOW)).alias("word"), F.slice(raw, place + 1, F.lit(WINDOW)).alias("own"))
-    return F.transform(F.filter(both, lambda x: x["word"].isin("<name>", "<number>", "<unit>")), lambda x: F.regexp_replace(x["own"], r"[.,;:!?]+$", ""))
+def _compared(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with the item's windows that the passage shares (``held``) and their values there (``slots``).
+
+    ``pairs(words, raw, passage, shift)``: ``passage`` holds the document's ``word`` and ``own`` spelling
+    from the item's word ``shift`` on.
+    """
+    bare = lambda word: F.regexp_replace(word, r"[.,;:!?]+$", "")
+    there = lambda i: F.get("passage", i - F.col("shift"))
+    cell = lambda word, i: F.struct(
+        F.coalesce(there(i)["word"] == word, F.lit(False)).alias("same"),
+        F.when(word.isin("<name>", "<number>", "<unit>"), F.struct(bare(F.get("raw", i)).alias("item"), bare(there(i)["own"]).alias("own"))).alias("slot"),
+    )
+    cells = pairs.withColumn("cells", F.transform("words", cell))
+    starts = F.sequence(F.lit(0), F.size("cells") - WINDOW)
+    cells = cells.withColumn("held", F.filter(starts, lambda i: F.forall(F.slice("cells", i + 1, F.lit(WINDOW)), lambda c: c["same"])))
+    slots = F.flatten(F.transform("held", lambda i: F.slice("cells", i + 1, F.lit(WINDOW))["slot"]))
+    return cells.withColumn("slots", F.array_distinct(F.filter(slots, lambda s: s.isNotNull())))
 
 
 def _exact_words(text: Column) -> Column:
@@ -79,38 +93,60 @@ def _whole_items(docs: DataFrame, items: DataFrame) -> DataFrame | None:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, n_windows, item_windows, verbatim) for each document that holds an item.
 
-    ``docs(doc_id, text)``, ``benchmark(item_id, text)``. Windows of ``WINDOW`` template words are
-    joined by hash. A window counts if its slots are consistent: equal values of the item stand
-    for equal values of the document, and different ones for different ones. A document holds
-    an item if it shares ``LEAST_WINDOWS`` of its windows, or all of a shorter item's.
-    ``verbatim`` tells that all those slots have the item's own values. Items without a window of
-    ``LITERAL_WORDS`` plain words (short ones, lists of numbers, scripts without spaces) are found
+    ``docs(doc_id, text)``, ``benchmark(item_id, text)``. Windows of ``WINDOW`` template words, at
+    least ``LITERAL_WORDS`` of them plain, are joined by hash and give the places where an item may
+    stand. There the whole item is compared: a document holds it if one passage shares
+    ``LEAST_SHARE`` of the item's windows, so a common opening is no leak, and if one mapping of
+    values holds for all of them: equal values of the item stand for equal values of the document,
+    and different ones for different ones. A passage may have up to ``WINDOW`` words put in or left out.
+    ``verbatim`` tells that all values are the item's own.
+
+    Items without a plain window (short ones, lists of numbers, scripts without spaces) are found
     verbatim only, and count as one window; an item of one word is in every document that has the
-    word. Rows without an id or text are never found. Repeated rows count once.
+    word. Rows without an id or text are never found. Repeated rows count once, and rows that share
+    an id are compared each by itself. Texts of any length are read whole: a long one costs time in
+    step with its length, and its words are gathered once for all its passages.
     """
-    given = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL")
-    items = given.select("item_id", template(F.col("text")).alias("words"), F.split(_spaced(F.col("text")), " ").alias("raw")).dropDuplicates(["item_id"])
-    items = items.select("item_id", "words", "raw", F.posexplode(_windows(F.col("words"))).alias("item_place", "window"))
+    given = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").dropDuplicates(["item_id"]).select("item_id", "text")
+    items = given.select("item_id", template(F.col("text")).alias("words"), F.split(_spaced(F.col("text")), " ").alias("raw"))
+    windows = items.select("item_id", "words", F.posexplode(_windows(F.col("words"))).alias("item_place", "window"))
     plain = F.size(F.filter(F.slice("words", F.col("item_place") + 1, F.lit(WINDOW)), lambda w: ~w.startswith("<")))
-    items = items.where(plain >= LITERAL_WORDS).select("item_id", "item_place", "window", _slots(F.col("words"), F.col("item_place"), F.col("raw")).alias("item_slots"))
-    sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_windows"))
-    small = items.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
-    words = docs.select("doc_id", template(F.col("text")).alias("words"))  # a column of its own: a lambda would compute it for each window
-    places = words.select("doc_id", F.posexplode(_windows(F.col("words"))).alias("place", "window"))
-    found = places.join(F.broadcast(items) if small else items, "window")
-
-    # Only windows with placeholders need the document's own words.
-    fixed = found.where(F.size("item_slots") == 0).select("doc_id", "item_id", "item_place", F.lit(True).alias("verbatim"))
-    slotted = found.where(F.size("item_slots") > 0)
-    own = slotted.join(docs.select("doc_id", "text"), "doc_id")
-    own = own.withColumn("slots", _slots(template(F.col("text")), F.col("place"), F.split(_spaced(F.col("text")), " ")))
-    pairs = F.size(F.array_distinct(F.arrays_zip("slots", "item_slots")))
-    same = (F.size(F.array_distinct("slots")) == pairs) & (F.size(F.array_distinct("item_slots")) == pairs)
-    own = own.where(same).select("doc_id", "item_id", "item_place", (F.col("slots") == F.col("item_slots")).alias("verbatim"))
-
-    shared = fixed.union(own).groupBy("doc_id", "item_id", "item_place").agg(F.max("verbatim").alias("verbatim"))
-    shared = shared.groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("n_windows"), F.min("verbatim").alias("verbatim"))
-    enough = F.col("n_windows") >= F.least(F.lit(LEAST_WINDOWS), "item_windows")
-    leaks = shared.join(sizes, "item_id").where(enough).select("doc_id", "item_id", "n_windows", "item_windows", "verbatim")
-    whole = _whole_items(docs, given.dropDuplicates(["item_id"]).join(sizes, "item_id", "left_anti"))
+    windows = windows.where(plain >= LITERAL_WORDS).select("item_id", "item_place", "window", F.size("words").alias("length"))
+    searched = windows.groupBy("item_id").agg(F.count(F.lit(1)).alias("plain_windows"))
+    small = windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
+    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("row"), "text")
+    words = docs.select("doc_id", "row", template(F.col("text")).alias("words"))  # a column of its own: a lambda would compute it for each window
+    places = words.select("doc_id", "row", F.posexplode(_windows(F.col("words"))).alias("place", "window"))
+    found = places.join(F.broadcast(windows) if small else windows, "window")
+
+    # Places whose windows with many placeholders, all taken as shared, still don't reach the share are out.
+    pair = ["doc_id", "row", "item_id"]
+    found = found.groupBy(*pair, "length", (F.col("place") - F.col("item_place")).alias("start")).agg(F.count(F.lit(1)).alias("n"))
+    near = W.partitionBy(*pair).orderBy("start")
+    apart = (F.col("start") - F.lag("start").over(near) > WINDOW).cast("int")
+    found = found.withColumn("apart", apart).withColumn("passage_no", F.sum(F.coalesce("apart", F.lit(0))).over(near))
+    found = found.withColumn("n", F.sum("n").over(W.partitionBy(*pair, "passage_no"))).join(searched, "item_id")
+    item_windows = F.col("length") - WINDOW + 1
+    found = found.where(F.col("n") + item_windows - F.col("plain_windows") >= LEAST_SHARE * item_windows)
+
+    # Each document's words are made once and cut into the passages to compare.
+    wanted = found.groupBy("doc_id", "row").agg(F.collect_list(F.struct("item_id", "start", "length", "passage_no")).alias("wanted"))
+    both = F.arrays_zip(template(F.col("text")).alias("word"), F.split(_spaced(F.col("text")), " ").alias("own"))
+    texts = docs.join(wanted, ["doc_id", "row"]).select("doc_id", "row", "wanted", both.alias("both"))
+    cut = lambda w: F.struct(
+        w["item_id"].alias("item_id"), w["start"].alias("start"), w["passage_no"].alias("passage_no"), F.greatest(-w["start"], F.lit(0)).alias("shift"),
+        F.slice("both", F.greatest(w["start"], F.lit(0)) + 1, w["length"] + F.least(w["start"], F.lit(0))).alias("passage"),
+    )
+    passages = texts.where(F.size("both") > 0).select("doc_id", "row", F.explode(F.transform("wanted", cut)).alias("p")).select("doc_id", "row", "p.*")
+    compared = _compared(passages.join(items, "item_id")).select(*pair, "start", "passage_no", "held", "slots", (F.size("words") - WINDOW + 1).alias("item_windows"))
+
+    # A passage counts as one stretch, or together with those a few words off where it was edited.
+    edited = compared.groupBy(*pair, "passage_no", "item_windows").agg(F.array_distinct(F.flatten(F.collect_list("held"))).alias("held"), F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
+    columns = ["doc_id", "item_id", "item_windows", "held", "slots"]
+    leaks = compared.select(columns).union(edited.select(columns)).where(F.size("held") >= LEAST_SHARE * F.col("item_windows"))
+    one_to_one = (F.size(F.array_distinct(F.col("slots")["item"])) == F.size("slots")) & (F.size(F.array_distinct(F.col("slots")["own"])) == F.size("slots"))
+    leaks = leaks.where(one_to_one).groupBy("doc_id", "item_id", "item_windows").agg(
+        F.max(F.size("held")).cast("long").alias("n_windows"), F.max(F.forall("slots", lambda s: s["item"] == s["own"])).alias("verbatim"))
+    leaks = leaks.select("doc_id", "item_id", "n_windows", F.col("item_windows").cast("long").alias("item_windows"), "verbatim")
+    whole = _whole_items(docs, given.join(searched, "item_id", "left_anti"))
     return leaks if whole is None else leaks.union(whole)

@@ -147,6 +147,15 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert (small == 1).mean() > 0.9
 
 
+def test_groups_stay_whole_when_every_row_has_a_copy(spark):
+    rows = spark.range(20_000).select("id", (F.col("id") % 10_000).alias("link"), F.lit("mine").alias("_cell"), F.lit(-1).alias("shard"))
+    out = sharding.balanced_shards(rows, F.col("link")).toPandas()
+    assert sorted(out.columns) == ["_cell", "id", "link", "shard", "slot"] and set(out["_cell"]) == {"mine"}
+    assert set(out.groupby("shard").size()) == {1250} and out.id.nunique() == 20_000
+    assert (out.groupby("link")["shard"].nunique() == 1).all()
+    assert sharding.balanced_shards(rows.limit(0), F.col("link")).count() == 0
+
+
 def test_personal_data_spreads_to_the_same_number_without_its_prefix(spark):
     # Invented numbers.
     rows = [(i, f"call +1 (555) 010-{1000 + i} now or write a{i}@b.example.org", None, None) for i in range(50)]
@@ -216,7 +225,26 @@ def test_benchmark_items_with_other_numbers(spark):
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "too short")], "item_id long, text string")
     found = {r.doc_id: r for r in benchmark_leaks.find_leaks(spark.createDataFrame(rows, DOCS), benchmark).collect()}
     assert found[1].verbatim and not found[2].verbatim and not {4, 5} & set(found)
-    assert 3 not in found or found[3].n_windows < found[1].n_windows
+    assert 3 not in found  # one value of the item stands for two
+
+
+def test_benchmark_items_count_as_a_whole(spark):
+    item = "Which of the following is the best description of the role of salt in bread made with yeast and flour at home"
+    steps = "add 5 apples to the red basket then add 7 apples to the red basket then add 9 apples to the red basket then stop"
+    other = "Which of the following is the best description of the role of a judge in an old court that hears only small cases"
+    texts = {
+        1: other,
+        2: item.replace("salt in", "plain sea salt in"),
+        3: "So: " + steps,
+        4: steps.replace("5", "1").replace("7", "2").replace("9", "3"),
+        6: " ".join(item.split()[6:]),
+        7: ("filler words come first " * 20_000) + steps + " " + item,
+    }
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in texts.items()] + [(1, item, None, None)], DOCS)
+    found = benchmark_leaks.find_leaks(docs, spark.createDataFrame([(1, item), (2, steps)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.verbatim) for r in found} == {(1, 1, True), (2, 1, True), (3, 2, True), (4, 2, False), (6, 1, True), (7, 1, True), (7, 2, True)}
+    empty = docs.limit(0)
+    assert benchmark_leaks.find_leaks(empty, spark.createDataFrame([(1, item)], "item_id long, text string")).count() == 0
 
 
 def test_benchmark_items_without_a_plain_window_are_found_verbatim(spark):
