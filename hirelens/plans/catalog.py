@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.operators import catalog, constraints
+from hirelens.session import scratch_dir
 from hirelens.sources.tables import Tables
 
 # Default load time: after the sample feed was fetched.
@@ -45,14 +46,15 @@ def write_feed_load(load: FeedLoad, out_dir: str) -> None:
 def load_job_feed(spark: SparkSession, path: str, now: str = DEFAULT_LOAD_TIME, out_dir: str | None = None) -> DataFrame:
     """Load the job feed into the catalog; returns the new jobs table.
 
-    With ``out_dir`` the new jobs, skills, links and the quarantined lines are
-    written there as well.
+    The new jobs, skills, links and the quarantined lines are written to ``out_dir``, or a new
+    folder under the checkpoint folder. Ids come from the feed's keys, so a load repeated over its own
+    result adds nothing.
     """
     t = Tables(spark, path)
     load = load_feed_tables(t.job_feed, t.jobs, t.skills, t.job_skills, now)
-    if out_dir:
-        write_feed_load(load, out_dir)
-    return load.jobs
+    out_dir = out_dir or scratch_dir(spark, "catalog")
+    write_feed_load(load, out_dir)
+    return spark.read.parquet(f"{out_dir}/jobs.parquet")
 
 
 def read_job_feed(spark: SparkSession, path: str) -> DataFrame:

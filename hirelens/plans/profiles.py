@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.operators import profiles, snapshots
+from hirelens.session import scratch_dir
 from hirelens.sources.tables import Tables
 
 # Default time at which a patch batch is applied: after the sample patches arrived.
@@ -41,12 +42,16 @@ def apply_patch_batch(patches: DataFrame, users: DataFrame, stored_profiles: Dat
     return PatchResult(new_users, new_profiles, new_roles, new_skills, new_links, rejects)
 
 
-def write_patch_result(r: PatchResult, out_dir: str) -> None:
-    r.users.write.mode("overwrite").parquet(f"{out_dir}/users.parquet")
-    r.profiles.write.mode("overwrite").parquet(f"{out_dir}/candidate_profiles.parquet")
+def _write_lists(r: PatchResult, out_dir: str) -> None:
     r.roles.write.mode("overwrite").parquet(f"{out_dir}/candidate_target_roles.parquet")
     r.skills.write.mode("overwrite").parquet(f"{out_dir}/skills.parquet")
     r.links.write.mode("overwrite").parquet(f"{out_dir}/candidate_skills.parquet")
+
+
+def write_patch_result(r: PatchResult, out_dir: str) -> None:
+    r.users.write.mode("overwrite").parquet(f"{out_dir}/users.parquet")
+    r.profiles.write.mode("overwrite").parquet(f"{out_dir}/candidate_profiles.parquet")
+    _write_lists(r, out_dir)
     r.rejects.write.mode("overwrite").parquet(f"{out_dir}/profile_patch_rejects.parquet")
 
 
@@ -57,11 +62,14 @@ def _apply(spark: SparkSession, path: str, now) -> PatchResult:
 
 
 def apply_profile_patches(spark: SparkSession, path: str, now: str = DEFAULT_NOW, out_dir: str | None = None) -> DataFrame:
-    """Apply the patch table; returns the resulting profile view (writes tables with ``out_dir``)."""
-    r = _apply(spark, path, now)
-    if out_dir:
-        write_patch_result(r, out_dir)
-    return r.view()
+    """Apply the patch table; returns the resulting profile view.
+
+    The five profile tables and the rejected patches are written to ``out_dir``, or a new folder
+    under the checkpoint folder. Applying the same patches to that result changes nothing.
+    """
+    out_dir = out_dir or scratch_dir(spark, "profiles")
+    write_patch_result(_apply(spark, path, now), out_dir)
+    return profile_view(spark, out_dir)
 
 
 def validate_profile_patches(spark: SparkSession, path: str) -> DataFrame:
@@ -81,9 +89,16 @@ def patch_profiles(spark: SparkSession, path: str, now: str = DEFAULT_NOW) -> Da
     return profiles.patch_profiles(t.candidate_profiles, profiles.valid_patches(t.profile_patches), now)
 
 
-def replace_profile_lists(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    return profiles.replace_roles(t.candidate_target_roles, profiles.valid_patches(t.profile_patches))
+def replace_profile_lists(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Target roles after the last role list of each user's valid patches; skill lists follow the same rule.
+
+    Roles, skill links and the skill dictionary with names it didn't know go to ``out_dir``, or a
+    new folder under the checkpoint folder.
+    """
+    r = _apply(spark, path, DEFAULT_NOW)
+    out_dir = out_dir or scratch_dir(spark, "profile-lists")
+    _write_lists(r, out_dir)
+    return spark.read.parquet(f"{out_dir}/candidate_target_roles.parquet")
 
 
 def profile_view(spark: SparkSession, path: str) -> DataFrame:

@@ -16,6 +16,7 @@ from hirelens.operators import evaluation, retrieval, serving_log, snapshots
 from hirelens.operators.recommend import job_index, query_documents, query_vectors, recommend_content
 from hirelens.operators.recommend import retrieve_top_jobs as _retrieve
 from hirelens.plans.analytics import CANDIDATE_DOCUMENTS_SQL, JOB_DOCUMENTS_SQL
+from hirelens.plans.feedback import append_new
 from hirelens.plans.profiles import ELIGIBLE_CANDIDATES_SQL
 from hirelens.schemas import CONTENT_MODEL_VERSION, RETRIEVAL_VERSION
 from hirelens.session import scratch_dir
@@ -25,15 +26,40 @@ from hirelens.sources.tables import Tables, is_missing_path
 DEFAULT_AS_OF = "2026-04-06 00:00:00"
 
 
-def recommend_all_users(spark: SparkSession, path: str, as_of: str = DEFAULT_AS_OF,
-                        limit: int = 20, index_dir: str | None = None) -> DataFrame:
+def _serve_all(spark: SparkSession, path: str, as_of: str, limit: int, index_dir: str | None, log_dir: str) -> DataFrame:
+    """Recommend for every user once, write the run's logs and register its model version; returns the served rows."""
+    t = Tables(spark, path)
+    index = spark.read.parquet(f"{index_dir}/vectors.parquet") if index_dir else None
+    folder = scratch_dir(spark, "recommendations")
+    recommend_content(t, as_of, limit, index=index).write.parquet(f"{folder}/served.parquet")
+    recs = spark.read.parquet(f"{folder}/served.parquet")
+    eligible = snapshots.eligible_candidates(t.users, t.candidate_target_roles, t.candidate_skills, t.skills)
+    n_active = t.jobs.where(F.col("is_active")).count()
+    requests = serving_log.request_rows(
+        recs, t.users, eligible, as_of, max(0, min(200, n_active)), CONTENT_MODEL_VERSION, RETRIEVAL_VERSION, True
+    )
+    items = serving_log.item_rows(recs, requests)
+    serving_log.write_run(requests, items, serving_log.impression_rows(items, requests), log_dir, _run_id(as_of))
+    versions = serving_log.register_model_versions(serving_log.read_log(spark, log_dir, "recommendation_requests"))
+    target = f"{log_dir}/model_versions.parquet"
+    append_new(target, versions, "version").write.mode("append").parquet(target)
+    return recs
+
+
+def _run_id(as_of: str) -> str:
+    return as_of.replace(" ", "T").replace(":", "")
+
+
+def recommend_all_users(spark: SparkSession, path: str, as_of: str = DEFAULT_AS_OF, limit: int = 20,
+                        index_dir: str | None = None, log_dir: str | None = None) -> DataFrame:
     """Top ``limit`` jobs with scores and reasons for every eligible user, content-scored.
 
     With ``index_dir``, the folder of an index by ``build_job_index`` or ``refresh_job_index`` with
-    default parameters, the jobs' vectors are read from there and none is computed.
+    default parameters, the jobs' vectors are read from there and none is computed. The run's request,
+    item and impression logs and its model version go to ``log_dir``, or a new folder under the
+    checkpoint folder; ``read_log`` reads them. A repeated run replaces its own rows there.
     """
-    index = spark.read.parquet(f"{index_dir}/vectors.parquet") if index_dir else None
-    recs = recommend_content(Tables(spark, path), as_of, limit, index=index)
+    recs = _serve_all(spark, path, as_of, limit, index_dir, log_dir or scratch_dir(spark, "recommendation-logs"))
     return recs.select(
         "user_id", "position", "job_id", "score", "match_reasons",
         "candidate_count", "model_version", "retrieval_version",
@@ -162,20 +188,10 @@ def log_recommendations(spark: SparkSession, path: str, as_of: str = DEFAULT_AS_
     Returns the request rows as written.  Without ``out_dir`` the logs go to a
     new folder under the session's checkpoint folder.
     """
-    t = Tables(spark, path)
-    recs = recommend_content(t, as_of, limit)
-    eligible = snapshots.eligible_candidates(t.users, t.candidate_target_roles, t.candidate_skills, t.skills)
-    n_active = t.jobs.where(F.col("is_active")).count()
-    requests = serving_log.request_rows(
-        recs, t.users, eligible, as_of, max(0, min(200, n_active)), CONTENT_MODEL_VERSION, RETRIEVAL_VERSION, True
-    )
-    items = serving_log.item_rows(recs, requests)
-    impressions = serving_log.impression_rows(items, requests)
     out_dir = out_dir or scratch_dir(spark, "recommendation-logs")
-    run_id = as_of.replace(" ", "T").replace(":", "")
-    serving_log.write_run(requests, items, impressions, out_dir, run_id)
-    return spark.read.parquet(f"{out_dir}/recommendation_requests.parquet").where(
-        F.col("run_id") == run_id).drop("run_id")
+    _serve_all(spark, path, as_of, limit, None, out_dir)
+    requests = serving_log.read_log(spark, out_dir, "recommendation_requests")
+    return requests.where(F.col("run_id") == _run_id(as_of)).drop("run_id")
 
 
 def register_model_versions(spark: SparkSession, path: str) -> DataFrame:

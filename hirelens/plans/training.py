@@ -59,10 +59,15 @@ def _scored(rows: DataFrame, model: training.RankerModel | None) -> DataFrame:
 
 
 def build_training_set(spark: SparkSession, path: str, out_path: str | None = None) -> DataFrame:
-    """Labelled rows with their 26 features; with ``out_path`` also written as JSON lines."""
-    rows = training_rows(Tables(spark, path))
-    if out_path:
-        training_file.write_training_rows(rows, out_path)
+    """Labelled rows with their 26 features, written as JSON lines to ``out_path``.
+
+    Without it they go to a new folder under the checkpoint folder. Features are computed once, for both
+    the file and the result.
+    """
+    folder = scratch_dir(spark, "training-set")
+    training_rows(Tables(spark, path)).write.parquet(f"{folder}/rows.parquet")
+    rows = spark.read.parquet(f"{folder}/rows.parquet")
+    training_file.write_training_rows(rows, out_path or f"{folder}/rows.jsonl")
     return rows
 
 
