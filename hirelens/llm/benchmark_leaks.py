@@ -141,9 +141,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     compared = _compared(passages.join(items, "item_id")).select(*pair, "start", "passage_no", "held", "slots", (F.size("words") - WINDOW + 1).alias("item_windows"))
 
     # A passage counts as one stretch, or together with those a few words off where it was edited.
-    edited = compared.groupBy(*pair, "passage_no", "item_windows").agg(F.array_distinct(F.flatten(F.collect_list("held"))).alias("held"), F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
-    columns = ["doc_id", "item_id", "item_windows", "held", "slots"]
-    leaks = compared.select(columns).union(edited.select(columns)).where(F.size("held") >= LEAST_SHARE * F.col("item_windows"))
+    stretch = F.explode(F.array(F.struct(F.lit("one").alias("kind"), F.col("start").cast("long").alias("no")), F.struct(F.lit("edited").alias("kind"), F.col("passage_no").cast("long").alias("no"))))
+    leaks = compared.withColumn("stretch", stretch).groupBy(*pair, "stretch", "item_windows").agg(*[F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("held", "slots")])
+    leaks = leaks.where(F.size("held") >= LEAST_SHARE * F.col("item_windows"))
     one_to_one = (F.size(F.array_distinct(F.col("slots")["item"])) == F.size("slots")) & (F.size(F.array_distinct(F.col("slots")["own"])) == F.size("slots"))
     leaks = leaks.where(one_to_one).groupBy("doc_id", "item_id", "item_windows").agg(
         F.max(F.size("held")).cast("long").alias("n_windows"), F.max(F.forall("slots", lambda s: s["item"] == s["own"])).alias("verbatim"))
