@@ -216,12 +216,19 @@ def _scored(model: Model, texts: pa.Array) -> tuple[np.ndarray, list[str]]:
     words, at, values = model.chains(texts)
     if not len(at):
         return score, spans
-    rows, gaps, values, filled = _padded(words, at, values)
-    last = np.full(len(rows), -1)
-    np.maximum.at(last, np.searchsorted(rows, words.document[at]), at)
-    toxic, _ = marginals(model.weights, gaps, values, filled, (words.first[rows + 1] - 1 - last).astype(float))
-    score[rows] = 1 - np.prod(1 - toxic, axis=1)
-    hit = at[toxic[filled] > 0.5]
+    # Documents of like length share a table, so one long text doesn't widen the rows of all others.
+    document = words.document[at]
+    width = np.frexp(np.bincount(document, minlength=len(texts)))[1]
+    chance = np.zeros(len(at))
+    for w in np.unique(width[document]):
+        own = np.flatnonzero(width[document] == w)
+        rows, gaps, evidence, filled = _padded(words, at[own], values[own])
+        last = np.full(len(rows), -1)
+        np.maximum.at(last, np.searchsorted(rows, document[own]), at[own])
+        toxic, _ = marginals(model.weights, gaps, evidence, filled, (words.first[rows + 1] - 1 - last).astype(float))
+        score[rows] = 1 - np.prod(1 - toxic, axis=1)
+        chance[own] = toxic[filled]
+    hit = at[chance > 0.5]
     characters = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
     found: dict[int, list[list[int]]] = {}
     for i, word in zip(words.document[hit].tolist(), hit.tolist()):
@@ -243,6 +250,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     ``score`` is the chance that any word is toxic, taking words as independent given their
     marginals; texts without evidence, empty or NULL, score 0. ``spans`` lists the words that are
     more likely toxic than not, as start:end in characters, comma-joined; neighbours are merged.
+    Texts of any length are scored whole, with memory and time in step with their words of evidence.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -280,6 +281,22 @@ def test_chain_marginals_match_enumeration():
     assert np.allclose(found[0], (toxic / total)[[0, 3, 4]]) and math.isclose(log_total[0], math.log(total))
 
 
+def test_a_long_toxic_text_does_not_widen_short_ones():
+    model = toxicity.Model(np.zeros(2 * toxicity.BINS, dtype=np.float32), np.array([-2.0, 0.5, 0.0, -4.0, -3.0, 1.0]))
+    rude = pa.array(["snarl"])  # a stand-in for abuse
+    model.evidence[toxicity._features(split_words(rude, lower=True))[0]] = 4
+    texts = ["a snarl here", "snarl " * 100_000, None, "", *["plain words and a snarl snarl"] * 5000]
+    tracemalloc.start()
+    score, spans = toxicity._scored(model, pa.array(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500e6  # one table for all would need 5,002 rows of 100,000 words
+    for i in (0, 1, 4):
+        alone = toxicity._scored(model, pa.array([texts[i]]))
+        assert math.isclose(score[i], alone[0][0]) and spans[i] == alone[1][0]
+    assert score[2] == score[3] == 0 and spans[1] == f"0:{6 * 100_000 - 1}"
+
+
 def test_toxic_documents_are_found_among_unseen_ones(spark):
     rng = random.Random(3)
     plain, rude = [f"word{i}" for i in range(300)], ["grumble", "snarl"]  # stand-ins for abuse
