@@ -129,8 +129,10 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     def joined(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
-    return out.select("doc_id", *counts, joined("found").alias("pattern_spans"), joined("all").alias("spans"))
+    def count(kind: int) -> Column:  # a second parameter of the lambda would be the span's index
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    return out.select("doc_id", *map(count, range(3)), joined("found").alias("pattern_spans"), joined("all").alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, ratios: list[float], mark: str = "<secret>") -> DataFrame:

@@ -205,6 +205,15 @@ def test_secrets_by_pattern_and_by_character_model(spark):
     assert clean[200] == "é <secret> internationalization_responsibilities" and clean[201] is None
 
 
+def test_secrets_are_counted_by_kind(spark):
+    # Invented secrets.
+    key, hexa = "AKIA" + "Q7" * 8, "0a1b2c" * 4
+    texts = [f"token={hexa}", f"{key} {hexa} {hexa}", f"{key} password: abcdef", "none"]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+    found = {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in secret_scan.find_secrets(docs, [0.0] * 128 * 128).collect()}
+    assert found == {0: (1, 0, 1), 1: (0, 1, 2), 2: (1, 1, 0), 3: (0, 0, 0)}
+
+
 def test_short_random_strings_are_secrets_too(spark):
     # Invented secrets.
     rng = random.Random(8)
