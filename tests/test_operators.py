@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
@@ -482,3 +483,24 @@ def test_job_document_ignores_skill_order_and_marks_missing_fields(spark):
     assert docs[1] == docs[2] == ("Title: Data Engineer\nCompany: Acme\nLocation: not specified\n"
                                   "Work mode: not specified\nSeniority: senior\nSkills: python, sql\n"
                                   "Description: Build pipelines.")
+
+
+def test_wide_lists_are_shuffled_for_one_join_only(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = spark.createDataFrame([(1, 2, 3, T0, 0.5, 1)],
+                                      "request_id long, user_id long, job_id long, as_of timestamp, retrieval_score double, retrieval_position int")
+        cand = spark.createDataFrame([(2, ["dev"], ["sql"], 1.0, "x", "any")],
+                                     "user_id long, target_roles array<string>, skills array<string>, years_experience double, location string, remote_preference string")
+        jobs = spark.createDataFrame([(3, "dev", ["sql"], ["sql"], "x", "remote", T0, T0)],
+                                     "job_id long, title string, skills array<string>, required_skills array<string>, location string, remote_mode string, posted_at timestamp, created_at timestamp")
+        events = spark.createDataFrame([(7, 2, 3, "click", T0, T0)],
+                                       "interaction_id long, user_id long, job_id long, event_type string, created_at timestamp, received_at timestamp")
+        out = features.build_features(pairs, cand, jobs, events)
+        plan = out._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        moved = [part for part in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", part.strip())]
+        assert moved and not [m for m in moved if "c_skills" in m and "j_skills" in m]
+        row = out.first()
+        assert (row["skill_overlap_count"], row["job_click_count_30d"], row["user_interaction_count_7d"]) == (1.0, 1.0, 1.0)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
