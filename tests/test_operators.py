@@ -120,6 +120,20 @@ def test_top_k_matches_brute_force_with_ties(spark, use_broadcast):
         assert np.allclose([r["score"] for r in rows], [s for _, s in want[u]])
 
 
+@pytest.mark.parametrize("dim", [6, None])
+def test_top_k_copies_no_vectors_for_each_block(spark, dim):
+    rng = np.random.default_rng(3)
+    q, items = rng.normal(size=(30, 6)), rng.normal(size=(50, 6))
+    idf = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "job_id long, embedding array<double>")
+    qdf = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(q)], "user_id long, embedding array<double>")
+    top = retrieval.top_k_similar(qdf, idf, 7, 50, 30, block_rows=8, dim=dim)
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Generate" not in plan
+    got = {(r["user_id"], r["rank"]): r["job_id"] for r in top.collect()}
+    want = _brute_top_k(q, items, list(range(50)), 7)
+    assert got == {(u, i + 1): job for u in range(30) for i, (job, _) in enumerate(want[u])}
+
+
 def test_hash_embed_buckets_and_norm(spark):
     docs = spark.createDataFrame([(1, "Python"), (2, "!!! ???"), (3, "c++ C++ next.js")], "id long, text string")
     rows = {r["id"]: np.asarray(r["embedding"]) for r in retrieval.hash_embed(docs, "id").collect()}
