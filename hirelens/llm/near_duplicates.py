@@ -196,7 +196,7 @@ def _components(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     shared = bands.join(leaders, "band").checkpoint()  # only buckets of two nodes or more
 
     def named(nodes: DataFrame) -> DataFrame:
-        return nodes.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        return nodes.join(names.hint("merge"), "node", "left").withColumn("component", F.coalesce("component", "node"))
 
     def apart() -> DataFrame:
         """Members of the buckets that hold several components."""

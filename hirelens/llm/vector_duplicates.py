@@ -120,6 +120,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     form one node and are counted, not paired. Buckets of hyperplane signs give candidates: their
     number of bits follows the table's size, and their number the chance ``MISSED``. Codes
     then rule out pairs whose upper bound is too low, and the rest is computed in full.
+    Tables of nodes meet in merge joins, so none of them passes through the driver.
     """
     checkpoint_dir(vectors.sparkSession)
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.col("label").cast("string").alias("label"))
@@ -137,20 +138,20 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     apart = F.bit_count(F.expr("a.c1 ^ b.c1")) + F.bit_count(F.expr("a.c2 ^ b.c2"))
     share = math.acos(cosine) / math.pi
     most = 128 * share + (SURE + 1) * math.sqrt(128 * share * (1 - share))  # differing signs among the first 128
-    pairs = a.join(b, F.expr("a.bucket = b.bucket AND a.node < b.node")).where(apart <= most).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-    pairs = pairs.join(codes.select(F.col("node").alias("a"), "code", "factor", "label"), "a")
-    pairs = pairs.join(full.select(F.col("node").alias("b"), "unit", F.col("label").alias("own")), "b").where("label = own").select("a", "b", "code", "factor", "unit")
+    pairs = a.join(b.hint("merge"), F.expr("a.bucket = b.bucket AND a.node < b.node")).where(apart <= most).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    pairs = pairs.join(codes.select(F.col("node").alias("a"), "code", "factor", "label").hint("merge"), "a")
+    pairs = pairs.join(full.select(F.col("node").alias("b"), "unit", F.col("label").alias("own")).hint("merge"), "b").where("label = own").select("a", "b", "code", "factor", "unit")
     pairs = pairs.mapInArrow(_possible(cosine), "a long, b long, unit array<double>")
-    pairs = pairs.join(full.select(F.col("node").alias("a"), F.col("unit").alias("other")), "a").select("a", "b", "unit", "other")
+    pairs = pairs.join(full.select(F.col("node").alias("a"), F.col("unit").alias("other")).hint("merge"), "a").select("a", "b", "unit", "other")
     links = pairs.mapInArrow(_exact(cosine), "a long, b long").checkpoint()
 
     both = links.union(links.select("b", "a")).toDF("node", "other")
-    counts = both.join(nodes.select(F.col("node").alias("other"), "copies"), "other").groupBy("node").agg(F.sum("copies").alias("others"))
+    counts = both.join(nodes.select(F.col("node").alias("other"), "copies").hint("merge"), "other").groupBy("node").agg(F.sum("copies").alias("others"))
     names = connected_components(links)
-    nodes = nodes.join(counts, "node", "left").join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    nodes = nodes.join(counts.hint("merge"), "node", "left").join(names.hint("merge"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = nodes.groupBy("component").agg(F.min("least").alias("component_id"))
-    nodes = nodes.join(least, "component").select("node", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), "component_id")
-    out = every.select("vec_id", "node").join(nodes, "node", "left")
+    nodes = nodes.join(least.hint("merge"), "component").select("node", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), "component_id")
+    out = every.select("vec_id", "node").join(nodes.hint("merge"), "node", "left")
     component = F.coalesce("component_id", "vec_id")
     out = out.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"))
     return out.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.col("component_id").isNull()))

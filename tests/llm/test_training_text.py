@@ -70,6 +70,20 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
+def test_vector_groups_do_not_pass_through_the_driver(spark):
+    rows = [(i, [1.0, i % 3 / 100, 0.0] if i % 2 else [0.0, i % 5 / 100, 1.0], 1) for i in range(40)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # a broadcast of any table fails
+    try:
+        found = {r.component_id for r in vector_duplicates.near_vectors(vectors).collect()}
+        links = spark.range(30).selectExpr("id AS a", "id + 3 AS b")
+        groups = {r.component for r in connected_components(links).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert found == {0, 1}
+    assert groups == {0, 1, 2}
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     sets = []
     for t in texts:
