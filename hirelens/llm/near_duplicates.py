@@ -17,6 +17,7 @@ BANDS, BAND_ROWS = 32, 6  # at a similarity of 0.85 a pair shares no band once i
 REGISTERS = BANDS * BAND_ROWS
 MANTISSA_BITS = 10
 HUBS = 8  # members of a bucket from which each node's next candidate is taken
+LOOKS = 4  # buckets in which a node looks for its next candidate
 PASSES = 3
 PARITY_WORDS = 4  # 64 bits each
 # Chance that two unequal minima give the same register: same leading-zero count (about 1/3) and mantissa.
@@ -164,6 +165,15 @@ def _similar(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, p
     return pairs.where(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b").distinct().checkpoint()
 
 
+def _meeting(members: DataFrame, hubs: DataFrame, possible: Column) -> DataFrame:
+    """Pairs of a member and a hub that share a bucket, each made once.
+
+    Near copies share most of their buckets, so a pair counts only in the first one.
+    """
+    first = F.get(F.array_intersect("bands", "hub_bands"), F.lit(0))
+    return members.join(hubs, "band").where(possible & (first == F.col("band")))
+
+
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``docs(doc_id, text, ...)``.
 
@@ -221,14 +231,21 @@ def _components(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     possible &= (differing("bits", 3) <= most) | (F.least("n", "hub_n") < REGISTERS)
 
     # Then each node with its best candidate, a few times, and last with all of the other components.
-    for hubs in (*[HUBS] * PASSES, None):
-        members = apart().join(classes.select(F.col("node").alias("a"), "bits", "parity", F.col("n_shingles").alias("n")), "a").checkpoint()
+    # For a candidate, a node looks into a few buckets: of those they share, near copies mostly choose the same.
+    for turn, hubs in enumerate((*[HUBS] * PASSES, None)):
+        members = apart()
+        if hubs:
+            order = F.xxhash64("band", F.lit(turn))
+            members = members.groupBy("a", "own", F.pmod(order, F.lit(LOOKS))).agg(F.min_by("band", order).alias("band")).select("band", "a", "own")
+        bands = F.array().cast("array<long>") if hubs else F.col("bands")
+        members = members.join(classes.select(F.col("node").alias("a"), "bits", "parity", F.col("n_shingles").alias("n"), bands.alias("bands")), "a").checkpoint()
         if members.isEmpty():
             break
-        other = members.select("band", F.struct(F.col("a").alias("b"), F.col("own").alias("other"), F.col("bits").alias("hub_bits"), F.col("parity").alias("hub_parity"), F.col("n").alias("hub_n")).alias("hub"))
+        other = members.select("band", F.struct(F.xxhash64("a", F.lit(turn)).alias("turn"), F.col("a").alias("b"), F.col("own").alias("other"), F.col("bits").alias("hub_bits"), F.col("parity").alias("hub_parity"), F.col("n").alias("hub_n"), F.col("bands").alias("hub_bands")).alias("hub"))
         if hubs:
-            other = other.groupBy("band", F.pmod(F.xxhash64("hub.b"), F.lit(hubs))).agg(F.min("hub").alias("hub"))
-        pairs = members.join(other.select("band", "hub.*"), "band").where("own != other" if hubs else "own < other").where(possible)
+            other = other.groupBy("band", F.pmod("hub.turn", F.lit(hubs))).agg(F.min("hub").alias("hub"))
+        other = other.select("band", "hub.*")
+        pairs = members.join(other, "band").where("own != other").where(possible) if hubs else _meeting(members, other, F.expr("own < other") & possible)
         pairs = pairs.select(F.col("a").alias("node"), F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), differing("bits", 3).alias("gap"))
         pairs = pairs.join(compared, ["a", "b"], "left_anti")
         if hubs:

@@ -15,6 +15,7 @@ import pytest
 
 from hirelens.llm import (
     benchmark_leaks,
+    components,
     near_duplicates,
     personal_data,
     repeated_passages,
@@ -70,7 +71,8 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
-def test_vector_groups_do_not_pass_through_the_driver(spark):
+def test_vector_groups_do_not_pass_through_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(components, "FEW_LINKS", 0)  # take these few links for many
     rows = [(i, [1.0, i % 3 / 100, 0.0] if i % 2 else [0.0, i % 5 / 100, 1.0], 1) for i in range(40)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # a broadcast of any table fails
@@ -104,6 +106,14 @@ def test_a_text_under_a_repeated_id_is_kept(spark):
     assert {tuple(r) for r in near_duplicates.drop_near_duplicates(rows).collect()} == {(3, a), (5, b), (None, "c")}
 
 
+def test_near_copies_meet_once_however_many_buckets_they_share(spark):
+    buckets = {1: [10, 20, 30], 2: [10, 20, 31], 3: [11, 20, 30], 4: [12, 22, 32]}
+    members = spark.createDataFrame([(band, a, bands) for a, bands in buckets.items() for band in bands], "band long, a long, bands array<long>")
+    hubs = members.toDF("band", "b", "hub_bands")
+    pairs = near_duplicates._meeting(members, hubs, F.expr("a < b")).select("a", "b").collect()
+    assert sorted(map(tuple, pairs)) == [(1, 2), (1, 3), (2, 3)]
+
+
 def test_compared_pairs_grow_in_step_with_a_group_of_near_copies(spark, monkeypatch):
     compared = []
     similar = near_duplicates._similar
