@@ -518,3 +518,49 @@ def test_wide_lists_are_shuffled_for_one_join_only(spark):
         assert (row["skill_overlap_count"], row["job_click_count_30d"], row["user_interaction_count_7d"]) == (1.0, 1.0, 1.0)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def moved_columns(df):
+    """The columns that each shuffle of a plan moves."""
+    plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return [part for part in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", part.strip())]
+
+
+@pytest.fixture
+def one_pair(spark):
+    """A served pair without a time, its profile and its job; no side is small enough to be broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    pairs = spark.createDataFrame([(1, 2, 3, None, 0.5, 1)],
+                                  "request_id long, user_id long, job_id long, as_of timestamp, retrieval_score double, retrieval_position int")
+    cand = spark.createDataFrame([(2, ["dev"], ["sql"], 1.0, "x", "any")],
+                                 "user_id long, target_roles array<string>, skills array<string>, years_experience double, location string, remote_preference string")
+    jobs = spark.createDataFrame([(3, "dev", ["sql"], ["sql"], "x", "remote", T0, T0)],
+                                 "job_id long, title string, skills array<string>, required_skills array<string>, location string, remote_mode string, posted_at timestamp, created_at timestamp")
+    yield pairs, cand, jobs
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_profile_lists_are_not_shuffled_for_each_pair(spark, one_pair):
+    matched = features.match_features(*one_pair, keep=["user_id", "job_id"])
+    events = interactions(spark, [(7, 2, 3, "click", None, T0)])
+    built = features.build_features(*one_pair, events)
+    for out in (matched, built):
+        moved = moved_columns(out)
+        assert moved and not [m for m in moved if "c_skills" in m and "job_id" in m]
+        row = out.first()  # the profile counts although the time is unknown
+        assert (row["skill_overlap_count"], row["same_location"], row["user_years_experience"]) == (1.0, 1.0, 1.0)
+
+
+def test_best_matches_of_a_user_are_picked_where_the_profile_is_joined(one_pair):
+    matched = features.match_features(*one_pair, keep=["user_id", "job_id", "j_posted_at"])
+    top = scoring.rank_top_n(matched, "user_id", 1, score="skill_overlap_ratio", recency="j_posted_at", tie="retrieval_position")
+    assert len(moved_columns(top)) == len(moved_columns(matched))
+
+
+def test_vector_length_is_summed_once_for_each_vector(spark, tmp_path):
+    rows = [(1, [3.0, 4.0]), (2, [0.0, 0.0]), (3, None), (4, [])]
+    spark.createDataFrame(rows, "id long, embedding array<float>").write.parquet(str(tmp_path / "v"))
+    out = retrieval.normalize_vectors(spark.read.parquet(str(tmp_path / "v")))
+    assert dict(map(tuple, out.collect())) == {1: [pytest.approx(0.6), pytest.approx(0.8)], 2: [0.0, 0.0], 3: None, 4: []}
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "transform(" in line and "aggregate(" in line]
