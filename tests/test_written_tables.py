@@ -58,6 +58,7 @@ def test_events_are_logged_once(spark, sf_small, tmp_path):
 def test_training_rows_are_written(spark, sf_small, tmp_path):
     rows = training.build_training_set(spark, sf_small, out_path=str(tmp_path / "rows.jsonl"))
     assert spark.read.text(str(tmp_path / "rows.jsonl")).count() == rows.count() > 0
+    assert all(f.name.endswith(".gz") for f in (tmp_path / "rows.jsonl").glob("part-*"))
 
 
 def test_recommendation_logs_appear_together(spark, sf_small, tmp_path):
