@@ -34,3 +34,12 @@ def test_truth_set_counts_relevant_jobs_that_were_not_retrieved(lists):
     assert rows[1]["relevant"] == 2 and rows[1]["recall"] == 0.5 and rows[1]["mrr"] == 0.5
     assert rows[1]["ndcg"] == pytest.approx((1 / math.log2(3)) / (1 + 1 / math.log2(3)))
     assert (rows[2]["relevant"], rows[2]["recall"], rows[2]["ndcg"], rows[2]["mrr"]) == (1, 0.0, 0.0, 0.0)
+
+
+def test_ranked_lists_count_only_retrieved_jobs(lists):
+    found = evaluation.ranked_list_metrics(*lists)
+    assert _keys_moved_by(found) == {"user_id"}
+    rows = {(r["user_id"], r["k"]): r for r in found.collect()}
+    assert set(rows) == {(user, k) for user in (1, 2) for k in (5, 10, 20)}
+    assert rows[1, 5]["recall"] == 1.0 and rows[1, 5]["ndcg"] == pytest.approx(1 / math.log2(3))
+    assert rows[2, 5]["recall"] == rows[2, 5]["mrr"] == 0.0
