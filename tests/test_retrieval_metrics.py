@@ -43,3 +43,14 @@ def test_ranked_lists_count_only_retrieved_jobs(lists):
     assert set(rows) == {(user, k) for user in (1, 2) for k in (5, 10, 20)}
     assert rows[1, 5]["recall"] == 1.0 and rows[1, 5]["ndcg"] == pytest.approx(1 / math.log2(3))
     assert rows[2, 5]["recall"] == rows[2, 5]["mrr"] == 0.0
+
+
+def test_only_shown_ranks_are_joined_with_the_jobs(spark, lists):
+    top, relevant = lists
+    jobs = spark.createDataFrame([(10 * i, f"company {i % 2}", f"title {i}") for i in (1, 2, 3)], "job_id long, company_name string, title string")
+    profiles = spark.createDataFrame([(1, "remote"), (2, None)], "user_id long, remote_preference string")
+    found = evaluation.evaluate_retrieval(top, relevant, profiles, jobs, 4, ks=(1, 2))
+    assert re.search(r"Filter \(.*rank#\d+ <= 2\)", found._jdf.queryExecution().executedPlan().toString())
+    rows = {(r["segment"], r["k"]): r for r in found.collect()}
+    assert rows["all", 2]["cases"] == 2 and rows["all", 2]["coverage"] == 0.5 and rows["all", 1]["coverage"] == 0.25
+    assert rows["all", 2]["mean_companies"] == 2.0 and rows["remote_preference:remote", 2]["recall"] == 1.0
