@@ -122,3 +122,27 @@ def test_retrieval_cases_count_only_active_known_postings(spark, sf_small, tmp_p
     found = serving.evaluate_retrieval_cases(spark, folder).collect()
     assert {(r["segment"], r["k"], r["cases"]) for r in found} == {(s, k, 1) for s in ("all", "remote_preference:unknown") for k in (5, 10, 20)}
     assert all(r["recall"] in (0.0, 1.0) for r in found)
+
+
+def test_approximate_search_ranks_each_query_in_one_place(spark):
+    rng = np.random.default_rng(5)
+    centers = rng.normal(size=(6, 8))
+
+    def vectors(n):
+        v = centers[np.arange(n) % 6] + 0.2 * rng.normal(size=(n, 8))
+        return (v / np.linalg.norm(v, axis=1, keepdims=True)).astype(np.float32)
+
+    users, jobs = vectors(60), vectors(900)
+    queries, items = (spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(m)], f"{c} long, embedding array<float>")
+                      for c, m in (("user_id", users), ("job_id", jobs)))
+    found = retrieval.approx_top_k_similar(queries, items, 20, len(jobs), clusters=6, block_rows=100)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "CoGroup" not in plan  # no lists of single clusters are shuffled and merged
+    exact = users.astype(float) @ jobs.astype(float).T
+    lists = {}
+    for r in found.orderBy("user_id", "rank").collect():
+        assert math.isclose(r["score"], exact[r["user_id"], r["job_id"]], abs_tol=1e-9)
+        lists.setdefault(r["user_id"], []).append(r["job_id"])
+    assert len(lists) == 60 and all(len(set(jobs_of)) == 20 for jobs_of in lists.values())
+    recall = [len(set(jobs_of) & set(np.argsort(-exact[u])[:20])) / 20 for u, jobs_of in lists.items()]
+    assert np.mean(recall) >= 0.95 and min(recall) >= 0.8
