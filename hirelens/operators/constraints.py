@@ -4,14 +4,14 @@ text lengths and value checks.
 Parquet enforces none of these, so the audit reports every breaking row (or
 every repeated key value) as one long table ``table_name, rule, columns,
 row_key, detail``.  Each rule is one scan with a predicate, one aggregate on the
-key, or one anti join against the parent's distinct keys; the parent side of a
-foreign key is a key set, never larger than the parent table, and the joins are
-left to adaptive execution (broadcast when small, skew-split when a child key
+key, or one lookup of a child's distinct keys in the parent.  Only the keys
+missing there meet the child's rows, and adaptive execution splits a key that
 is hot).
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -82,6 +82,9 @@ MAX_LENGTHS = {
     "interactions": {"event_type": 20, "model_version": 80},
 }
 
+# Rows whose keys one task counts. Ids compress so well that partitions sized by their bytes would hold many millions.
+KEYS_PER_TASK = 500_000
+
 
 @dataclass
 class ValueCheck:
@@ -122,15 +125,28 @@ def _violations(df: DataFrame, table: str, rule: str, cols: list[str], key_cols:
     )
 
 
-def repeated_keys(df: DataFrame, table: str, rule: str, cols: list[str]) -> DataFrame:
-    """Key values held by more than one row (rows with a NULL key part are skipped)."""
-    present = df
+def repeated_keys(df: DataFrame, table: str, rule: str, cols: list[str], rows: int) -> DataFrame:
+    """Key values held by more than one row (rows with a NULL key part are skipped).
+
+    ``rows`` is the table's size; it only sets the number of tasks.
+    """
+    present = df.select(*cols)
     for c in cols:
         present = present.where(F.col(c).isNotNull())
-    dup = present.groupBy(*cols).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+    dealt = present.repartition(max(1, math.ceil(rows / KEYS_PER_TASK)), *cols)
+    dup = dealt.groupBy(*cols).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
     return _violations(dup, table, rule, cols, cols, F.concat(F.lit("rows="), F.col("_rows").cast("string")))
 
 
+def orphans(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
+    """Rows of ``child`` whose ``column`` is set but not in ``parent_keys``.
+
+    The child's distinct values are looked up, and only the missing ones, usually few, meet the child's rows.
+    """
+    missing = child.select(column).where(F.col(column).isNotNull()).distinct().join(parent_keys, column, "left_anti")
+    return child.join(missing.hint("shuffle_hash"), column, "left_semi")  # so the child's rows are not sorted
+
+
 def row_rule_violations(df: DataFrame, table: str) -> DataFrame:
     """NULL keys, NOT NULL, length and value-check breaks of one table, in a single scan.
 
@@ -169,8 +185,8 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Every rule break over the given tables, as ``table_name, rule, columns, row_key, detail``.
 
     Per table: one scan for all row-level rules, one aggregate per key or
-    unique constraint, and one anti join per foreign key (reading only the key
-    columns).  Tables missing from ``tables`` are skipped, together with the
+    unique constraint, and one lookup of missing parents per foreign key (reading only the
+    key columns).  Tables missing from ``tables`` are skipped, together with the
     foreign keys that need them.
     """
     parts: list[DataFrame] = []
@@ -178,15 +194,15 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
         if table not in tables:
             continue
         df = tables[table]
+        rows = df.count()
         parts.append(row_rule_violations(df, table))
-        parts.append(repeated_keys(df, table, "primary_key_repeated", key))
+        parts.append(repeated_keys(df, table, "primary_key_repeated", key, rows))
         for cols in UNIQUE_KEYS.get(table, []):
-            parts.append(repeated_keys(df, table, "unique_repeated", cols))
+            parts.append(repeated_keys(df, table, "unique_repeated", cols, rows))
     for child, ccol, parent, pcol in FOREIGN_KEYS:
         if child in tables and parent in tables:
-            keys = tables[parent].select(F.col(pcol).alias(ccol)).distinct()
-            orphans = tables[child].where(F.col(ccol).isNotNull()).join(keys, ccol, "left_anti")
-            parts.append(_violations(orphans, child, "foreign_key_missing", [ccol], PRIMARY_KEYS[child],
+            broken = orphans(tables[child], ccol, tables[parent].select(F.col(pcol).alias(ccol)))
+            parts.append(_violations(broken, child, "foreign_key_missing", [ccol], PRIMARY_KEYS[child],
                                      F.concat(F.lit(f"{parent}.{pcol}="), F.col(ccol).cast("string"))))
     out = parts[0]
     for p in parts[1:]:

@@ -564,3 +564,15 @@ def test_vector_length_is_summed_once_for_each_vector(spark, tmp_path):
     assert dict(map(tuple, out.collect())) == {1: [pytest.approx(0.6), pytest.approx(0.8)], 2: [0.0, 0.0], 3: None, 4: []}
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "transform(" in line and "aggregate(" in line]
+
+
+def test_constraint_audit_counts_keys_in_tasks_of_bounded_size(spark, monkeypatch):
+    from hirelens.operators import constraints
+
+    monkeypatch.setattr(constraints, "KEYS_PER_TASK", 100)
+    rows = spark.range(1000).union(spark.range(3)).withColumnRenamed("id", "user_id")
+    repeated = constraints.repeated_keys(rows, "users", "primary_key_repeated", ["user_id"], rows.count())
+    assert sorted((r["row_key"], r["detail"]) for r in repeated.collect()) == [(f"user_id={i}", "rows=2") for i in range(3)]
+    assert repeated.rdd.getNumPartitions() == 11
+    child = spark.createDataFrame([(1, 5), (2, 5000), (3, 5000), (4, None)], "role_id long, user_id long")
+    assert sorted(r["role_id"] for r in constraints.orphans(child, "user_id", rows).collect()) == [2, 3]
